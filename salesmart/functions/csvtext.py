@@ -1,0 +1,30 @@
+"""Splitting one CSV record held as text into its fields.
+
+Landed files use commas, double quotes around fields that need them and
+doubled quotes inside quoted fields. A comma separates fields only when an
+even number of quotes follows it on the line.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_FIELD_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def split_csv_record(line: Column) -> Column:
+    """Array of field values of one CSV record, quotes removed and doubled quotes undone."""
+    raw = F.split(line, _FIELD_COMMA, -1)
+
+    def unquote(f: Column) -> Column:
+        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+        inner = F.substring(f, 2, F.length(f) - 2)
+        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+
+    return F.transform(raw, unquote)
+
+
+def split_header_plain(line: Column) -> Column:
+    """Header names split on every comma, with no quote handling."""
+    return F.split(line, ",", -1)
