@@ -20,8 +20,9 @@ ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _build(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
-    # make_timestamp rolls second 60 into the next minute; reject it instead.
-    valid_second = second < 60
+    # make_timestamp rolls second 60 into the next minute and knows a year 0;
+    # reject both, as calendars of the landing files do.
+    valid_second = (second.cast("int") < 60) & (year.cast("int") >= 1)
     ts = F.try_make_timestamp_ntz(
         year.cast("int"),
         month.cast("int"),
@@ -59,3 +60,12 @@ def parse_invoice_date(col: Column) -> Column:
         part(iso_parts, 5),
     )
     return F.when(col.rlike(DAY_FIRST), day_first).when(col.rlike(ISO_LOCAL), iso)
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal of a Python date or datetime, whatever the session zone.
+
+    ``F.lit`` of a naive ``datetime`` makes a zoned timestamp in the local
+    zone; going through ISO text keeps the wall-clock value exactly.
+    """
+    return F.lit(value.isoformat(sep=" ") if hasattr(value, "hour") else value.isoformat()).cast("timestamp_ntz")

@@ -31,7 +31,7 @@ def weekday_name(num: Column) -> Column:
 
 def _ratio(num: Column, den: Column) -> Column:
     """num / den as double, 0 when the denominator is zero or missing."""
-    return F.coalesce(F.try_divide(num.cast("decimal(38,6)"), den.cast("decimal(38,6)")).cast("double"), F.lit(0.0))
+    return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
 def dataset_overview(staging: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def slice_kpis(sliced: DataFrame, home_country: str = "United Kingdom") -> DataF
     )
 
     def floor1(c: str) -> Column:
-        return F.greatest(F.col(c).cast("decimal(38,6)"), F.lit(1).cast("decimal(38,6)"))
+        return F.greatest(F.col(c).cast("double"), F.lit(1.0))
 
     return agg.select(
         "row_count",
@@ -101,7 +101,7 @@ def slice_kpis(sliced: DataFrame, home_country: str = "United Kingdom") -> DataF
         _ratio(F.col("_invoiced"), F.col("invoices")).alias("avg_invoice_value"),
         _ratio(F.col("row_count"), floor1("invoices")).alias("avg_lines_per_invoice"),
         _ratio(F.coalesce(F.col("revenue"), F.lit(0)), floor1("customers")).alias("avg_spend_per_customer"),
-        _ratio(F.coalesce(F.col("_home"), F.lit(0)), F.greatest(F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(38,6)"), F.lit(1).cast("decimal(38,6)"))).alias("uk_revenue_share"),
+        _ratio(F.coalesce(F.col("_home"), F.lit(0)), F.greatest(F.coalesce(F.col("revenue"), F.lit(0)).cast("double"), F.lit(1.0))).alias("uk_revenue_share"),
     )
 
 

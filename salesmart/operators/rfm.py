@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import ntz_literal
 from salesmart.functions.quantiles import (
     bin_code,
     bin_count,
@@ -42,7 +43,7 @@ def rfm_metrics(staging: DataFrame) -> DataFrame:
     anchor = with_customer.agg(F.max("InvoiceDate").alias("a")).first()["a"]
     if anchor is None:
         return per_customer.select(*RFM_COLUMNS[:-1], F.lit(None).cast("double").alias("recency_days"))
-    seconds = F.timestamp_diff("SECOND", F.col("last_invoice"), F.lit(anchor).cast("timestamp_ntz"))
+    seconds = F.timestamp_diff("SECOND", F.col("last_invoice"), ntz_literal(anchor))
     return per_customer.select(*RFM_COLUMNS[:-1], (seconds / F.lit(86400.0)).alias("recency_days"))
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import ntz_literal
 from salesmart.functions.quantiles import exact_percentiles
 
 
@@ -25,7 +26,7 @@ def slice_by_date(df: DataFrame, from_date: str | dt.date, to_date: str | dt.dat
     start = dt.datetime.combine(_as_date(from_date), dt.time())
     end = dt.datetime.combine(_as_date(to_date) + dt.timedelta(days=1), dt.time())
     ts = F.col("InvoiceDate")
-    return df.where((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
+    return df.where((ts >= ntz_literal(start)) & (ts < ntz_literal(end)))
 
 
 def slice_by_min_total(df: DataFrame, min_line_total: float = 0) -> DataFrame:
