@@ -33,6 +33,12 @@ def _norm(v):
     return v
 
 
+def _utc_micros(x) -> int:
+    ts = pd.Timestamp(x)
+    ts = ts.tz_localize("UTC") if ts.tzinfo is None else ts.tz_convert("UTC")
+    return int(ts.value // 1000)
+
+
 def spark_rows(df: DataFrame) -> list[tuple]:
     """Rows of a Spark result; zone-aware timestamps become UTC microseconds, dates ISO text."""
     cols = []
@@ -61,6 +67,8 @@ def assert_same_rows(df: DataFrame, expected: pd.DataFrame, ordered: bool = Fals
     for f in df.schema.fields:
         if isinstance(f.dataType, T.DateType):
             expected[f.name] = [None if pd.isna(x) else str(x)[:10] for x in expected[f.name]]
+        if isinstance(f.dataType, T.TimestampType):
+            expected[f.name] = [None if pd.isna(x) else _utc_micros(x) for x in expected[f.name]]
     want = frame_rows(expected)
     if not ordered:
         got = sorted(got, key=_key)
