@@ -54,3 +54,41 @@ def localize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def localized_active_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.localized_active_alerts(table(spark, tables_dir, "alert_log"))
+
+
+def _watched_warehouse(spark: SparkSession, tables_dir: str, purpose: str):
+    from salesmart.plans.tables import table_path
+    from salesmart.plans.warehouse import Warehouse
+    from salesmart.session import new_work_dir
+
+    logs = {n: table_path(tables_dir, n) for n in ("source_log", "schema_log", "run_log", "alert_log")}
+    return Warehouse(spark, new_work_dir(spark, purpose), base_logs=logs)
+
+
+def refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every registered source against its logs and carry out the chosen actions."""
+    from salesmart.plans import refresh as refresher
+
+    wh = _watched_warehouse(spark, tables_dir, "refresh")
+    return refresher.refresh(wh, table(spark, tables_dir, "data_sources"), landed(spark, tables_dir), raise_on_failure=False)
+
+
+def watch_refresh(spark: SparkSession, tables_dir: str, checks: int = 2, interval_seconds: float = 0) -> DataFrame:
+    """Consecutive checks of all sources; after a first check has loaded, unchanged files are no-ops."""
+    from pyspark.sql import functions as F
+
+    from salesmart.plans import refresh as refresher
+
+    wh = _watched_warehouse(spark, tables_dir, "watch")
+    plans = refresher.watch(
+        wh,
+        lambda: table(spark, tables_dir, "data_sources"),
+        lambda: landed(spark, tables_dir),
+        interval_seconds=interval_seconds,
+        checks=checks,
+    )
+    out = None
+    for i, plan in enumerate(plans, start=1):
+        numbered = plan.select(F.lit(i).alias("check"), "*")
+        out = numbered if out is None else out.unionByName(numbered)
+    return out
