@@ -157,15 +157,19 @@ def incremental_load(
     source_id: str = DEFAULT_SOURCE,
     cfg: CleanConfig = CleanConfig(),
     use_cutoff: bool = True,
+    dedupe_first: bool = True,
 ) -> LoadResult:
     """Append new, later lines to staging and rebuild the marts.
 
     Stored staging is first reduced to one row per natural key (first in
     stored order). The cut-off is the high water mark of the last committed
     load, or the newest staged date; with ``use_cutoff=False`` every landed
-    line is a candidate and only the key check applies.
+    line is a candidate and only the key check applies. ``dedupe_first=False``
+    skips the stored-staging check when the caller built staging itself
+    (every load keeps keys unique), saving one shuffle per load.
     """
-    dedupe_staging(wh, source_id)
+    if dedupe_first:
+        dedupe_staging(wh, source_id)
     paths = wh.staging_paths(source_id)
     staging = read_stored_staging(wh.spark, paths)
     cutoff = None
