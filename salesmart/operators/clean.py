@@ -88,7 +88,8 @@ def dedupe_lines(df: DataFrame) -> DataFrame:
 def typed_lines(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
     """Raw lines after date parsing, text normalisation, number coercion, filtering and totals."""
     require_columns(raw, EXPECTED_COLUMNS)
-    df = raw.select("src_file", "src_line", *EXPECTED_COLUMNS)
+    # Typed input (numbers already parsed) is read as its text form.
+    df = raw.select("src_file", "src_line", *[F.col(c).cast("string").alias(c) for c in EXPECTED_COLUMNS])
     df = df.transform(parse_invoice_dates).transform(normalize_text).transform(coerce_numbers)
     return df.transform(lambda d: filter_valid_lines(d, cfg)).transform(add_line_total)
 
