@@ -244,7 +244,8 @@ def write_export(df: DataFrame, path: str, fmt: str) -> None:
     """Write one mart folder: CSV with a header and doubled quotes, JSON Lines with nulls, or Parquet."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.options(header=True, escape='"', quote='"', nullValue=None, emptyValue='""').csv(path)
+        # Null is an empty field and '' a quoted empty field, so both survive a round trip.
+        writer.options(header=True, escape='"', quote='"', emptyValue='""').csv(path)
     elif fmt == "json":
         writer.option("ignoreNullFields", False).json(path)
     else:
@@ -253,7 +254,9 @@ def write_export(df: DataFrame, path: str, fmt: str) -> None:
 
 def read_export(spark, path: str, fmt: str, schema) -> DataFrame:
     if fmt == "csv":
-        return spark.read.schema(schema).options(header=True, escape='"', quote='"', multiLine=True).csv(path)
+        reader = spark.read.schema(schema).options(header=True, escape='"', quote='"', multiLine=True)
+        # Only an unquoted empty field is null; a quoted one is ''.
+        return reader.options(nullValue="\u0000", emptyValue="").csv(path)
     if fmt == "json":
         return spark.read.schema(schema).json(path)
     return spark.read.parquet(path)
