@@ -38,11 +38,14 @@ def test_documented_bins(spark, values, edges, expected, limit):
 
 
 def pandas_codes(values, q=5):
-    cats = pd.qcut(pd.Series(values, dtype=float), q=q, duplicates="drop")
+    # Quantiles at exactly k/q; an integer q would go through numpy.linspace,
+    # whose 0.6000000000000001 can add a spurious edge next to a tied value.
+    probs = [k / q for k in range(q + 1)]
+    cats = pd.qcut(pd.Series(values, dtype=float), q=probs, duplicates="drop")
     return list(cats.cat.codes)
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=40, deadline=None)
 @given(st.lists(st.integers(min_value=0, max_value=6), min_size=2, max_size=40))
 def test_bins_match_pandas_qcut_on_tie_heavy_data(spark, values):
     if len(set(values)) == 1:
