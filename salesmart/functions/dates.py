@@ -5,9 +5,9 @@ Accepted forms, tried in this order, each covering the whole text:
 ``yyyy-MM-dd HH:mm:ss`` with a space or ``T`` between date and time. Day,
 month and hour may have one or two digits. Impossible calendar values
 (31/02, month 13, day 00, hour 24) give null, as does anything else.
-The shape is checked with one regular expression, the parts are split out
-and ``try_make_timestamp_ntz`` validates the calendar, so no time-zone rule
-(such as a daylight-saving gap) can shift a wall-clock time.
+Regular expressions rewrite each form to one canonical text, its parts are
+split out and ``try_make_timestamp_ntz`` validates the calendar, so no
+time-zone rule (such as a daylight-saving gap) can shift a wall-clock time.
 """
 
 from __future__ import annotations
@@ -15,51 +15,38 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
-ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
-
-
-def _build(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
-    # make_timestamp rolls second 60 into the next minute and knows a year 0;
-    # reject both, as calendars of the landing files do.
-    valid_second = (second.cast("int") < 60) & (year.cast("int") >= 1)
-    ts = F.try_make_timestamp_ntz(
-        year.cast("int"),
-        month.cast("int"),
-        day.cast("int"),
-        hour.cast("int"),
-        minute.cast("int"),
-        second.cast("int"),
-    )
-    return F.when(valid_second, ts)
+# Each accepted form, rewritten to '#year#month#day#hour#minute#second'
+# (time parts may be empty). Anything else is left unchanged.
+DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"
+ISO_LOCAL = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_DAY_FIRST_PARTS = "#$3#$2#$1#$4#$5#$6"
+_ISO_PARTS = "#$1#$2#$3#$4#$5#$6"
 
 
 def parse_invoice_date(col: Column) -> Column:
-    """Parse invoice date text into a zone-less timestamp in whole seconds, or null."""
-    day_parts = F.split(col, "[/ :]")
-    iso_parts = F.split(col, "[-T :]")
+    """Parse invoice date text into a zone-less timestamp in whole seconds, or null.
 
-    def part(parts: Column, i: int, default: int | None = None) -> Column:
-        p = F.get(parts, i)
-        return p if default is None else F.coalesce(p, F.lit(str(default)))
+    Two regular-expression rewrites bring both forms to one canonical text
+    and a single split yields the parts; the split is referenced only outside
+    conditional branches, so Spark evaluates it once per row.
+    """
+    canonical = F.regexp_replace(F.regexp_replace(col, DAY_FIRST, _DAY_FIRST_PARTS), ISO_LOCAL, _ISO_PARTS)
+    parts = F.split(canonical, "#")
 
-    day_first = _build(
-        part(day_parts, 2),
-        part(day_parts, 1),
-        part(day_parts, 0),
-        part(day_parts, 3, 0),
-        part(day_parts, 4, 0),
-        part(day_parts, 5, 0),
-    )
-    iso = _build(
-        part(iso_parts, 0),
-        part(iso_parts, 1),
-        part(iso_parts, 2),
-        part(iso_parts, 3),
-        part(iso_parts, 4),
-        part(iso_parts, 5),
+    def num(i: int, default: str | None = None) -> Column:
+        p = F.get(parts, i)
+        if default is not None:
+            p = F.when(p == "", F.lit(default)).otherwise(p)
+        return p.try_cast("int")
+
+    year, second = num(1), num(6, "0")
+    # A canonical text starts with '#'; text that already did is not one of the forms.
+    # make_timestamp would roll second 60 into the next minute and accept year 0.
+    rewritten = (F.get(parts, 0) == "") & (F.size(parts) == 7) & ~col.startswith("#")
+    ok = rewritten & (second < 60) & (year >= 1)
+    return F.try_make_timestamp_ntz(
+        F.when(ok, year), num(2), num(3), num(4, "0"), num(5, "0"), second.cast("decimal(16,6)")
     )
-    return F.when(col.rlike(DAY_FIRST), day_first).when(col.rlike(ISO_LOCAL), iso)
 
 
 def ntz_literal(value) -> Column:

@@ -6,6 +6,13 @@ key in source order. Validity comes before deduplication, so an invalid
 earlier line never hides a valid later one. Every step is a projection or a
 filter except the last, which is the only shuffle (hash-partitioned on the
 natural key, which has no hot values: repeats of one key are rare).
+
+``clean_sales`` computes every parsed value once, in one projection before
+the shuffle. Validity is not a filter there: Spark would push such a filter
+below the projection with the parsing expressions substituted into it and
+parse every line twice. Instead the keep-first window orders a key's valid
+lines before its invalid ones and the survivor is kept only when valid,
+which selects exactly the first valid line per key.
 """
 
 from __future__ import annotations
@@ -85,15 +92,42 @@ def dedupe_lines(df: DataFrame) -> DataFrame:
     return keep_first(df)
 
 
-def typed_lines(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
-    """Raw lines after date parsing, text normalisation, number coercion, filtering and totals."""
+def parsed_lines(raw: DataFrame) -> DataFrame:
+    """Raw lines with dates parsed, text normalised and numbers coerced (no filtering)."""
     require_columns(raw, EXPECTED_COLUMNS)
     # Typed input (numbers already parsed) is read as its text form.
     df = raw.select("src_file", "src_line", *[F.col(c).cast("string").alias(c) for c in EXPECTED_COLUMNS])
-    df = df.transform(parse_invoice_dates).transform(normalize_text).transform(coerce_numbers)
-    return df.transform(lambda d: filter_valid_lines(d, cfg)).transform(add_line_total)
+    return df.transform(parse_invoice_dates).transform(normalize_text).transform(coerce_numbers)
+
+
+def valid_lines(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
+    """Parsed lines that pass ``valid_line``, each parsed once.
+
+    The selection is an ``inline`` of a one-element array for a valid line
+    and of null otherwise, so there is no filter for Spark to push below the
+    parsing projection (where it would parse every line a second time).
+    """
+    parsed = parsed_lines(raw)
+    cols = parsed.columns
+    keep = F.when(valid_line(cfg), F.array(F.struct(*[F.col(c) for c in cols])))
+    return parsed.select(F.inline(keep))
+
+
+def typed_lines(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
+    """Raw lines after date parsing, text normalisation, number coercion, filtering and totals."""
+    return add_line_total(valid_lines(raw, cfg))
+
+
+def first_valid_lines(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
+    """The first valid line per natural key in source order, with its position and total."""
+    parsed = parsed_lines(raw).withColumn("_valid", valid_line(cfg))
+    w = Window.partitionBy(*NATURAL_KEY).orderBy(
+        F.col("_valid").desc(), F.col("src_file").asc_nulls_first(), F.col("src_line").asc_nulls_first()
+    )
+    first = parsed.withColumn("_rn", F.row_number().over(w)).where((F.col("_rn") == 1) & F.col("_valid"))
+    return add_line_total(first.drop("_rn", "_valid"))
 
 
 def clean_sales(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
     """Raw text lines to staging rows: the 9 staging columns, one row per natural key."""
-    return dedupe_lines(typed_lines(raw, cfg)).select(*STAGING_COLUMNS)
+    return first_valid_lines(raw, cfg).select(*STAGING_COLUMNS)

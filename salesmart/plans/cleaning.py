@@ -39,9 +39,7 @@ def coerce_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = raw_lines(spark, tables_dir)
-    df = raw.transform(clean.parse_invoice_dates).transform(clean.normalize_text).transform(clean.coerce_numbers)
-    return clean.filter_valid_lines(df).select(*_TYPED)
+    return clean.valid_lines(raw_lines(spark, tables_dir)).select(*_TYPED)
 
 
 def filter_valid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,8 +56,7 @@ def add_line_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first valid line per natural key, with its source position."""
-    typed = clean.typed_lines(raw_lines(spark, tables_dir))
-    return clean.dedupe_lines(typed).select("src_file", "src_line", *STAGING_COLUMNS)
+    return clean.first_valid_lines(raw_lines(spark, tables_dir)).select("src_file", "src_line", *STAGING_COLUMNS)
 
 
 def clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
