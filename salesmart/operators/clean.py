@@ -92,11 +92,26 @@ def dedupe_lines(df: DataFrame) -> DataFrame:
     return keep_first(df)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input is read by fewer tasks than that.
+
+    A single Parquet row group or an unsplittable file is scanned by one task;
+    parsing is the expensive per-row work, so it pays to redistribute first.
+    Inputs that already arrive in enough partitions are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        # Hash on the source position: deterministic on retry without the
+        # sort a round-robin repartition needs.
+        return df.repartition(cores, "src_file", "src_line")
+    return df
+
+
 def parsed_lines(raw: DataFrame) -> DataFrame:
     """Raw lines with dates parsed, text normalised and numbers coerced (no filtering)."""
     require_columns(raw, EXPECTED_COLUMNS)
     # Typed input (numbers already parsed) is read as its text form.
-    df = raw.select("src_file", "src_line", *[F.col(c).cast("string").alias(c) for c in EXPECTED_COLUMNS])
+    df = spread(raw).select("src_file", "src_line", *[F.col(c).cast("string").alias(c) for c in EXPECTED_COLUMNS])
     return df.transform(parse_invoice_dates).transform(normalize_text).transform(coerce_numbers)
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import traceback
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -87,13 +88,20 @@ def _written_rows(spark, path: str) -> int:
 
 
 def write_marts(wh: Warehouse, source_id: str, run_id: int, staging: DataFrame) -> dict[str, str]:
-    """Write the four marts of a staging into the run's mart folder."""
+    """Write the four marts of a staging into the run's mart folder.
+
+    The four are independent jobs over the same staging, so they are
+    submitted together and share the cluster instead of running one by one.
+    """
     folder = wh.marts_dir(source_id, run_id)
-    paths = {}
-    for name in MART_NAMES:
-        path = f"{folder}/{name}"
-        MARTS[name](staging).write.mode("overwrite").parquet(path)
-        paths[name] = path
+    paths = {name: f"{folder}/{name}" for name in MART_NAMES}
+
+    def write(name: str) -> None:
+        MARTS[name](staging).write.mode("overwrite").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=len(MART_NAMES)) as pool:
+        for done in [pool.submit(write, name) for name in MART_NAMES]:
+            done.result()
     return paths
 
 
