@@ -201,9 +201,22 @@ def test_csv_landing_with_index_quotes_and_order(spark, scratch):
     assert list(clean.clean_sales(df).columns) == list(STAGING_COLUMNS)
 
 
-def test_clean_plan_has_no_python_and_one_exchange(spark, sf0001):
+def test_clean_plan_has_no_python_and_one_exchange(spark, sf0001, scratch):
     from salesmart.plans.tables import raw_lines
+    from salesmart.sources.raw import read_raw_table
 
-    plan = clean.clean_sales(raw_lines(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    # A landing spread over several files, as at scale: the only shuffle is the keep-first one.
+    raw_lines(spark, sf0001).repartition(8).write.parquet(f"{scratch}/raw")
+    lines = read_raw_table(spark, f"{scratch}/raw")
+    plan = clean.clean_sales(lines)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
+    assert "Exchange hashpartitioning(InvoiceNo" in plan
+
+
+def test_single_task_input_is_spread_before_parsing(spark, sf0001):
+    from salesmart.plans.tables import raw_lines
+
+    lines = raw_lines(spark, sf0001).coalesce(1)
+    plan = clean.clean_sales(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(src_file" in plan
