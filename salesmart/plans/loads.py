@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import ntz_literal, parse_invoice_date
-from salesmart.operators.clean import CleanConfig, clean_sales, keep_first
+from salesmart.operators.clean import CleanConfig, clean_sales, keep_first, spread
 from salesmart.operators.marts import MARTS
 from salesmart.operators.metrics import top_by_revenue
 from salesmart.plans.warehouse import DEFAULT_SOURCE, Warehouse
@@ -60,10 +60,18 @@ def has_repeated_keys(staging: DataFrame) -> bool:
 
 
 def rows_after(raw: DataFrame, cutoff: dt.datetime | None) -> DataFrame:
-    """Raw lines whose parsed InvoiceDate is strictly later than ``cutoff``; all of them without one."""
+    """Raw lines whose parsed InvoiceDate is strictly later than ``cutoff``; all of them without one.
+
+    The comparison is computed in a projection, where Spark evaluates the
+    date parser's shared parts once, and rows are selected with ``inline``
+    rather than a filter, which would be evaluated without that sharing.
+    """
     if cutoff is None:
         return raw
-    return raw.where(parse_invoice_date(F.col("InvoiceDate")) > ntz_literal(cutoff))
+    cols = raw.columns
+    flagged = spread(raw).withColumn("_later", parse_invoice_date(F.col("InvoiceDate")) > ntz_literal(cutoff))
+    keep = F.when(F.col("_later"), F.array(F.struct(*[F.col(c) for c in cols])))
+    return flagged.select(F.inline(keep))
 
 
 def newest_date(staging: DataFrame) -> dt.datetime | None:
