@@ -115,6 +115,24 @@ def revenue_by_weekday(staging: DataFrame) -> DataFrame:
     )
 
 
+def slice_revenue_by_weekday(sliced: DataFrame) -> DataFrame:
+    """The dashboard's weekday chart: revenue per weekday present in a slice, Sunday = 0."""
+    return (
+        sliced.groupBy(weekday_num().alias("weekday_num"))
+        .agg(F.sum("line_total").alias("revenue"))
+        .select("weekday_num", weekday_name(F.col("weekday_num")).alias("weekday"), "revenue")
+    )
+
+
+def slice_invoice_totals(sliced: DataFrame) -> DataFrame:
+    """The dashboard's distribution input: revenue per numbered invoice of a slice."""
+    return (
+        sliced.where(F.col("InvoiceNo").isNotNull())
+        .groupBy("InvoiceNo")
+        .agg(F.sum("line_total").alias("invoice_revenue"))
+    )
+
+
 def top_weekday(staging: DataFrame) -> DataFrame:
     """The weekday with the most revenue; ties go to the lower weekday_num."""
     per_day = staging.groupBy(weekday_num().alias("weekday_num")).agg(F.sum("line_total").alias("revenue"))

@@ -91,6 +91,15 @@ def new_lines(cleaned: DataFrame, staging: DataFrame, cutoff: dt.datetime | None
     return cleaned.join(stored, key_match(cleaned, stored), "left_anti")
 
 
+def write_staging(df: DataFrame, path: str) -> None:
+    """Write staging rows, each file sorted by InvoiceDate.
+
+    Sorting within files costs no shuffle and makes Parquet row-group
+    statistics narrow in time, so date slices skip most row groups.
+    """
+    df.sortWithinPartitions("InvoiceDate").write.mode("overwrite").parquet(path)
+
+
 def _written_rows(spark, path: str) -> int:
     return spark.read.schema(STAGING_SCHEMA).parquet(path).count()
 
@@ -125,7 +134,7 @@ def full_load(
     run_id = wh.start_run(source_id, "full")
     try:
         path = wh.staging_dir(source_id, run_id)
-        clean_sales(raw, cfg).write.mode("overwrite").parquet(path)
+        write_staging(clean_sales(raw, cfg), path)
         staging = read_stored_staging(wh.spark, path)
         write_marts(wh, source_id, run_id, staging)
         rows = _written_rows(wh.spark, path)
@@ -155,7 +164,7 @@ def dedupe_staging(wh: Warehouse, source_id: str = DEFAULT_SOURCE) -> LoadResult
     run_id = wh.start_run(source_id, "full")
     try:
         out = wh.staging_dir(source_id, run_id)
-        dedupe_stored(with_stored_order(wh.spark, paths)).write.mode("overwrite").parquet(out)
+        write_staging(dedupe_stored(with_stored_order(wh.spark, paths)), out)
         staging = read_stored_staging(wh.spark, out)
         write_marts(wh, source_id, run_id, staging)
         rows = _written_rows(wh.spark, out)
@@ -195,7 +204,7 @@ def incremental_load(
     try:
         candidates = clean_sales(rows_after(raw, cutoff), cfg)
         out = wh.staging_dir(source_id, run_id, delta=bool(paths))
-        new_lines(candidates, staging, cutoff).write.mode("overwrite").parquet(out)
+        write_staging(new_lines(candidates, staging, cutoff), out)
         added = _written_rows(wh.spark, out)
         all_paths = paths + [out]
         current = read_stored_staging(wh.spark, all_paths)
@@ -218,7 +227,7 @@ def append_new_lines(
     run_id = wh.start_run(source_id, mode)
     try:
         out = wh.staging_dir(source_id, run_id, delta=bool(paths))
-        new_lines(cleaned, staging).write.mode("overwrite").parquet(out)
+        write_staging(new_lines(cleaned, staging), out)
         added = _written_rows(wh.spark, out)
         current = read_stored_staging(wh.spark, paths + [out])
         write_marts(wh, source_id, run_id, current)

@@ -129,6 +129,16 @@ def slice_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.slice_rollup(_year_2023(spark, tables_dir))
 
 
+def slice_revenue_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday revenue of the 2023 slice, as the dashboard charts it."""
+    return metrics.slice_revenue_by_weekday(_year_2023(spark, tables_dir))
+
+
+def slice_invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-invoice revenue of the 2023 slice, the dashboard's distribution input."""
+    return metrics.slice_invoice_totals(_year_2023(spark, tables_dir))
+
+
 def preview_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.preview_lines(_year_2023(spark, tables_dir), 500)
 
