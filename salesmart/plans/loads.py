@@ -189,11 +189,12 @@ def incremental_load(
     Stored staging is first reduced to one row per natural key (first in
     stored order). The cut-off is the high water mark of the last committed
     load, or the newest staged date; with ``use_cutoff=False`` every landed
-    line is a candidate and only the key check applies. ``dedupe_first=False``
-    skips the stored-staging check when the caller built staging itself
-    (every load keeps keys unique), saving one shuffle per load.
+    line is a candidate and only the key check applies. Stored staging is
+    checked for repeated keys only when part of it was adopted from outside
+    the warehouse (loads keep keys unique), which spares a shuffle of all
+    staging per load; ``dedupe_first=False`` skips the check altogether.
     """
-    if dedupe_first:
+    if dedupe_first and not wh.owns_staging(source_id):
         dedupe_staging(wh, source_id)
     paths = wh.staging_paths(source_id)
     staging = read_stored_staging(wh.spark, paths)

@@ -42,8 +42,25 @@ def _dtypes_json(columns, dtypes) -> str:
     return json.dumps(dict(zip(columns, dtypes)))
 
 
-def refresh(wh: Warehouse, sources: DataFrame, listing: DataFrame, raise_on_failure: bool = True) -> DataFrame:
-    """Check every registered source once and act on it; returns the plan that was carried out."""
+def refresh(
+    wh: Warehouse,
+    sources: DataFrame,
+    listing: DataFrame,
+    raise_on_failure: bool = True,
+    read_lines: Callable[[str], DataFrame] | None = None,
+) -> DataFrame:
+    """Check every registered source once and act on it; returns the plan that was carried out.
+
+    ``read_lines`` turns a landing path into raw lines. By default the lines
+    come from the listing's content column; on a cluster pass a reader of the
+    file itself (for instance ``read_raw_csv``), which splits large files
+    over many tasks.
+    """
+    if read_lines is None:
+
+        def read_lines(path: str) -> DataFrame:
+            return lines_from_listing(listing.where(F.col("path") == path))
+
     decided = monitor.refresh_plan(sources, listing, wh.log("source_log"), wh.log("run_log"))
     # The plan is written before acting on it: the logs it reads change as it runs.
     plan_path = f"{wh.root}/plans/seq={wh.next_seq()}"
@@ -74,7 +91,7 @@ def refresh(wh: Warehouse, sources: DataFrame, listing: DataFrame, raise_on_fail
             continue
         wh.append("alert_log", [dict(source_id=sid, event="clear", kind="schema_change", created_at=_iso(wh))])
         wh.append("schema_log", [schema_event])
-        raw = lines_from_listing(listing.where(F.col("path") == path))
+        raw = read_lines(path)
         try:
             if s["mode"] == "incremental":
                 loads.incremental_load(wh, raw, sid)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,3 +155,22 @@ def test_stored_files_hash_whole(spark, scratch):
         f.write(data)
     out = monitor.fingerprint_stored_files(spark.createDataFrame([(f"file://{path}",)], "path string")).first()
     assert out["sha256"] == hashlib.sha256(data).hexdigest() and out["size_bytes"] == len(data)
+
+
+def test_refresh_over_a_landing_folder_read_as_csv(spark, scratch):
+    from salesmart.sources.raw import read_raw_csv
+
+    folder = f"{scratch}/landing"
+    os.makedirs(folder)
+    with open(f"{folder}/f.csv", "wb") as f:
+        f.write(content(4))
+    listing = spark.read.format("binaryFile").load(folder)
+    path = listing.first()["path"]
+    sources = spark.createDataFrame(
+        [("s1", "ds", "f.csv", path, True, dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc))],
+        "source_id string, dataset string, filename string, landing_path string, allow_incremental boolean, registered_at timestamp",
+    )
+    wh = Warehouse(spark, f"{scratch}/wh")
+    plan = refresh(wh, sources, listing, read_lines=lambda p: read_raw_csv(spark, p))
+    assert [tuple(r) for r in plan.collect()] == [("s1", "full_refresh", "full", True)]
+    assert staged_count(wh) == 4
