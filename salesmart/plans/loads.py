@@ -3,8 +3,10 @@
 A full load cleans every landed line and writes a new staging base. An
 incremental load keeps only lines strictly later than the recorded high
 water mark, cleans them, drops those whose natural key is already staged
-(the stored row wins) and appends the rest as a delta. Both then rebuild the
-four marts from the whole staging and commit by appending the run's success
+(the stored row wins) and appends the rest as a delta. A full load builds
+the four marts from the whole staging; an append recomputes only the mart
+groups its delta touches and carries the rest over, which gives the same
+marts. Both commit by appending the run's success
 event, which names the new folder and the new high water mark; a retried run
 starts again from the last committed mark, so a half-written attempt can
 neither hide rows nor add them twice.
@@ -122,6 +124,78 @@ def write_marts(wh: Warehouse, source_id: str, run_id: int, staging: DataFrame)
     return paths
 
 
+# Grouping columns of each mart; the monthly mart groups by a month derived from InvoiceDate.
+MART_KEYS = {
+    "mart_sales_monthly": ("year_month",),
+    "mart_product_summary": ("StockCode", "Description"),
+    "mart_country_summary": ("Country",),
+    "mart_customer_summary": ("CustomerID",),
+}
+
+
+def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def _month_range(delta: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
+    row = delta.agg(F.min("InvoiceDate").alias("lo"), F.max("InvoiceDate").alias("hi")).first()
+    if row["lo"] is None:
+        return None
+    start = row["lo"].replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+    hi = row["hi"]
+    end = (hi.replace(day=28) + dt.timedelta(days=4)).replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+    return start, end
+
+
+def update_marts(
+    wh: Warehouse,
+    source_id: str,
+    run_id: int,
+    staging: DataFrame,
+    delta: DataFrame,
+    previous: dict[str, str],
+) -> dict[str, str]:
+    """Marts of ``staging`` after appending ``delta``, recomputing only the groups the delta touches.
+
+    Every other row is carried over from the previous marts, so the result
+    equals a full rebuild while reading and shuffling far less: the monthly
+    mart reads only the delta's months (a date range the Parquet scan prunes
+    by), and the other marts aggregate only staging rows of touched keys.
+    """
+    from salesmart.operators.marts import year_month
+
+    folder = wh.marts_dir(source_id, run_id)
+    paths = {name: f"{folder}/{name}" for name in MART_NAMES}
+    months = _month_range(delta)
+
+    def keyed(df: DataFrame, name: str) -> DataFrame:
+        return df.withColumn("year_month", year_month()) if name == "mart_sales_monthly" else df
+
+    def write(name: str) -> None:
+        keys = list(MART_KEYS[name])
+        touched = keyed(delta, name).select(*keys).distinct()
+        source = staging
+        if name == "mart_sales_monthly" and months is not None:
+            source = source.where((F.col("InvoiceDate") >= ntz_literal(months[0])) & (F.col("InvoiceDate") < ntz_literal(months[1])))
+        source = keyed(source, name)
+        rows = source.join(touched, _same_keys(source, touched, keys), "left_semi")
+        if name == "mart_sales_monthly":
+            rows = rows.drop("year_month")
+        recomputed = MARTS[name](rows)
+        old = wh.spark.read.parquet(previous[name])
+        kept = old.join(touched, _same_keys(old, touched, keys), "left_anti")
+        kept.unionByName(recomputed).write.mode("overwrite").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=len(MART_NAMES)) as pool:
+        for done in [pool.submit(write, name) for name in MART_NAMES]:
+            done.result()
+    return paths
+
+
 def _fail(wh: Warehouse, run_id: int, source_id: str, mode: str, exc: BaseException) -> None:
     text = "".join(traceback.format_exception_only(type(exc), exc)).strip()
     wh.finish_run(run_id, source_id, mode, "failed", 0, error=text)
@@ -201,6 +275,7 @@ def incremental_load(
     cutoff = None
     if use_cutoff and paths:
         cutoff = wh.high_water(source_id) or newest_date(staging)
+    previous = wh.current_marts(source_id) if paths else None
     run_id = wh.start_run(source_id, "incremental")
     try:
         candidates = clean_sales(rows_after(raw, cutoff), cfg)
@@ -209,7 +284,10 @@ def incremental_load(
         added = _written_rows(wh.spark, out)
         all_paths = paths + [out]
         current = read_stored_staging(wh.spark, all_paths)
-        write_marts(wh, source_id, run_id, current)
+        if previous is None:
+            write_marts(wh, source_id, run_id, current)
+        else:
+            update_marts(wh, source_id, run_id, current, read_stored_staging(wh.spark, out), previous)
         new_high = newest_date(read_stored_staging(wh.spark, out))
         high = max([d for d in (cutoff, new_high) if d is not None], default=None)
     except Exception as exc:
@@ -225,13 +303,17 @@ def append_new_lines(
     """Append cleaned rows whose natural key is not staged yet; returns the count appended."""
     paths = wh.staging_paths(source_id)
     staging = read_stored_staging(wh.spark, paths)
+    previous = wh.current_marts(source_id) if paths else None
     run_id = wh.start_run(source_id, mode)
     try:
         out = wh.staging_dir(source_id, run_id, delta=bool(paths))
         write_staging(new_lines(cleaned, staging), out)
         added = _written_rows(wh.spark, out)
         current = read_stored_staging(wh.spark, paths + [out])
-        write_marts(wh, source_id, run_id, current)
+        if previous is None:
+            write_marts(wh, source_id, run_id, current)
+        else:
+            update_marts(wh, source_id, run_id, current, read_stored_staging(wh.spark, out), previous)
         high = newest_date(current)
     except Exception as exc:
         _fail(wh, run_id, source_id, mode, exc)

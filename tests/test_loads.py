@@ -144,3 +144,20 @@ def test_run_all_writes_twelve_folders(spark, sf0001, scratch):
     marts = wh.current_marts()
     for (mart, _), n in counts.items():
         assert n == spark.read.parquet(marts[mart]).count()
+
+
+def test_marts_kept_current_by_appends_equal_full_rebuilds(spark, sf0001, scratch):
+    from salesmart.operators.marts import MARTS
+
+    lines = raw_lines(spark, sf0001)
+    bounds = ["2022-06-01", "2023-03-01", "2023-11-01"]
+    wh = Warehouse(spark, f"{scratch}/wh")
+    first = lines.where(parsed_date() < F.lit(bounds[0]).cast("timestamp_ntz"))
+    loads.full_load(wh, first)
+    for lo, hi in zip(bounds, bounds[1:] + ["2100-01-01"]):
+        part = lines.where((parsed_date() >= F.lit(lo).cast("timestamp_ntz")) & (parsed_date() < F.lit(hi).cast("timestamp_ntz")))
+        loads.incremental_load(wh, part)
+    staging = read_stored_staging(spark, wh.staging_paths())
+    marts = wh.current_marts()
+    for name, build in MARTS.items():
+        assert rows(spark.read.parquet(marts[name])) == rows(build(staging)), name
