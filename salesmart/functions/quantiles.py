@@ -19,6 +19,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from salesmart.session import ensure_checkpoint_dir
 # instead of one aggregation buffer holding every distinct value.
 SINGLE_BUFFER_LIMIT = 1_000_000
 
+VALUES_PER_RANGE = 4_000_000
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -60,20 +63,26 @@ def exact_percentiles(
     """
     v = F.col(value) if isinstance(value, str) else value
     vals = df.select(v.cast("double").alias("v"), *[F.col(c) for c in tiebreak]).where(F.col("v").isNotNull())
-    n = vals.count()
-    if n == 0:
-        return [None for _ in probs], 0
-    if n <= single_buffer_limit:
-        row = vals.agg(F.percentile("v", [float(p) for p in probs]).alias("q")).first()
-        return [float(x) for x in row["q"]], n
-    return _ranked_percentiles(vals, probs, tiebreak, n), n
+    # The values are usually derived (an aggregate); keep them for the passes below.
+    vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = vals.count()
+        if n == 0:
+            return [None for _ in probs], 0
+        if n <= single_buffer_limit:
+            row = vals.agg(F.percentile("v", [float(p) for p in probs]).alias("q")).first()
+            return [float(x) for x in row["q"]], n
+        return _ranked_percentiles(vals, probs, tiebreak, n), n
+    finally:
+        vals.unpersist()
 
 
 def _ranked_percentiles(vals: DataFrame, probs: Sequence[float], tiebreak: Sequence[str], n: int) -> list[float]:
     spark = vals.sparkSession
     ensure_checkpoint_dir(spark)
     salt = F.xxhash64(*[F.col(c) for c in tiebreak]) if tiebreak else F.xxhash64(F.col("v"))
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    # Enough ranges that each sorted partition stays a few million values.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n // VALUES_PER_RANGE + 1)
     ordered = (
         vals.select("v", salt.alias("salt"))
         .repartitionByRange(parts, "v", "salt")
