@@ -100,7 +100,7 @@ def refresh(
         except Exception as exc:
             wh.append(
                 "alert_log",
-                [dict(source_id=sid, event="raise", kind="etl_failure", message=f"{type(exc).__name__}: {exc}"[:2000], created_at=_iso(wh))],
+                [dict(source_id=sid, event="raise", kind="etl_failure", message=f"{type(exc).__name__}: {exc}", created_at=_iso(wh))],
             )
             failures.append((sid, exc))
             continue

@@ -9,6 +9,7 @@ from salesmart.operators import clean
 from salesmart.schema import STAGING_COLUMNS
 from salesmart.sources.raw import read_raw_csv
 
+from .plans import physical_plan
 from .rows import raw
 
 
@@ -208,7 +209,7 @@ def test_clean_plan_has_no_python_and_one_exchange(spark, sf0001, scratch):
     # A landing spread over several files, as at scale: the only shuffle is the keep-first one.
     raw_lines(spark, sf0001).repartition(8).write.parquet(f"{scratch}/raw")
     lines = read_raw_table(spark, f"{scratch}/raw")
-    plan = clean.clean_sales(lines)._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(clean.clean_sales(lines))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Exchange hashpartitioning(InvoiceNo" in plan
@@ -218,5 +219,5 @@ def test_single_task_input_is_spread_before_parsing(spark, sf0001):
     from salesmart.plans.tables import raw_lines
 
     lines = raw_lines(spark, sf0001).coalesce(1)
-    plan = clean.clean_sales(lines)._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(clean.clean_sales(lines))
     assert "Exchange hashpartitioning(src_file" in plan

@@ -10,6 +10,8 @@ import pytest
 from salesmart.operators import marts, metrics, slicing
 from salesmart.schema import STAGING_SCHEMA
 
+from .plans import physical_plan
+
 D = decimal.Decimal
 
 
@@ -125,5 +127,5 @@ def test_marts_reconcile_with_kpis(spark, sf001):
 def test_date_slice_reaches_the_parquet_scan(spark, sf001):
     from salesmart.plans.tables import stored_staging
 
-    plan = slicing.slice_by_date(stored_staging(spark, sf001), "2023-01-01", "2023-01-31")._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(slicing.slice_by_date(stored_staging(spark, sf001), "2023-01-01", "2023-01-31"))
     assert "PushedFilters: [IsNotNull(InvoiceDate), GreaterThanOrEqual(InvoiceDate" in plan
