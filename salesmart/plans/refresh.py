@@ -13,13 +13,16 @@ carries it out:
   the run failed and keep the old fingerprint.
 
 The plan has one row per registered source and is the only thing brought to
-the driver; each load is a Spark job over that source's landed file.
+the driver; each load is a Spark job over that source's landed file, and
+sources are processed concurrently, their log events numbered in one
+sequence by the warehouse.
 """
 
 from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +51,7 @@ def refresh(
     listing: DataFrame,
     raise_on_failure: bool = True,
     read_lines: Callable[[str], DataFrame] | None = None,
+    parallel_sources: int = 4,
 ) -> DataFrame:
     """Check every registered source once and act on it; returns the plan that was carried out.
 
@@ -73,26 +77,25 @@ def refresh(
     if wanted:
         for r in monitor.profile_source(listing.where(F.col("path").isin(wanted))).select("path", "columns", "dtypes").collect():
             profiles[r["path"]] = (list(r["columns"]), list(r["dtypes"]))
-    failures = []
-    for s in steps:
+    def act(s) -> BaseException | None:
         sid, path = s["source_id"], s["landing_path"]
         fingerprint = dict(source_id=sid, path=path, size_bytes=s["size_bytes"], sha256=s["sha256"])
         if s["action"] == "noop":
             wh.append("source_log", [fingerprint])
             run_id = wh.start_run(sid, "noop")
             wh.finish_run(run_id, sid, "noop", "success", 0)
-            continue
+            return None
         columns, dtypes = profiles.get(path, (list(s["header"]), []))
         schema_event = dict(source_id=sid, columns=columns, dtypes_json=_dtypes_json(columns, dtypes))
         if s["action"] == "schema_alert":
             wh.append("schema_log", [schema_event])
             message = monitor_message(list(s["header"]))
             wh.append("alert_log", [dict(source_id=sid, event="raise", kind="schema_change", message=message, created_at=_iso(wh))])
-            continue
+            return None
         wh.append("alert_log", [dict(source_id=sid, event="clear", kind="schema_change", created_at=_iso(wh))])
         wh.append("schema_log", [schema_event])
-        raw = read_lines(path)
         try:
+            raw = read_lines(path)
             if s["mode"] == "incremental":
                 loads.incremental_load(wh, raw, sid)
             else:
@@ -102,10 +105,15 @@ def refresh(
                 "alert_log",
                 [dict(source_id=sid, event="raise", kind="etl_failure", message=f"{type(exc).__name__}: {exc}", created_at=_iso(wh))],
             )
-            failures.append((sid, exc))
-            continue
+            return exc
         wh.append("source_log", [fingerprint])
         wh.append("alert_log", [dict(source_id=sid, event="clear", kind="etl_failure", created_at=_iso(wh))])
+        return None
+
+    # Sources are independent: their checks and loads run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, parallel_sources)) as pool:
+        outcomes = list(pool.map(act, steps))
+    failures = [(s["source_id"], exc) for s, exc in zip(steps, outcomes) if exc is not None]
     if failures and raise_on_failure:
         raise LoadFailed(f"loads failed for sources {[sid for sid, _ in failures]}") from failures[0][1]
     return plan.select(*PLAN_COLUMNS)
