@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# The eight business columns of a landed invoice file, in their contract order.
+# The eight business columns of a landed invoice file, in their expected order.
 EXPECTED_COLUMNS = (
     "InvoiceNo",
     "StockCode",
