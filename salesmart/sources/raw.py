@@ -66,7 +66,8 @@ def lines_from_listing(listing: DataFrame) -> DataFrame:
     the file, the header being line 1. Files lacking an expected column give
     null values for it; check headers first with ``detect_schema_drift``.
     """
-    text = F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1)
+    # Lines end in \n; a \r before it (files written on Windows) is dropped.
+    text = F.split(F.decode(F.col("content"), "UTF-8"), "\r?\n", -1)
     lines = listing.select(
         F.col("path").alias("src_file"),
         F.get(text, 0).alias("header"),
