@@ -174,3 +174,21 @@ def test_refresh_over_a_landing_folder_read_as_csv(spark, scratch):
     plan = refresh(wh, sources, listing, read_lines=lambda p: read_raw_csv(spark, p))
     assert [tuple(r) for r in plan.collect()] == [("s1", "full_refresh", "full", True)]
     assert staged_count(wh) == 4
+
+
+def test_schema_drift_lists_missing_and_extra(spark):
+    files = [
+        ("a", HEADER + "\n"),
+        ("b", HEADER.replace("InvoiceNo,StockCode", "StockCode,InvoiceNo") + "\n"),
+        ("c", "index," + HEADER.replace("UnitPrice", "Price") + ",Channel\n"),
+        ("d", '"InvoiceNo","StockCode","Description","Quantity","InvoiceDate","UnitPrice","CustomerID","Country"\n'),
+    ]
+    listing = spark.createDataFrame([(p, "s", t.encode()) for p, t in files], "path string, source_id string, content binary")
+    out = {r["path"]: r for r in monitor.detect_schema_drift(listing).collect()}
+    assert not out["a"]["drift"] and out["a"]["message"] is None
+    assert out["b"]["drift"] and list(out["b"]["missing"]) == [] and list(out["b"]["extra"]) == []
+    assert out["b"]["message"].startswith("Schema changed. Expected ['InvoiceNo', 'StockCode', 'Description'")
+    assert out["b"]["message"].endswith("but got ['StockCode', 'InvoiceNo', 'Description', 'Quantity', 'InvoiceDate', 'UnitPrice', 'CustomerID', 'Country']")
+    assert list(out["c"]["missing"]) == ["UnitPrice"] and list(out["c"]["extra"]) == ["Price", "Channel"]
+    assert "index" not in list(out["c"]["columns"])
+    assert not out["d"]["drift"]
