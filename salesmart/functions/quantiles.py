@@ -5,12 +5,16 @@ ascending list, interpolating linearly between its two neighbours.
 
 Spark's ``percentile`` aggregate is exact but keeps every distinct value of a
 group in a single aggregation buffer. ``exact_percentiles`` uses it only while
-the value count is under a checked bound; above it, the values are
-range-partitioned (salted by a hash of tie-breaking columns, so one hot value
-spreads over many partitions), sorted within partitions and checkpointed, and
-the global rank of each row is its partition's offset plus its position
-within the partition. Only per-partition counts and the few rows at the wanted
-ranks reach the driver.
+the value count is under a checked bound. Above it, each wanted rank is found
+by narrowing: a pass buckets the values of the current interval into equal
+widths with one small aggregation (count, least and greatest value per
+bucket, combined map-side, so the values themselves are never shuffled) and
+the search continues inside the bucket holding the rank, whose least and
+greatest values bound the next interval. A bucket of one repeated value
+resolves at once, so a hot value costs nothing extra; once a bucket holds few
+enough values they are brought back and sorted. Should narrowing stall (values
+spread over many orders of magnitude), the values are range-partitioned with a
+hash salt, sorted, checkpointed and ranked by partition offsets instead.
 """
 
 from __future__ import annotations
@@ -31,6 +35,11 @@ SINGLE_BUFFER_LIMIT = 1_000_000
 
 VALUES_PER_RANGE = 4_000_000
 
+# Narrowing: buckets per pass, values brought back once a bucket is this small, passes allowed.
+BUCKETS = 1024
+COLLECT_LIMIT = 50_000
+MAX_PASSES = 24
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -72,11 +81,64 @@ def exact_percentiles(
         if n <= single_buffer_limit:
             row = vals.agg(F.percentile("v", [float(p) for p in probs]).alias("q")).first()
             return [float(x) for x in row["q"]], n
-        return _ranked_percentiles(vals, probs, tiebreak, n), n
+        try:
+            return _selected_percentiles(vals, probs, tiebreak, n), n
+        except _Stalled:
+            return _ranked_percentiles(vals, probs, tiebreak, n), n
     finally:
         vals.unpersist()
 
 
+def _selected_percentiles(vals: DataFrame, probs: Sequence[float], tiebreak: Sequence[str], n: int) -> list[float]:
+    positions = _positions(n, probs)
+    ranks = sorted({r for lo, hi, _ in positions for r in (lo, hi)})
+    bounds = vals.agg(F.min("v").alias("a"), F.max("v").alias("b")).first()
+    found: dict[int, float] = {}
+    # Each open rank: (least value, greatest value, values below the interval, values in it).
+    open_ranks = {r: (bounds["a"], bounds["b"], 0, n) for r in ranks}
+    for _ in range(MAX_PASSES):
+        if not open_ranks:
+            break
+        by_interval: dict[tuple, list[int]] = {}
+        for r, (a, b, below, count) in open_ranks.items():
+            by_interval.setdefault((a, b, below, count), []).append(r)
+        next_open = {}
+        for (a, b, below, count), members in by_interval.items():
+            inside = vals.where((F.col("v") >= F.lit(a)) & (F.col("v") <= F.lit(b)))
+            if a == b:
+                found.update({r: a for r in members})
+                continue
+            if count <= COLLECT_LIMIT:
+                ordered = sorted(row["v"] for row in inside.select("v").collect())
+                found.update({r: ordered[r - below] for r in members})
+                continue
+            width = (b - a) / BUCKETS
+            bucket = F.least(F.floor((F.col("v") - F.lit(a)) / F.lit(width)).cast("int"), F.lit(BUCKETS - 1))
+            hist = sorted(
+                (row["k"], row["c"], row["lo"], row["hi"])
+                for row in inside.groupBy(bucket.alias("k"))
+                .agg(F.count("*").alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+                .collect()
+            )
+            for r in members:
+                seen = below
+                for _, c, lo, hi in hist:
+                    if r < seen + c:
+                        if c == count:
+                            raise _Stalled()
+                        next_open[r] = (lo, hi, seen, c)
+                        break
+                    seen += c
+        open_ranks = next_open
+    if open_ranks:
+        raise _Stalled()
+    return [_interpolate(found[lo], found[hi], frac) for lo, hi, frac in positions]
+
+
+class _Stalled(Exception):
+    """Narrowing made no progress; the caller falls back to ranking sorted partitions."""
+
+
 def _ranked_percentiles(vals: DataFrame, probs: Sequence[float], tiebreak: Sequence[str], n: int) -> list[float]:
     spark = vals.sparkSession
     ensure_checkpoint_dir(spark)

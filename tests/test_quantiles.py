@@ -88,3 +88,29 @@ def test_rfm_empty_in_empty_out(spark):
     from salesmart.schema import STAGING_SCHEMA
 
     assert rfm.rfm_metrics(spark.createDataFrame([], STAGING_SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("buckets, collect", [(4, 10), (2, 3), (1024, 50)])
+def test_narrowing_passes_are_exact(spark, monkeypatch, buckets, collect):
+    import salesmart.functions.quantiles as q
+
+    monkeypatch.setattr(q, "BUCKETS", buckets)
+    monkeypatch.setattr(q, "COLLECT_LIMIT", collect)
+    rng = np.random.default_rng(11)
+    # A third of the values are one hot value; the rest spread over several magnitudes.
+    vals = np.concatenate([np.full(1500, 42.0), rng.lognormal(3, 2, 3000), -rng.random(100)])
+    df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(vals)], "k long, v double")
+    probs = [0, 0.2, 0.33, 0.5, 0.9, 0.95, 0.99, 1]
+    got, n = exact_percentiles(df, "v", probs, tiebreak=["k"], single_buffer_limit=0)
+    assert n == len(vals)
+    assert got == pytest.approx(list(np.quantile(vals, probs)), rel=1e-12)
+
+
+def test_stalled_narrowing_falls_back_to_ranking(spark, monkeypatch):
+    import salesmart.functions.quantiles as q
+
+    monkeypatch.setattr(q, "MAX_PASSES", 0)
+    vals = np.arange(200, dtype=float)
+    df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(vals)], "k long, v double")
+    got, _ = exact_percentiles(df, "v", [0.5, 0.9], tiebreak=["k"], single_buffer_limit=0)
+    assert got == pytest.approx(list(np.quantile(vals, [0.5, 0.9])))
