@@ -64,9 +64,7 @@ def dedupe_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebuild_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four marts rebuilt from stored staging: rows and revenue of each."""
     wh = _seeded(spark, tables_dir, "rebuild-marts")
-    staging = read_stored_staging(spark, wh.staging_paths())
-    marts = loads.write_marts(wh, "default", wh.next_run_id(), staging)
-    return loads.mart_summary(spark, marts)
+    return loads.mart_summary(spark, loads.rebuild_marts(wh))
 
 
 def _export(spark: SparkSession, tables_dir: str, fmt: str) -> DataFrame:

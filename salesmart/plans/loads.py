@@ -322,6 +322,23 @@ def append_new_lines(
     return LoadResult(run_id, mode, added, paths + [out], high)
 
 
+def rebuild_marts(wh: Warehouse, source_id: str = DEFAULT_SOURCE) -> dict[str, str]:
+    """Recompute the four marts from the whole current staging and make them current together.
+
+    The rebuild is logged as a successful run that loads nothing (mode noop);
+    its success event switches readers to the new set of marts at once.
+    """
+    staging = read_stored_staging(wh.spark, wh.staging_paths(source_id))
+    run_id = wh.start_run(source_id, "noop")
+    try:
+        paths = write_marts(wh, source_id, run_id, staging)
+    except Exception as exc:
+        _fail(wh, run_id, source_id, "noop", exc)
+        raise
+    wh.finish_run(run_id, source_id, "noop", "success", 0)
+    return paths
+
+
 def mart_summary(spark, marts: dict[str, str]) -> DataFrame:
     """One row per written mart: its row count and revenue total, read back from storage."""
     frames = [

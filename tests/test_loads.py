@@ -161,3 +161,15 @@ def test_marts_kept_current_by_appends_equal_full_rebuilds(spark, sf0001, scratc
     marts = wh.current_marts()
     for name, build in MARTS.items():
         assert rows(spark.read.parquet(marts[name])) == rows(build(staging)), name
+
+
+def test_rebuild_switches_marts_in_one_commit(spark, sf0001, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    loads.full_load(wh, raw_lines(spark, sf0001))
+    before = wh.current_marts()
+    staged = wh.staging_paths()
+    after = loads.rebuild_marts(wh)
+    assert wh.current_marts() == after and after != before
+    last = wh.history().orderBy(F.col("run_id").desc()).first()
+    assert (last["mode"], last["status"], last["rows_written"]) == ("noop", "success", 0)
+    assert wh.staging_paths() == staged
