@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salesmart.functions.text import strip_white_space
+
 DEFAULT_ZONE = "Asia/Jerusalem"
 
 # Zone labels by UTC offset in hours for the default zone: standard and summer time.
@@ -29,7 +31,7 @@ _ISO = (
 
 def parse_utc_iso(col: Column) -> Column:
     """Zone-less timestamp holding the UTC instant of an ISO text, or null."""
-    text = F.trim(col)
+    text = strip_white_space(col)
 
     def grp(i: int) -> Column:
         return F.regexp_extract(text, _ISO, i)

@@ -139,6 +139,11 @@ def slice_invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.slice_invoice_totals(_year_2023(spark, tables_dir))
 
 
+def slice_top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customers of the 2023 slice with the highest revenue, as the dashboard ranks them."""
+    return metrics.top_customers(_year_2023(spark, tables_dir), 10)
+
+
 def preview_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.preview_lines(_year_2023(spark, tables_dir), 500)
 
