@@ -36,13 +36,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError(f"{CHECKPOINT_CONF} must name a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="salesmart-")
     sc.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_CONF, folder)
     return folder
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one job run."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
+    if "://" not in root and not root.startswith("file:"):
+        root = os.path.abspath(root)
     return f"{root}/salesmart/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
