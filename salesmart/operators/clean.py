@@ -72,8 +72,15 @@ def valid_line(cfg: CleanConfig = CleanConfig()) -> Column:
 
 
 def filter_valid_lines(df: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
-    """Keep lines with quantity ≥ minimum, price > minimum, a date and (optionally) a customer."""
-    return df.where(valid_line(cfg))
+    """Keep lines with quantity ≥ minimum, price > minimum, a date and (optionally) a customer.
+
+    The selection is an ``inline`` of a one-element array for a valid line
+    and of null otherwise. A plain filter would be pushed below the parsing
+    projection that produced these columns, with the parsing expressions
+    substituted into it, and every line would be parsed a second time.
+    """
+    keep = F.when(valid_line(cfg), F.array(F.struct(*[F.col(c) for c in df.columns])))
+    return df.select(F.inline(keep))
 
 
 def add_line_total(df: DataFrame) -> DataFrame:
@@ -116,16 +123,8 @@ def parsed_lines(raw: DataFrame) -> DataFrame:
 
 
 def valid_lines(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
-    """Parsed lines that pass ``valid_line``, each parsed once.
-
-    The selection is an ``inline`` of a one-element array for a valid line
-    and of null otherwise, so there is no filter for Spark to push below the
-    parsing projection (where it would parse every line a second time).
-    """
-    parsed = parsed_lines(raw)
-    cols = parsed.columns
-    keep = F.when(valid_line(cfg), F.array(F.struct(*[F.col(c) for c in cols])))
-    return parsed.select(F.inline(keep))
+    """Parsed lines that pass ``valid_line``, each parsed once."""
+    return filter_valid_lines(parsed_lines(raw), cfg)
 
 
 def typed_lines(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
