@@ -24,6 +24,16 @@ from salesmart.schema import EXPECTED_COLUMNS, INDEX_COLUMN, MISSING_TOKENS
 HASH_BLOCK = 1 << 20  # bytes read at a time when hashing a file from storage
 
 
+def _text_lines(content: Column) -> Column:
+    """The lines of a file's bytes as UTF-8 text; a \r before a line end is dropped."""
+    return F.split(F.decode(content, "UTF-8"), "\r?\n", -1)
+
+
+def _source_id(listing: DataFrame) -> Column:
+    """The listing's source id, or null for a plain ``binaryFile`` listing without one."""
+    return F.col("source_id") if "source_id" in listing.columns else F.lit(None).cast("string").alias("source_id")
+
+
 def _expected() -> Column:
     return F.array(*[F.lit(c) for c in EXPECTED_COLUMNS])
 
@@ -76,7 +86,7 @@ def fingerprint_stored_files(paths: DataFrame) -> DataFrame:
 
 
 def _lines(listing: DataFrame) -> DataFrame:
-    text = F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1)
+    text = _text_lines(F.col("content"))
     names = split_csv_record(F.get(text, 0))
     per_file = listing.select(
         "path",
@@ -89,9 +99,8 @@ def _lines(listing: DataFrame) -> DataFrame:
 
 def header_columns(listing: DataFrame) -> DataFrame:
     """path and the ordered header names (CSV-aware) without an ``index`` column."""
-    text = F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1)
-    cols = [F.col(c) for c in listing.columns if c in ("source_id",)]
-    return listing.select("path", *cols, _without_index(split_csv_record(F.get(text, 0))).alias("columns"))
+    text = _text_lines(F.col("content"))
+    return listing.select("path", _source_id(listing), _without_index(split_csv_record(F.get(text, 0))).alias("columns"))
 
 
 def _dtype(missing_any: Column, whole_all: Column, numeric_all: Column) -> Column:
@@ -185,7 +194,7 @@ def change_status(size: Column, sha: Column, stored_size: Column, stored_sha: Co
 
 def detect_changes(listing: DataFrame, source_log: DataFrame) -> DataFrame:
     """Each landed file as new, changed or unchanged against its last stored fingerprint."""
-    current = fingerprint_files(listing).join(listing.select("path", "source_id"), "path")
+    current = fingerprint_files(listing).join(listing.select("path", _source_id(listing)), "path")
     stored = latest_fingerprint(source_log)
     joined = current.join(stored, ["source_id", "path"], "left")
     return joined.select(
@@ -209,7 +218,7 @@ def refresh_plan(sources: DataFrame, listing: DataFrame, source_log: DataFrame,
     successful finished run; otherwise a full refresh. The result also
     carries what executing the plan needs (path, fingerprint, header).
     """
-    text = F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1)
+    text = _text_lines(F.col("content"))
     header = split_header_plain(F.get(text, 0))
     header = F.when(F.get(header, 0) == F.lit(INDEX_COLUMN), F.slice(header, 2, F.size(header))).otherwise(header)
     files = listing.select(
