@@ -263,6 +263,6 @@ def refresh_plan(sources: DataFrame, listing: DataFrame, source_log: DataFrame,
 
 def check_plan_files(plan: DataFrame) -> None:
     """Fail when a registered source has no landed file at its landing path."""
-    missing = [r["source_id"] for r in plan.where(F.col("sha256").isNull()).select("source_id").limit(20).collect()]
+    missing = [r["source_id"] for r in plan.where(F.col("sha256").isNull()).select("source_id").collect()]
     if missing:
         raise FileNotFoundError(f"no landed file for sources {missing}")
