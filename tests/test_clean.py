@@ -221,3 +221,21 @@ def test_single_task_input_is_spread_before_parsing(spark, sf0001):
     lines = raw_lines(spark, sf0001).coalesce(1)
     plan = physical_plan(clean.clean_sales(lines))
     assert "Exchange hashpartitioning(src_file" in plan
+
+
+def test_csv_landing_matches_columns_by_name_and_rejects_renamed_ones(spark, scratch):
+    import pytest
+
+    reordered = f"{scratch}/reordered.csv"
+    with open(reordered, "w") as f:
+        f.write("StockCode,InvoiceNo,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n")
+        f.write("S1,I1,MUG,2,01/01/2020 10:00,1.5,7.0,UK\n")
+    row = clean.clean_sales(read_raw_csv(spark, reordered)).first()
+    assert (row["InvoiceNo"], row["StockCode"], row["Quantity"]) == ("I1", "S1", 2)
+
+    renamed = f"{scratch}/renamed.csv"
+    with open(renamed, "w") as f:
+        f.write("Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n")
+        f.write("I1,S1,MUG,2,01/01/2020 10:00,1.5,7.0,UK\n")
+    with pytest.raises(ValueError):
+        read_raw_csv(spark, renamed)
