@@ -97,8 +97,12 @@ def active_alerts(alert_log: DataFrame) -> DataFrame:
 
 def localize_timestamps(alert_log: DataFrame, zone: str = "Asia/Jerusalem") -> DataFrame:
     """created_at next to its long and compact local-time forms ('—' when it does not parse)."""
+    created = F.col("created_at")
     return alert_log.select(
-        "seq", "created_at", local_long(F.col("created_at"), zone).alias("local_long"), local_compact(F.col("created_at"), zone).alias("local_compact")
+        "seq",
+        "created_at",
+        local_long(created, zone).alias("local_long"),
+        local_compact(created, zone).alias("local_compact"),
     )
 
 

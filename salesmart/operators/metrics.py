@@ -88,8 +88,11 @@ def slice_kpis(sliced: DataFrame, home_country: str = "United Kingdom") -> DataF
         F.sum(F.when(F.col("Country") == F.lit(home_country), F.col("line_total"))).alias("_home"),
     )
 
-    def floor1(c: str) -> Column:
-        return F.greatest(F.col(c).cast("double"), F.lit(1.0))
+    def floor1(c: str | Column) -> Column:
+        col = F.col(c) if isinstance(c, str) else c
+        return F.greatest(col.cast("double"), F.lit(1.0))
+
+    revenue = F.coalesce(F.col("revenue"), F.lit(0))
 
     return agg.select(
         "row_count",
@@ -100,8 +103,8 @@ def slice_kpis(sliced: DataFrame, home_country: str = "United Kingdom") -> DataF
         "products",
         _ratio(F.col("_invoiced"), F.col("invoices")).alias("avg_invoice_value"),
         _ratio(F.col("row_count"), floor1("invoices")).alias("avg_lines_per_invoice"),
-        _ratio(F.coalesce(F.col("revenue"), F.lit(0)), floor1("customers")).alias("avg_spend_per_customer"),
-        _ratio(F.coalesce(F.col("_home"), F.lit(0)), F.greatest(F.coalesce(F.col("revenue"), F.lit(0)).cast("double"), F.lit(1.0))).alias("uk_revenue_share"),
+        _ratio(revenue, floor1("customers")).alias("avg_spend_per_customer"),
+        _ratio(F.coalesce(F.col("_home"), F.lit(0)), floor1(revenue)).alias("uk_revenue_share"),
     )
 
 

@@ -21,9 +21,8 @@ def read_raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_invoice_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw date text next to its day-first parse (null when it does not parse)."""
     raw = raw_lines(spark, tables_dir)
-    return raw.select(
-        "src_file", "src_line", F.col("InvoiceDate").alias("raw_date"), parse_invoice_date(F.col("InvoiceDate")).alias("InvoiceDate")
-    )
+    text = F.col("InvoiceDate")
+    return raw.select("src_file", "src_line", text.alias("raw_date"), parse_invoice_date(text).alias("InvoiceDate"))
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
