@@ -20,11 +20,12 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import ntz_literal, parse_invoice_date
-from salesmart.operators.clean import CleanConfig, clean_sales, keep_first, spread
+from salesmart.operators.clean import CleanConfig, clean_sales, first_valid_lines, keep_first, spread
 from salesmart.operators.marts import MARTS
 from salesmart.operators.metrics import top_by_revenue
 from salesmart.plans.warehouse import DEFAULT_SOURCE, Warehouse
@@ -250,6 +251,39 @@ def dedupe_staging(wh: Warehouse, source_id: str = DEFAULT_SOURCE) -> LoadResult
     return LoadResult(run_id, "full", rows, [out], high)
 
 
+def file_cutoffs(valid: DataFrame, start: dt.datetime | None) -> dict[str, dt.datetime | None]:
+    """The cut-off each landed file meets when files are loaded one by one in ``src_file`` order.
+
+    Loading a file raises the high water mark to the newest valid date in it
+    when that is later, so the mark before file i is the running maximum of
+    ``start`` and the newest valid dates of the files before it. Only one
+    row per file reaches the driver.
+    """
+    newest = sorted(
+        (r["src_file"], r["d"]) for r in valid.groupBy("src_file").agg(F.max("InvoiceDate").alias("d")).collect()
+    )
+    cutoffs, mark = {}, start
+    for name, d in newest:
+        cutoffs[name] = mark
+        if d is not None and (mark is None or d > mark):
+            mark = d
+    return cutoffs
+
+
+def after_file_cutoffs(cleaned: DataFrame, cutoffs: dict[str, dt.datetime | None]) -> DataFrame:
+    """Keep cleaned lines later than their own file's cut-off (all lines of a file without one).
+
+    The cut-offs form one constant map from file to date, looked up per line.
+    """
+    if not cutoffs:
+        return cleaned
+    pairs = []
+    for name, cut in cutoffs.items():
+        pairs += [F.lit(name), ntz_literal(cut) if cut is not None else F.lit(None).cast("timestamp_ntz")]
+    cut = F.element_at(F.create_map(*pairs), F.col("src_file"))
+    return cleaned.where(F.coalesce(F.col("InvoiceDate") > cut, F.lit(True)))
+
+
 def incremental_load(
     wh: Warehouse,
     raw: DataFrame,
@@ -257,6 +291,7 @@ def incremental_load(
     cfg: CleanConfig = CleanConfig(),
     use_cutoff: bool = True,
     dedupe_first: bool = True,
+    file_by_file: bool = False,
 ) -> LoadResult:
     """Append new, later lines to staging and rebuild the marts.
 
@@ -267,6 +302,12 @@ def incremental_load(
     checked for repeated keys only when part of it was adopted from outside
     the warehouse (loads keep keys unique), which spares a shuffle of all
     staging per load; ``dedupe_first=False`` skips the check altogether.
+
+    With ``file_by_file`` the landing may hold many files and the result is
+    the one of loading them one at a time in ``src_file`` order: each file
+    meets the high water mark left by the files before it (``file_cutoffs``).
+    A key repeated in a later file is then always at or before that file's
+    cut-off, so one pass over all files gives the same staging.
     """
     if dedupe_first and not wh.owns_staging(source_id):
         dedupe_staging(wh, source_id)
@@ -278,7 +319,12 @@ def incremental_load(
     previous = wh.current_marts(source_id) if paths else None
     run_id = wh.start_run(source_id, "incremental")
     try:
-        candidates = clean_sales(rows_after(raw, cutoff), cfg)
+        if file_by_file and use_cutoff:
+            first = first_valid_lines(raw, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+            candidates = after_file_cutoffs(first, file_cutoffs(first, cutoff)).select(*STAGING_COLUMNS)
+        else:
+            first = None
+            candidates = clean_sales(rows_after(raw, cutoff), cfg)
         out = wh.staging_dir(source_id, run_id, delta=bool(paths))
         write_staging(new_lines(candidates, staging, cutoff), out)
         added = _written_rows(wh.spark, out)
@@ -293,6 +339,9 @@ def incremental_load(
     except Exception as exc:
         _fail(wh, run_id, source_id, "incremental", exc)
         raise
+    finally:
+        if first is not None:
+            first.unpersist()
     wh.finish_run(run_id, source_id, "incremental", "success", added, output_path=out, high_water=high)
     return LoadResult(run_id, "incremental", added, all_paths, high, cutoff)
 
