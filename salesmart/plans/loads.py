@@ -81,19 +81,34 @@ def newest_date(staging: DataFrame) -> dt.datetime | None:
     return staging.agg(F.max("InvoiceDate")).first()[0]
 
 
-def new_lines(cleaned: DataFrame, staging: DataFrame, cutoff: dt.datetime | None = None) -> DataFrame:
+def new_lines(
+    cleaned: DataFrame,
+    staging: DataFrame,
+    cutoff: dt.datetime | None = None,
+    date_range: tuple[dt.datetime, dt.datetime] | None = None,
+) -> DataFrame:
     """Cleaned rows whose natural key is not staged yet (a null-safe anti join).
 
-    With a cut-off every candidate is later than it, and the key contains the
-    date, so only staged rows after the cut-off can match; that filter reaches
-    the Parquet scan and skips almost all stored row groups.
+    The key contains the date, so only staged rows dated like some candidate
+    can match: after the cut-off when there is one, and within the
+    candidates' first and last date when given. Both bounds are plain
+    comparisons on the stored column, so they reach the Parquet scan, which
+    skips the row groups of other dates (staging files are sorted by date).
     """
     stored = staging.select(*NATURAL_KEY)
     if cutoff is not None:
         stored = stored.where(F.col("InvoiceDate") > ntz_literal(cutoff))
+    if date_range is not None:
+        lo, hi = date_range
+        stored = stored.where((F.col("InvoiceDate") >= ntz_literal(lo)) & (F.col("InvoiceDate") <= ntz_literal(hi)))
     return cleaned.join(stored, key_match(cleaned, stored), "left_anti")
 
 
+def _date_range(df: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
+    row = df.agg(F.min("InvoiceDate").alias("lo"), F.max("InvoiceDate").alias("hi")).first()
+    return None if row["lo"] is None else (row["lo"], row["hi"])
+
+
 def write_staging(df: DataFrame, path: str) -> None:
     """Write staging rows, each file sorted by InvoiceDate.
 
@@ -323,10 +338,11 @@ def incremental_load(
             first = first_valid_lines(raw, cfg).persist(StorageLevel.MEMORY_AND_DISK)
             candidates = after_file_cutoffs(first, file_cutoffs(first, cutoff)).select(*STAGING_COLUMNS)
         else:
-            first = None
-            candidates = clean_sales(rows_after(raw, cutoff), cfg)
+            first = clean_sales(rows_after(raw, cutoff), cfg).persist(StorageLevel.MEMORY_AND_DISK)
+            candidates = first
         out = wh.staging_dir(source_id, run_id, delta=bool(paths))
-        write_staging(new_lines(candidates, staging, cutoff), out)
+        span = _date_range(candidates) if paths else None
+        write_staging(new_lines(candidates, staging, cutoff, span), out)
         added = _written_rows(wh.spark, out)
         all_paths = paths + [out]
         current = read_stored_staging(wh.spark, all_paths)
@@ -354,9 +370,11 @@ def append_new_lines(
     staging = read_stored_staging(wh.spark, paths)
     previous = wh.current_marts(source_id) if paths else None
     run_id = wh.start_run(source_id, mode)
+    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = wh.staging_dir(source_id, run_id, delta=bool(paths))
-        write_staging(new_lines(cleaned, staging), out)
+        span = _date_range(cleaned) if paths else None
+        write_staging(new_lines(cleaned, staging, date_range=span), out)
         added = _written_rows(wh.spark, out)
         current = read_stored_staging(wh.spark, paths + [out])
         if previous is None:
@@ -367,6 +385,8 @@ def append_new_lines(
     except Exception as exc:
         _fail(wh, run_id, source_id, mode, exc)
         raise
+    finally:
+        cleaned.unpersist()
     wh.finish_run(run_id, source_id, mode, "success", added, output_path=out, high_water=high)
     return LoadResult(run_id, mode, added, paths + [out], high)
 
