@@ -328,11 +328,11 @@ def incremental_load(
         dedupe_staging(wh, source_id)
     paths = wh.staging_paths(source_id)
     staging = read_stored_staging(wh.spark, paths)
-    cutoff = None
-    if use_cutoff and paths:
-        cutoff = wh.high_water(source_id) or newest_date(staging)
+    prior = (wh.high_water(source_id) or newest_date(staging)) if paths else None
+    cutoff = prior if use_cutoff else None
     previous = wh.current_marts(source_id) if paths else None
     run_id = wh.start_run(source_id, "incremental")
+    first = None
     try:
         if file_by_file and use_cutoff:
             first = first_valid_lines(raw, cfg).persist(StorageLevel.MEMORY_AND_DISK)
@@ -351,7 +351,7 @@ def incremental_load(
         else:
             update_marts(wh, source_id, run_id, current, read_stored_staging(wh.spark, out), previous)
         new_high = newest_date(read_stored_staging(wh.spark, out))
-        high = max([d for d in (cutoff, new_high) if d is not None], default=None)
+        high = max([d for d in (prior, new_high) if d is not None], default=None)
     except Exception as exc:
         _fail(wh, run_id, source_id, "incremental", exc)
         raise
@@ -368,6 +368,7 @@ def append_new_lines(
     """Append cleaned rows whose natural key is not staged yet; returns the count appended."""
     paths = wh.staging_paths(source_id)
     staging = read_stored_staging(wh.spark, paths)
+    prior = (wh.high_water(source_id) or newest_date(staging)) if paths else None
     previous = wh.current_marts(source_id) if paths else None
     run_id = wh.start_run(source_id, mode)
     cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
@@ -381,7 +382,8 @@ def append_new_lines(
             write_marts(wh, source_id, run_id, current)
         else:
             update_marts(wh, source_id, run_id, current, read_stored_staging(wh.spark, out), previous)
-        high = newest_date(current)
+        new_high = newest_date(read_stored_staging(wh.spark, out))
+        high = max([d for d in (prior, new_high) if d is not None], default=None)
     except Exception as exc:
         _fail(wh, run_id, source_id, mode, exc)
         raise

@@ -173,3 +173,23 @@ def test_rebuild_switches_marts_in_one_commit(spark, sf0001, scratch):
     last = wh.history().orderBy(F.col("run_id").desc()).first()
     assert (last["mode"], last["status"], last["rows_written"]) == ("noop", "success", 0)
     assert wh.staging_paths() == staged
+
+
+def test_high_water_never_goes_down(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    loads.full_load(wh, raw(spark, [("I1", "S", "d", "1", "05/01/2020 10:00", "1", "1", "UK")]))
+    older = raw(spark, [("I2", "S", "d", "1", "01/01/2020 10:00", "1", "1", "UK")])
+    result = loads.incremental_load(wh, older, use_cutoff=False)
+    assert result.rows_written == 1
+    assert result.high_water == dt.datetime(2020, 1, 5, 10, 0) == wh.high_water()
+    appended = loads.append_new_lines(wh, clean_sales(raw(spark, [("I3", "S", "d", "1", "02/01/2020 10:00", "1", "1", "UK")])))
+    assert appended.high_water == dt.datetime(2020, 1, 5, 10, 0)
+
+
+def test_load_of_input_without_expected_columns_fails_cleanly(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    loads.full_load(wh, raw(spark, [("I1", "S", "d", "1", "05/01/2020 10:00", "1", "1", "UK")]))
+    bad = raw(spark, [("I2", "S", "d", "1", "06/01/2020 10:00", "1", "1", "UK")]).drop("Quantity")
+    with pytest.raises(ValueError):
+        loads.incremental_load(wh, bad)
+    assert wh.history().orderBy(F.col("run_id").desc()).first()["status"] == "failed"
