@@ -193,3 +193,12 @@ def test_load_of_input_without_expected_columns_fails_cleanly(spark, scratch):
     with pytest.raises(ValueError):
         loads.incremental_load(wh, bad)
     assert wh.history().orderBy(F.col("run_id").desc()).first()["status"] == "failed"
+
+
+def test_high_water_comes_from_the_current_staging(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    loads.full_load(wh, raw(spark, [("I1", "S", "d", "1", "05/01/2020 10:00", "1", "1", "UK")]))
+    loads.full_load(wh, raw(spark, [("I2", "S", "d", "0", "06/01/2020 10:00", "1", "1", "UK")]))
+    assert wh.high_water() is None
+    result = loads.incremental_load(wh, raw(spark, [("I3", "S", "d", "1", "01/01/2019 10:00", "1", "1", "UK")]))
+    assert result.cutoff is None and result.rows_written == 1
