@@ -11,7 +11,7 @@ RAW_DDL = "src_file string, src_line bigint, " + ", ".join(f"{c} string" for c i
 
 
 def raw(spark: SparkSession, rows: list[tuple], tokens: bool = True) -> DataFrame:
-    """Raw text lines; each row is the 8 business values, numbered in order in one file."""
+    """Raw text lines made up by a test; each row is the 8 business values, numbered in order in one file."""
     data = [("f.csv", i + 2, *r) for i, r in enumerate(rows)]
     df = spark.createDataFrame(data, RAW_DDL)
     return null_tokens(df) if tokens else df

@@ -1,5 +1,7 @@
 """Log views: alerts raised and cleared, run history, latest states."""
 
+# Invoice lines, alerts and runs in these tests are made up for them.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Loads, replays, exports and the warehouse commit rule."""
 
+# Invoice lines, alerts and runs in these tests are made up for them.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -15,6 +15,7 @@ from salesmart.plans.refresh import LoadFailed, refresh
 from salesmart.plans.warehouse import Warehouse
 from salesmart.sources.staging import read_stored_staging
 
+# Landed file contents below are made up for the tests.
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 LINE = "{inv},S{n},MUG,1,0{d}/01/2020 10:00,1.5,7.0,UK"
 

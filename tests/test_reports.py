@@ -1,5 +1,7 @@
 """Slices, KPIs, the trend, top-k ties and invoice distributions on small built inputs."""
 
+# Invoice lines, alerts and runs in these tests are made up for them.
+
 from __future__ import annotations
 
 import datetime as dt
