@@ -174,15 +174,6 @@ def _ranked_percentiles(vals: DataFrame, probs: Sequence[float], tiebreak: Seque
     return [_interpolate(found[row_id(lo)], found[row_id(hi)], frac) for lo, hi, frac in positions]
 
 
-def approx_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float], accuracy: int = 10_000) -> DataFrame:
-    """One-row DataFrame of mergeable-sketch percentiles (rank error about 1/accuracy) and the count."""
-    v = F.col(value) if isinstance(value, str) else value
-    return df.select(v.cast("double").alias("v")).where(F.col("v").isNotNull()).agg(
-        F.percentile_approx("v", [float(p) for p in probs], accuracy).alias("q"),
-        F.count("*").alias("n"),
-    )
-
-
 def quantile_edges(percentiles: Sequence[float | None]) -> list[float]:
     """Distinct quantile values in ascending order: the merged bin edges."""
     return sorted({float(x) for x in percentiles if x is not None})

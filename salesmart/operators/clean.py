@@ -127,11 +127,6 @@ def valid_lines(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
     return filter_valid_lines(parsed_lines(raw), cfg)
 
 
-def typed_lines(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
-    """Raw lines after date parsing, text normalisation, number coercion, filtering and totals."""
-    return add_line_total(valid_lines(raw, cfg))
-
-
 def first_valid_lines(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
     """The first valid line per natural key in source order, with its position and total."""
     parsed = parsed_lines(raw).withColumn("_valid", valid_line(cfg))
