@@ -171,40 +171,69 @@ def update_marts(
     wh: Warehouse,
     source_id: str,
     run_id: int,
-    staging: DataFrame,
+    before: DataFrame,
     delta: DataFrame,
     previous: dict[str, str],
 ) -> dict[str, str]:
-    """Marts of ``staging`` after appending ``delta``, recomputing only the groups the delta touches.
-
-    Every other row is carried over from the previous marts, so the result
-    equals a full rebuild while reading and shuffling far less: the monthly
-    mart reads only the delta's months (a date range the Parquet scan prunes
-    by), and the other marts aggregate only staging rows of touched keys.
+    """Marts after appending ``delta`` to the staging ``before``, updated instead of rebuilt.
+
+    Sums add. A distinct count (invoices, and customers per country) grows by
+    the delta's (group, value) pairs that ``before`` does not hold yet; those
+    are found by a semi join of the stored key columns against the delta's
+    few pairs, a scan and a hash probe with no aggregation of stored rows, so
+    a hot group (one country with most lines) costs no more than a quiet one.
+    The monthly mart reads only the delta's months. The result equals a full
+    rebuild (tests check it after several appends).
     """
     from salesmart.operators.marts import year_month
 
     folder = wh.marts_dir(source_id, run_id)
     paths = {name: f"{folder}/{name}" for name in MART_NAMES}
     months = _month_range(delta)
+    distinct = {"invoices": "InvoiceNo"}
 
     def keyed(df: DataFrame, name: str) -> DataFrame:
         return df.withColumn("year_month", year_month()) if name == "mart_sales_monthly" else df
 
+    def new_pairs(stored: DataFrame, added: DataFrame, keys: list[str], value: str) -> DataFrame:
+        pairs = added.select(*keys, value).where(F.col(value).isNotNull()).distinct()
+        seen = stored.select(*keys, value).join(pairs, _same_keys(stored, pairs, keys + [value]), "left_semi")
+        return pairs.join(seen, _same_keys(pairs, seen, keys + [value]), "left_anti")
+
     def write(name: str) -> None:
         keys = list(MART_KEYS[name])
-        touched = keyed(delta, name).select(*keys).distinct()
-        source = staging
+        counted = dict(distinct, **({"customers": "CustomerID"} if name == "mart_country_summary" else {}))
+        stored = before
         if name == "mart_sales_monthly" and months is not None:
-            source = source.where((F.col("InvoiceDate") >= ntz_literal(months[0])) & (F.col("InvoiceDate") < ntz_literal(months[1])))
-        source = keyed(source, name)
-        rows = source.join(touched, _same_keys(source, touched, keys), "left_semi")
-        if name == "mart_sales_monthly":
-            rows = rows.drop("year_month")
-        recomputed = MARTS[name](rows)
+            stored = stored.where((F.col("InvoiceDate") >= ntz_literal(months[0])) & (F.col("InvoiceDate") < ntz_literal(months[1])))
+        stored, added = keyed(stored, name), keyed(delta, name)
+        change = added.groupBy(*keys).agg(
+            F.sum("line_total").alias("d_revenue"), F.sum("Quantity").cast("bigint").alias("d_units")
+        )
+        for measure, value in counted.items():
+            grown = (
+                new_pairs(stored, added, keys, value)
+                .groupBy(*keys)
+                .agg(F.count("*").alias(f"d_{measure}"))
+                .select(*[F.col(k).alias(f"_g_{k}") for k in keys], f"d_{measure}")
+            )
+            cond = None
+            for k in keys:
+                c = change[k].eqNullSafe(grown[f"_g_{k}"])
+                cond = c if cond is None else cond & c
+            change = change.join(grown, cond, "left").drop(*[f"_g_{k}" for k in keys])
         old = wh.spark.read.parquet(previous[name])
-        kept = old.join(touched, _same_keys(old, touched, keys), "left_anti")
-        kept.unionByName(recomputed).write.mode("overwrite").parquet(paths[name])
+        both = old.join(change, _same_keys(old, change, keys), "full_outer")
+        out = both.select(
+            *[F.coalesce(old[k], change[k]).alias(k) for k in keys],
+            (F.coalesce(old["revenue"], F.lit(0)) + F.coalesce(change["d_revenue"], F.lit(0))).cast("decimal(28,4)").alias("revenue"),
+            (F.coalesce(old["units"], F.lit(0)) + F.coalesce(change["d_units"], F.lit(0))).cast("bigint").alias("units"),
+            *[
+                (F.coalesce(old[m], F.lit(0)) + F.coalesce(change[f"d_{m}"], F.lit(0))).cast("bigint").alias(m)
+                for m in counted
+            ],
+        )
+        out.select(*old.columns).write.mode("overwrite").parquet(paths[name])
 
     with ThreadPoolExecutor(max_workers=len(MART_NAMES)) as pool:
         for done in [pool.submit(write, name) for name in MART_NAMES]:
@@ -345,11 +374,10 @@ def incremental_load(
         write_staging(new_lines(candidates, staging, cutoff, span), out)
         added = _written_rows(wh.spark, out)
         all_paths = paths + [out]
-        current = read_stored_staging(wh.spark, all_paths)
         if previous is None:
-            write_marts(wh, source_id, run_id, current)
+            write_marts(wh, source_id, run_id, read_stored_staging(wh.spark, all_paths))
         else:
-            update_marts(wh, source_id, run_id, current, read_stored_staging(wh.spark, out), previous)
+            update_marts(wh, source_id, run_id, staging, read_stored_staging(wh.spark, out), previous)
         new_high = newest_date(read_stored_staging(wh.spark, out))
         high = max([d for d in (prior, new_high) if d is not None], default=None)
     except Exception as exc:
@@ -377,11 +405,10 @@ def append_new_lines(
         span = _date_range(cleaned) if paths else None
         write_staging(new_lines(cleaned, staging, date_range=span), out)
         added = _written_rows(wh.spark, out)
-        current = read_stored_staging(wh.spark, paths + [out])
         if previous is None:
-            write_marts(wh, source_id, run_id, current)
+            write_marts(wh, source_id, run_id, read_stored_staging(wh.spark, paths + [out]))
         else:
-            update_marts(wh, source_id, run_id, current, read_stored_staging(wh.spark, out), previous)
+            update_marts(wh, source_id, run_id, staging, read_stored_staging(wh.spark, out), previous)
         new_high = newest_date(read_stored_staging(wh.spark, out))
         high = max([d for d in (prior, new_high) if d is not None], default=None)
     except Exception as exc:

@@ -204,3 +204,28 @@ def test_high_water_comes_from_the_current_staging(spark, scratch):
     assert wh.high_water() is None
     result = loads.incremental_load(wh, raw(spark, [("I3", "S", "d", "1", "01/01/2019 10:00", "1", "1", "UK")]))
     assert result.cutoff is None and result.rows_written == 1
+
+
+def test_mart_updates_with_null_keys_equal_rebuilds(spark, scratch):
+    from salesmart.operators.clean import CleanConfig
+    from salesmart.operators.marts import MARTS
+
+    keep = CleanConfig(drop_missing_customer=False)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    first = [
+        ("I1", "S1", "MUG", "1", "05/01/2020 10:00", "1.5", None, "UK"),
+        (None, "S2", None, "2", "05/01/2020 11:00", "2", "7", None),
+        ("I2", None, "CUP", "1", "06/01/2020 10:00", "1", "7", "UK"),
+    ]
+    later = [
+        ("I1", "S3", "MUG", "3", "07/01/2020 10:00", "1.5", None, "UK"),
+        (None, "S2", None, "1", "07/02/2020 11:00", "2", "8", None),
+        ("I3", None, "CUP", "1", "08/02/2020 10:00", "1", "9", "FR"),
+        ("I2", "S1", "MUG", "2", "08/02/2020 12:00", "1", "7", "UK"),
+    ]
+    loads.full_load(wh, raw(spark, first), cfg=keep)
+    loads.incremental_load(wh, raw(spark, later), cfg=keep)
+    staging = read_stored_staging(spark, wh.staging_paths())
+    marts = wh.current_marts()
+    for name, build in MARTS.items():
+        assert rows(spark.read.parquet(marts[name])) == rows(build(staging)), name
