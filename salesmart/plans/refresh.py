@@ -95,7 +95,13 @@ def refresh(
         wh.append("alert_log", [dict(source_id=sid, event="clear", kind="schema_change", created_at=_iso(wh))])
         wh.append("schema_log", [schema_event])
         try:
-            raw = read_lines(path)
+            try:
+                raw = read_lines(path)
+            except Exception as exc:
+                # The file could not be read, so no load started: log the failed run here.
+                run_id = wh.start_run(sid, s["mode"])
+                wh.finish_run(run_id, sid, s["mode"], "failed", 0, error=f"{type(exc).__name__}: {exc}")
+                raise
             if s["mode"] == "incremental":
                 loads.incremental_load(wh, raw, sid)
             else:

@@ -193,3 +193,18 @@ def test_schema_drift_lists_missing_and_extra(spark):
     assert list(out["c"]["missing"]) == ["UnitPrice"] and list(out["c"]["extra"]) == ["Price", "Channel"]
     assert "index" not in list(out["c"]["columns"])
     assert not out["d"]["drift"]
+
+
+def test_unreadable_file_logs_a_failed_run(setup):
+    wh, landing = setup
+    landing.files["landing/s1/f.csv"] = content(2)
+
+    def unreadable(path):
+        raise OSError("permission denied")
+
+    with pytest.raises(LoadFailed):
+        refresh(wh, landing.sources(), landing.listing(), read_lines=unreadable)
+    last = wh.history().orderBy(F.col("run_id").desc()).first()
+    assert (last["mode"], last["status"]) == ("full", "failed") and "permission denied" in last["error"]
+    assert active_kinds(wh) == ["etl_failure"]
+    assert wh.log("source_log").count() == 0
