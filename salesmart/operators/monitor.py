@@ -146,7 +146,7 @@ def profile_source(listing: DataFrame) -> DataFrame:
     return joined.select(
         "path",
         _without_index(F.col("names")).alias("columns"),
-        F.transform(positions, lambda i: F.coalesce(F.col("types")[i], F.lit("double"))).alias("dtypes"),
+        F.transform(positions, lambda i: F.coalesce(F.try_element_at(F.col("types"), i), F.lit("double"))).alias("dtypes"),
         F.coalesce(F.col("raw_rows"), F.lit(0)).cast("bigint").alias("raw_rows"),
         F.col("max_date").alias("max_date"),
     )

@@ -81,4 +81,5 @@ def lines_from_listing(listing: DataFrame) -> DataFrame:
         (F.col("pos") + 1).cast("bigint").alias("src_line"),
         record.alias("rec"),
     )
-    return null_tokens(out.select("src_file", "src_line", *[F.col("rec")[c].alias(c) for c in EXPECTED_COLUMNS]))
+    fields = [F.try_element_at(F.col("rec"), F.lit(c)).alias(c) for c in EXPECTED_COLUMNS]
+    return null_tokens(out.select("src_file", "src_line", *fields))

@@ -208,3 +208,15 @@ def test_unreadable_file_logs_a_failed_run(setup):
     assert (last["mode"], last["status"]) == ("full", "failed") and "permission denied" in last["error"]
     assert active_kinds(wh) == ["etl_failure"]
     assert wh.log("source_log").count() == 0
+
+
+def test_short_records_and_missing_columns_read_as_missing(spark):
+    from salesmart.sources.raw import lines_from_listing
+
+    text = "InvoiceNo,StockCode,Description\nI1,S1\nI2,S2,MUG\n"
+    listing = spark.createDataFrame([("p", "s", text.encode())], "path string, source_id string, content binary")
+    prof = monitor.profile_source(listing).first()
+    assert list(prof["dtypes"]) == ["string", "string", "string"] and prof["raw_rows"] == 2
+    lines = {r["InvoiceNo"]: r for r in lines_from_listing(listing).collect()}
+    assert lines["I1"]["Description"] is None and lines["I2"]["Description"] == "MUG"
+    assert lines["I1"]["Quantity"] is None and lines["I1"]["src_line"] == 2
