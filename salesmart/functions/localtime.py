@@ -55,7 +55,7 @@ def parse_utc_iso(col: Column) -> Column:
     offset_seconds = F.when((offset == "") | (offset == "Z"), F.lit(0)).otherwise(
         sign * (off_hours * 3600 + off_minutes * 60)
     )
-    valid_seconds = F.coalesce(grp(6).cast("int"), F.lit(0)) < 60
+    valid_seconds = F.coalesce(grp(6).try_cast("int"), F.lit(0)) < 60
     return F.when(matched & valid_seconds, F.timestamp_add("SECOND", -offset_seconds, local))
 
 

@@ -84,8 +84,12 @@ def filter_valid_lines(df: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataF
 
 
 def add_line_total(df: DataFrame) -> DataFrame:
-    """line_total = Quantity × UnitPrice, exact in decimal(18,4), not rounded to cents."""
-    return df.withColumn("line_total", (F.col("Quantity") * F.col("UnitPrice")).cast("decimal(18,4)"))
+    """line_total = Quantity × UnitPrice, exact in decimal(18,4), not rounded to cents.
+
+    A product beyond decimal(18,4) (an absurd quantity) becomes null instead of
+    failing the whole load.
+    """
+    return df.withColumn("line_total", (F.col("Quantity") * F.col("UnitPrice")).try_cast("decimal(18,4)"))
 
 
 def keep_first(df: DataFrame, key=NATURAL_KEY, order=("src_file", "src_line")) -> DataFrame:

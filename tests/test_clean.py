@@ -239,3 +239,9 @@ def test_csv_landing_matches_columns_by_name_and_rejects_renamed_ones(spark, scr
         f.write("I1,S1,MUG,2,01/01/2020 10:00,1.5,7.0,UK\n")
     with pytest.raises(ValueError):
         read_raw_csv(spark, renamed)
+
+
+def test_absurd_quantity_does_not_fail_the_load(spark):
+    rows = [("I1", "S1", "d", "1e15", "01/01/2020 10:00", "99999.5", "7.0", "UK"), ("I2", "S1", "d", "2", "01/01/2020 10:00", "1", "7.0", "UK")]
+    out = {r["InvoiceNo"]: r["line_total"] for r in clean.clean_sales(raw(spark, rows)).collect()}
+    assert out["I2"] == decimal.Decimal("2.0000") and out["I1"] is None

@@ -76,6 +76,10 @@ def test_iso_parsing(spark):
     assert got[3] is None
 
 
+def test_times_without_seconds_or_time(spark):
+    assert show(spark, ["2026-06-15T12:00+00:00", "2026-06-15"], local_compact) == ["2026-06-15 15:00", "2026-06-15 03:00"]
+
+
 def test_local_forms(spark):
     assert show(spark, ["2026-06-15T12:00:00+00:00"], local_long) == ["15/06/2026 15:00 IDT"]
     assert show(spark, ["2026-01-15T12:00:00"], local_long) == ["15/01/2026 14:00 IST"]
