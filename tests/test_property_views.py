@@ -65,3 +65,37 @@ def test_rfm_scores_agree_with_the_statement(spark, lines):
     con.register("staged_lines", pdf)
     expected = con.execute(load("rfm_segments")).fetchdf()
     assert_same_rows(rfm.rfm_segments(spark.createDataFrame(rows, STAGING_SCHEMA)), expected)
+
+
+staged = st.tuples(
+    st.sampled_from(["I1", "I2", "I3", None]),
+    st.sampled_from(["S1", "S2", None]),
+    st.sampled_from(["MUG", "MUG  ", "", None]),
+    st.integers(1, 9),
+    st.integers(0, 90),
+    st.sampled_from([decimal.Decimal("0.0001"), decimal.Decimal("2.5"), decimal.Decimal("10")]),
+    st.sampled_from([1, 2, None]),
+    st.sampled_from(["United Kingdom", "France", "", None]),
+)
+
+
+@settings(**settings_kw)
+@given(st.lists(staged, min_size=0, max_size=50))
+def test_marts_and_kpis_agree_with_the_statements(spark, lines):
+    from salesmart.operators import marts, metrics
+
+    rows = [
+        (inv, code, desc, qty, dt.datetime(2023, 1, 1) + dt.timedelta(days=day), price, cust, country, price * qty)
+        for inv, code, desc, qty, day, price, cust, country in lines
+    ]
+    df = spark.createDataFrame(rows, STAGING_SCHEMA)
+    con = duckdb.connect()
+    pdf = pd.DataFrame(rows, columns=STAGING_SCHEMA.names)
+    con.register("staged_lines_raw", pdf)
+    con.execute(
+        "CREATE TABLE staged_lines AS SELECT InvoiceNo, StockCode, Description, Quantity::BIGINT AS Quantity, InvoiceDate, "
+        "UnitPrice::DECIMAL(18,4) AS UnitPrice, CustomerID::BIGINT AS CustomerID, Country, line_total::DECIMAL(18,4) AS line_total "
+        "FROM staged_lines_raw"
+    )
+    for name, build in [*marts.MARTS.items(), ("kpis", metrics.kpis), ("dataset_overview", metrics.dataset_overview)]:
+        assert_same_rows(build(df), con.execute(load(name)).fetchdf())
