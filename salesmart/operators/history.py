@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.localtime import local_compact, local_long
+from salesmart.functions.localtime import with_local_forms
 
 
 def _latest_row(log: DataFrame, key: str = "source_id") -> DataFrame:
@@ -97,19 +97,19 @@ def active_alerts(alert_log: DataFrame) -> DataFrame:
 
 def localize_timestamps(alert_log: DataFrame, zone: str = "Asia/Jerusalem") -> DataFrame:
     """created_at next to its long and compact local-time forms ('—' when it does not parse)."""
-    created = F.col("created_at")
-    return alert_log.select(
-        "seq",
-        "created_at",
-        local_long(created, zone).alias("local_long"),
-        local_compact(created, zone).alias("local_compact"),
-    )
+    shown = with_local_forms(alert_log.select("seq", "created_at"), "created_at", zone)
+    return shown.select("seq", "created_at", "local_long", "local_compact")
 
 
 def localized_active_alerts(alert_log: DataFrame, zone: str = "Asia/Jerusalem") -> DataFrame:
     """Active alerts with a non-empty created_at shown in local long form."""
-    active = active_alerts(alert_log)
-    shown = F.when(F.col("created_at").isNull() | (F.col("created_at") == ""), F.col("created_at")).otherwise(
-        local_long(F.col("created_at"), zone)
-    )
-    return active.withColumn("created_at", shown)
+    active = with_local_forms(active_alerts(alert_log), "created_at", zone, long_name="_long", compact_name="_compact")
+    empty = F.col("created_at").isNull() | (F.col("created_at") == "")
+    return active.select(
+        "source_id",
+        "seq",
+        "at",
+        "kind",
+        "message",
+        F.when(empty, F.col("created_at")).otherwise(F.col("_long")).alias("created_at"),
+    ).orderBy(F.col("seq").desc())
