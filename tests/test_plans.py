@@ -75,3 +75,16 @@ def test_rfm_under_skew_matches_qcut(hot):
     monetary = pdf.assign(line_total=pdf["line_total"].astype(float)).groupby("CustomerID")["line_total"].sum()
     codes = pd.qcut(monetary, q=[0, 0.2, 0.4, 0.6, 0.8, 1], duplicates="drop").cat.codes
     assert scored == {k: int(c) + 1 for k, c in codes.items()}
+
+
+def test_marts_and_scores_do_not_depend_on_partitioning(spark, sf0001):
+    from salesmart.plans.tables import analysis_staging, stored_staging
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    stored = stored_staging(spark, sf0001)
+    for build in marts.MARTS.values():
+        assert rows(build(stored.repartition(1))) == rows(build(stored.repartition(13, "Country")))
+    staged = analysis_staging(spark, sf0001)
+    assert rows(rfm.rfm_segments(staged.repartition(1))) == rows(rfm.rfm_segments(staged.repartition(11, "InvoiceNo")))
