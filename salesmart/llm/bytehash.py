@@ -38,7 +38,7 @@ _VALUES = [_byte_values(seed) for seed in (1, 2)]
 _FACTORS = mix(np.arange(_POSITIONS, dtype=np.uint64)) | np.uint64(1)
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, bytes and row bounds of consecutive runs of rows; nulls count as empty."""
     if column.null_count:
         column = column.fill_null("")
@@ -48,7 +48,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         yield row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
 

@@ -159,8 +159,8 @@ def label_histogram(figures: DataFrame, labels: DataFrame, stratum: str) -> Data
     return histogram.join(enough.select("stratum").distinct(), "stratum", "left_semi")
 
 
-def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """Every document's figures, ``base_failed`` and ``kept``, with its id and stratum.
+def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", columns: list[str] | None = None) -> DataFrame:
+    """Every document's figures, ``base_failed`` and ``kept``, with ``columns`` (by default its id) and the stratum.
 
     ``docs`` needs doc_id, text and the stratum column; ``labels`` doc_id and
     quality (above 0: good; repeated labels count once, as the lowest). Null
@@ -171,7 +171,8 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFram
     labelled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
     histogram = label_histogram(text_figures(labelled, ["doc_id", stratum]), labels, stratum)
     cutoffs = choose_cutoffs([tuple(r) for r in histogram.where("stratum is not null").collect()])
-    figures = text_figures(docs, ["doc_id", stratum])
+    kept = list(dict.fromkeys([*(columns or ["doc_id"]), stratum]))
+    figures = text_figures(docs, kept)
     rejected = F.lit(False)
     for value, rules in cutoffs.items():
         reached = F.lit(False)
