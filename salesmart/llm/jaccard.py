@@ -9,7 +9,8 @@ The least set of a list leads it, and linked sets always share a leader.
 Set relations: inside a leader's group one pivot set is compared with all
 others. What the pivot's answer says about the sets close to it is derived from
 their distances to the pivot, so most comparisons are skipped, as are groups
-whose sets are connected already.
+whose sets are connected already. Pairs left over are first judged by a few
+bits per set, which rule out nearly all that are not linked.
 """
 
 from __future__ import annotations
@@ -112,18 +113,71 @@ def _index(n: int, percent: int):
     return run
 
 
-def _elements(n: int):
+def _elements(n: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column(0), n))
+            columns = ([set_name(s) for s in sets], [len(s) for s in sets],
+                       [parity_bits(s, percent) for s in sets], [s.tobytes() for s in sets])
             yield pa.record_batch(
-                [pa.array([set_name(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                names=["set_id", "elements"],
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+                names=["set_id", "size", "bits", "elements"],
             )
 
     return run
 
 
+def parity_bits(elements: np.ndarray, percent: int) -> bytes:
+    """One bit per bucket of hashes: whether an odd number of elements falls into it.
+
+    Two sets differ in at least as many elements as their bits differ in. The
+    number of bits is a power of two, about eight for each element that linked
+    sets of this size may differ in; the halves' difference gives the bits for
+    half as many buckets.
+    """
+    most = 2 * len(elements) * (100 - percent) // (100 + percent)
+    buckets = max(64, 1 << (8 * most).bit_length())
+    counts = np.bincount((elements & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.packbits(counts.astype(np.uint8) & 1).tobytes()
+
+
+def _possible(percent: int):
+    """Pairs of a group's sets in different components whose sizes and bits allow a link."""
+
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        names, roots, sizes = (table.column(c).to_numpy() for c in ("set_id", "root", "size"))
+        bits = [np.frombuffer(b.as_py(), np.uint64) for b in table.column("bits")]
+        widths = np.array([len(b) for b in bits])
+        classes = {int(w): np.flatnonzero(widths == w) for w in np.unique(widths)}
+        level = {w: np.stack([bits[k] for k in rows.tolist()]) for w, rows in classes.items()}
+        a, b = [names[:0]], [names[:0]]
+        for one, own in enumerate(bits):
+            for width in {len(own), len(own) // 2} & level.keys():
+                mine = own if width == len(own) else own[:width] ^ own[width:]
+                rows = classes[width]
+                common = (sizes[rows] + sizes[one] - np.bitwise_count(level[width] ^ mine).sum(axis=1, dtype=np.int64)) // 2
+                common = np.minimum(common, np.minimum(sizes[rows], sizes[one]))
+                found = rows[(roots[rows] != roots[one]) & (100 * common >= percent * (sizes[rows] + sizes[one] - common))]
+                a.append(np.minimum(names[found], names[one]))
+                b.append(np.maximum(names[found], names[one]))
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    return run
+
+
+def _verify(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y in zip(batch.column(2), batch.column(3)):
+                x, y = (np.frombuffer(v.as_py(), np.uint64) for v in (x, y))
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
+
+
 def link_group(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first set of its component, among the given sets."""
     sizes = np.array([len(s) for s in sets])
@@ -183,18 +237,18 @@ def _link(percent: int):
     return run
 
 
-def _links_in_groups(groups: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
-    """Links among the sets of each leader; ``groups`` has leader and set_id, leaders included."""
+def _in_blocks(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows of ``groups`` (leader, set_id and more) with those of ``sets``, keyed so that a task gets a bounded part.
+
+    Every pair of sets of one leader meets under some key (leader, i, j).
+    """
     blocks = groups.groupBy("leader").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    # Every pair of blocks meets in one task: a set goes to the pairs that its own block is in.
     paired = groups.join(blocks, "leader").select(
-        "leader", "set_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    )
-    keyed = paired.select("leader", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id")
-    return (
-        keyed.join(elements, "set_id").groupBy("leader", "i", "j").applyInArrow(_link(percent), "a long, b long")
+        *groups.columns, own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     )
+    keyed = paired.select(*groups.columns, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    return keyed.join(sets, "set_id")
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -223,20 +277,28 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     holders = index.where("lists is not null").join(involved, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     texts = typed.join(holders, "doc_id", "left_semi").select("text")
     elements_path = new_work_dir(spark, "shingle-sets")
-    texts.mapInArrow(_elements(n), "set_id long, elements binary").write.parquet(elements_path)
+    texts.mapInArrow(
+        _elements(n, percent), "set_id long, size long, bits binary, elements binary"
+    ).write.parquet(elements_path)
     elements = spark.read.parquet(elements_path)
 
-    # First the leader that each set has most in common with; most groups of other leaders are connected by then.
+    # First the leader that each set has most in common with, on whole sets: it connects nearly all copies.
     best = followers.groupBy("set_id").agg(F.max_by("leader", F.struct("n", "leader")).alias("leader"))
-    first_links = _links_in_groups(_with_leaders(best), elements, percent).checkpoint()
+    first_groups = _in_blocks(_with_leaders(best), elements.select("set_id", "elements"))
+    first_links = first_groups.groupBy("leader", "i", "j").applyInArrow(_link(percent), "a long, b long").checkpoint()
     roots = connected_components(first_links)
+    # Then all leaders whose sets are not connected yet, on sizes and bits; what these allow is verified.
     everyone = _with_leaders(followers)
     known = everyone.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id")
     )
     open_leaders = known.groupBy("leader").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
-    open_groups = everyone.join(open_leaders.select("leader"), "leader", "left_semi")
-    more_links = _links_in_groups(open_groups, elements, percent)
+    open_groups = known.join(open_leaders.select("leader"), "leader", "left_semi").select("leader", "set_id", "root")
+    outlines = _in_blocks(open_groups, elements.select("set_id", "size", "bits"))
+    possible = outlines.groupBy("leader", "i", "j").applyInArrow(_possible(percent), "a long, b long").distinct()
+    content = [elements.select(F.col("set_id").alias(c), F.col("elements").alias(f"of_{c}")) for c in ("a", "b")]
+    pairs = possible.join(content[0], "a").join(content[1], "b").select("a", "b", "of_a", "of_b")
+    more_links = pairs.mapInArrow(_verify(percent), "a long, b long")
     roots = connected_components(first_links.union(more_links))
 
     named = index.select("doc_id", "n_shingles", "set_id").join(roots, index["set_id"] == roots["node"], "left")
