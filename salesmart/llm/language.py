@@ -32,11 +32,6 @@ FOLDS, HELD_OUT = 5, 1
 
 _END = mix(np.array([1], np.uint64))
 _START = mix(np.array([2], np.uint64))
-#: What shards say about documents: what they are, or sums over some of their tokens.
-_ABOUT = pa.schema(
-    [("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
-     ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
-)
 _SLICE = 1 << 23
 _ROWS = 1 << 15
 
@@ -114,18 +109,19 @@ def _score(total: int, distinct: int, frequent: np.ndarray, frequent_counts: np.
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
         tokens, contexts, rows, held = ([np.zeros(0, t)] for t in (np.uint64, np.uint32, np.int64, bool))
-        about = [_ABOUT.empty_table()]
+        firsts, sizes, out, slices = [], [], [], []
         for first, n, m, packed in zip(*(table.column(c).to_pylist() for c in ("first_row", "words", "tokens", "packed"))):
             if not n:
-                names, known, out, counts = np.frombuffer(packed, np.int64).reshape(4, m)
-                columns = [first + np.arange(m), pa.array(names, mask=known == 0), out != 0, counts, *np.zeros((3, m))]
-                about.append(pa.table([pa.array(c).cast(t.type) for c, t in zip(columns, _ABOUT)], schema=_ABOUT))
+                firsts.append(first)
+                sizes.append(-m)
+                out.append(packed)
                 continue
             found = np.frombuffer(packed, np.uint64, n)
             tokens.append(np.repeat(found, np.frombuffer(packed, np.uint32, n, 8 * n)))
             contexts.append(np.frombuffer(packed, np.uint32, m, 12 * n))
             document = np.frombuffer(packed, np.uint16, m, 12 * n + 4 * m)
-            rows.append(first + (document & np.uint16(0x7FFF)).astype(np.int64))
+            rows.append((len(slices) << 16) + (document & np.uint16(0x7FFF)).astype(np.int64))
+            slices.append(first)
             held.append(document >> np.uint16(15) != 0)
         tokens, contexts, rows, held = (np.concatenate(c) for c in (tokens, contexts, rows, held))
 
@@ -160,16 +156,36 @@ def _score(total: int, distinct: int, frequent: np.ndarray, frequent_counts: np.
         score -= np.where(tokens == _END[0], 0.0, np.log10(seen + PRIOR))
 
         documents, place = np.unique(rows, return_inverse=True)
+        known = np.bincount(place, seen > 0).astype(np.uint32)
         sums = [np.bincount(place, x) for x in (base, score)]
-        known = np.bincount(place, seen > 0).astype(np.int64)
-        columns = [documents, *[pa.nulls(len(documents))] * 3, known, *sums]
-        about.append(pa.table([pa.array(c).cast(t.type) if isinstance(c, np.ndarray) else c.cast(t.type)
-                               for c, t in zip(columns, _ABOUT)], schema=_ABOUT))
-        return pa.concat_tables(about)
+        edges = np.searchsorted(documents >> 16, np.arange(len(slices) + 1)).tolist()
+        for first, low, high in zip(slices, edges, edges[1:]):
+            firsts.append(first)
+            sizes.append(high - low)
+            columns = (sums[0], sums[1], known, (documents & 0xFFFF).astype(np.uint16))
+            out.append(b"".join(c[low:high].tobytes() for c in columns))
+        return pa.table([pa.array(firsts, pa.int64()), pa.array(sizes, pa.int64()), pa.array(out, pa.binary())],
+                        names=["first_row", "size", "packed"])
 
     return run
 
 
+def _add_up(key: tuple, table: pa.Table) -> pa.Table:
+    """Sums the shards' parts for one slice of documents; the part of negative size says what they are."""
+    parts = list(zip(table.column("size").to_pylist(), table.column("packed").to_pylist()))
+    n, about = next((-m, p) for m, p in parts if m < 0)
+    names, named, held, counts = np.frombuffer(about, np.int64).reshape(4, n)
+    base, score, known = np.zeros(n), np.zeros(n), np.zeros(n, np.int64)
+    for m, packed in parts:
+        if m > 0:
+            document = np.frombuffer(packed, np.uint16, m, 20 * m)
+            base[document] += np.frombuffer(packed, np.float64, m)
+            score[document] += np.frombuffer(packed, np.float64, m, 8 * m)
+            known[document] += np.frombuffer(packed, np.uint32, m, 16 * m)
+    return pa.table({"doc_id": pa.array(names, mask=named == 0), "held_out": held != 0, "n_tokens": counts,
+                     "n_known": known, "base_score": base, "score": score})
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Every document's log10 probability: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
@@ -194,12 +210,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     dealt = typed.mapInArrow(_deal(shards, frequent), "shard long, first_row long, words long, tokens long, packed binary")
     parts = dealt.groupBy("shard").applyInArrow(
-        _score(total, distinct, frequent, frequent_counts),
-        "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double",
+        _score(total, distinct, frequent, frequent_counts), "first_row long, size long, packed binary"
     )
-    whole = parts.groupBy("row").agg(
-        *(F.max(c).alias(c) for c in ("doc_id", "held_out", "n_tokens")),
-        *(F.sum(c).alias(c) for c in ("n_known", "base_score", "score")),
+    whole = parts.groupBy("first_row").applyInArrow(
+        _add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
     return whole.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"), "base_score",
