@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from salesmart.llm.bytehash import mix, segment_hashes, text_slices, words
@@ -268,11 +269,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     index = spark.read.parquet(path)
 
     listed = index.select("set_id", F.explode("lists").alias("list"))
-    leads = listed.groupBy("list").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"))
-    shared = leads.where("leader <> last").select("list", "leader")
-    followers = (
-        listed.join(shared, "list").where("set_id <> leader").groupBy("set_id", "leader").agg(F.count("*").alias("n")).checkpoint()
-    )
+    led = listed.withColumn("leader", F.min("set_id").over(W.partitionBy("list"))).where("set_id <> leader")
+    followers = led.groupBy("set_id", "leader").agg(F.count("*").alias("n")).checkpoint()
     involved = followers.select("set_id").union(followers.select("leader")).distinct()
     holders = index.where("lists is not null").join(involved, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     texts = typed.join(holders, "doc_id", "left_semi").select("text")
