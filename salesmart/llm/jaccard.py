@@ -29,8 +29,8 @@ from salesmart.session import new_work_dir
 
 #: Sets of one leader compared in one task; larger groups are cut into pairs of blocks.
 GROUP = 4096
-#: Spare parts, so that lists of sets that share nothing but an empty part are hardly ever needed.
-SPARE = 4
+#: Parts on which linked sets agree at least, where the set is so small; and how many of these are listed on average.
+SPARE, LISTED = 5, 32
 
 _ODD = mix(np.arange(64, dtype=np.uint64) + np.uint64(1 << 40)) | np.uint64(1)
 
@@ -70,18 +70,27 @@ def schemes(size: int, percent: int) -> list[tuple[int, int]]:
 
 
 def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the set's content part by part; sets linked at ``percent`` have one in common."""
+    """Hashes of the set's content part by part; sets linked at ``percent`` have one in common.
+
+    Large sets agree on many parts. Of those only some are listed, chosen by
+    the hash itself, so both sets choose alike; the chance that two linked sets
+    have none of them in common is under exp(-24).
+    """
     out = []
     scrambled = mix(elements)
     for end, most in schemes(len(elements), percent):
-        parts = most + 1 + (SPARE if most else 0)
+        agreed = max(SPARE, most // 2) if most else 1
+        parts = most + agreed
         part = ((elements >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         first = np.flatnonzero(np.diff(part, prepend=-1))
-        content = np.add.reduceat(scrambled, first)
-        out.append(mix(mix(content) + np.uint64(end << 20) + part[first].astype(np.uint64)))
-        if parts - len(first) >= parts - most:
-            empty = np.setdiff1d(np.arange(parts), part[first])
-            out.append(mix(mix(empty.astype(np.uint64)) ^ np.uint64(end)))
+        found = mix(mix(np.add.reduceat(scrambled, first)) + np.uint64(end << 20) + part[first].astype(np.uint64))
+        if 4 * (parts - len(first)) >= agreed:
+            # So many empty parts that linked sets may agree on little else.
+            empty = np.setdiff1d(np.arange(parts), part[first]).astype(np.uint64)
+            found = np.concatenate((found, mix(mix(empty) ^ np.uint64(end))))
+        if agreed > LISTED:
+            found = found[found < np.uint64((1 << 64) // agreed * LISTED)]
+        out.append(found)
     return np.concatenate(out)
 
 
