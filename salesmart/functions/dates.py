@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 # Each accepted form, rewritten to '#year#month#day#hour#minute#second'
 # (time parts may be empty). Anything else is left unchanged.
-DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"
-ISO_LOCAL = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?\z"
+ISO_LOCAL = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 _DAY_FIRST_PARTS = "#$3#$2#$1#$4#$5#$6"
 _ISO_PARTS = "#$1#$2#$3#$4#$5#$6"
 

@@ -468,7 +468,9 @@ def write_export(df: DataFrame, path: str, fmt: str) -> None:
     writer = df.write.mode("overwrite")
     if fmt == "csv":
         # Null is an empty field and '' a quoted empty field, so both survive a round trip.
-        writer.options(header=True, escape='"', quote='"', emptyValue='""').csv(path)
+        writer.options(
+            header=True, escape='"', quote='"', emptyValue='""', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        ).csv(path)
     elif fmt == "json":
         writer.option("ignoreNullFields", False).json(path)
     else:

@@ -7,6 +7,9 @@ source order that deduplication keeps the first line by.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,20 +33,42 @@ def require_columns(df: DataFrame, columns=EXPECTED_COLUMNS) -> None:
 
 
 def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
-    """Landed lines stored as a Parquet table with the all-text raw schema."""
+    """Landed lines stored as a Parquet table with the all-text raw schema; a missing column is an error."""
+    require_columns(spark.read.parquet(path), RAW_SCHEMA.fieldNames())
     return null_tokens(spark.read.schema(RAW_SCHEMA).parquet(path))
 
 
+def _files_by_header(spark: SparkSession, paths: str | list[str]) -> list[list[str]]:
+    """The files under ``paths``, grouped by their first line."""
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"),
+        F.regexp_replace("value", "^\ufeff|\r$", "").alias("line"),
+    )
+    headers = lines.groupBy("file").agg(F.min_by("line", "at").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    return [[unquote(file) for file in group["files"]] for group in groups]
+
+
 def read_raw_csv(spark: SparkSession, paths: str | list[str], multiline: bool = False) -> DataFrame:
     """Landed CSV files (a file, folder or glob): header row, doubled quotes, any column order.
 
-    Columns are matched by header name and an ``index`` column is dropped.
+    Columns are matched by header name in every file, and an ``index`` column is
+    dropped; a file that lacks an expected column is an error.
     ``src_line`` orders lines within a file: with ``multiline`` (quoted line
     breaks allowed) a file is read whole by one task; otherwise files split and
     the order is (block start, row within block), both increasing in the file.
     """
+    groups = [_read_alike(spark, files, multiline) for files in _files_by_header(spark, paths)]
+    if not groups:
+        return null_tokens(spark.createDataFrame([], RAW_SCHEMA))
+    return reduce(DataFrame.unionByName, groups)
+
+
+def _read_alike(spark: SparkSession, files: list[str], multiline: bool) -> DataFrame:
+    """Lines of CSV files that share a header."""
     reader = spark.read.options(header=True, escape='"', inferSchema=False, multiLine=multiline, mode="PERMISSIVE")
-    df = reader.csv(paths)
+    df = reader.csv(files)
     if INDEX_COLUMN in df.columns:
         df = df.drop(INDEX_COLUMN)
     require_columns(df)
