@@ -1,177 +1,91 @@
-"""Exact and approximate percentiles, and quantile binning with merged edges.
+"""Exact percentiles of any number of values, and quantile binning with merged edges.
 
 Percentile ``p`` of ``n`` values is the value at position ``p·(n−1)`` of the
 ascending list, interpolating linearly between its two neighbours.
 
-Spark's ``percentile`` aggregate is exact but keeps every distinct value of a
-group in a single aggregation buffer. ``exact_percentiles`` uses it only while
-the value count is under a checked bound. Above it, each wanted rank is found
-by narrowing: a pass buckets the values of the current interval into equal
-widths with one small aggregation (count, least and greatest value per
-bucket, combined map-side, so the values themselves are never shuffled) and
-the search continues inside the bucket holding the rank, whose least and
-greatest values bound the next interval. A bucket of one repeated value
-resolves at once, so a hot value costs nothing extra; once a bucket holds few
-enough values they are brought back and sorted. Should narrowing stall (values
-spread over many orders of magnitude), the values are range-partitioned with a
-hash salt, sorted, checkpointed and ranked by partition offsets instead.
+Each wanted rank is found by narrowing. A pass cuts every interval that still
+holds a wanted rank into equal widths and takes the count, least and greatest
+value of each with one small aggregation, combined map-side, so values are never
+shuffled or brought together. The next pass looks only between the least and
+greatest value of the bucket that holds the rank. An interval's least and
+greatest value always fall into different buckets, so every pass narrows and a
+value repeated any number of times ends the search at once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import ensure_checkpoint_dir
+#: Equal widths that a pass cuts an interval into.
+BUCKETS = 256
 
-# Above this many values, exact percentiles use the distributed rank method
-# instead of one aggregation buffer holding every distinct value.
-SINGLE_BUFFER_LIMIT = 1_000_000
 
-VALUES_PER_RANGE = 4_000_000
+def exact_percentiles(df: DataFrame, wanted: Mapping[str, Sequence[float]]) -> dict[str, tuple[list[float | None], int]]:
+    """Exact linearly interpolated percentiles of columns: for each, its percentiles and how many values it has.
 
-# Narrowing: buckets per pass, values brought back once a bucket is this small, passes allowed.
-BUCKETS = 1024
-COLLECT_LIMIT = 50_000
-MAX_PASSES = 24
-
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
-
-
-def _positions(n: int, probs: Sequence[float]) -> list[tuple[int, int, Fraction]]:
-    out = []
-    for p in probs:
-        pos = Fraction(str(p)) * (n - 1)
-        lo = math.floor(pos)
-        hi = math.ceil(pos)
-        out.append((lo, hi, pos - lo))
+    Null and NaN values are left out. Without values every percentile is None.
+    ``df`` is read once a pass, about three to five times, so give a stored table
+    or the checkpoint of a derived one.
+    """
+    columns = list(wanted)
+    numbers = [F.col(c).cast("double") for c in columns]
+    values = df.select(*[F.when(~F.isnan(v), v).alias(f"v{k}") for k, v in enumerate(numbers)])
+    bounds = values.agg(
+        *[f(f"v{k}").alias(f"{name}{k}") for k in range(len(columns)) for name, f in (("n", F.count), ("lo", F.min), ("hi", F.max))]
+    ).first()
+    found: dict[tuple[int, int], float] = {}
+    # Interval (column, least value, greatest value) to the number of values below it and the ranks wanted in it.
+    intervals: dict[tuple[int, float, float], tuple[int, set[int]]] = {}
+    for k, column in enumerate(columns):
+        if bounds[f"n{k}"]:
+            ranks = {r for p in wanted[column] for r in _neighbours(bounds[f"n{k}"], p)[:2]}
+            intervals[k, bounds[f"lo{k}"], bounds[f"hi{k}"]] = 0, ranks
+    while True:
+        found |= {(k, r): lo for (k, lo, hi), (_, ranks) in intervals.items() if lo == hi for r in ranks}
+        intervals = {key: rest for key, rest in intervals.items() if key[1] < key[2]}
+        if not intervals:
+            break
+        intervals = _narrowed(values, intervals)
+    out = {}
+    for k, column in enumerate(columns):
+        n = bounds[f"n{k}"]
+        places = [_neighbours(n, p) for p in wanted[column]] if n else []
+        out[column] = [found[k, a] + (found[k, b] - found[k, a]) * float(part) for a, b, part in places] or [None] * len(wanted[column]), n
     return out
 
 
-def _interpolate(lo_v: float, hi_v: float, frac: Fraction) -> float:
-    if frac == 0:
-        return float(lo_v)
-    return float(lo_v) + (float(hi_v) - float(lo_v)) * float(frac)
-
-
-def exact_percentiles(
-    df: DataFrame,
-    value: str | Column,
-    probs: Sequence[float],
-    tiebreak: Sequence[str] = (),
-    single_buffer_limit: int = SINGLE_BUFFER_LIMIT,
-) -> tuple[list[float | None], int]:
-    """Exact linearly interpolated percentiles of a column; returns (values, n).
-
-    Null values are left out. With no values every percentile is None.
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    vals = df.select(v.cast("double").alias("v"), *[F.col(c) for c in tiebreak]).where(F.col("v").isNotNull())
-    # The values are usually derived (an aggregate); keep them for the passes below.
-    vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n = vals.count()
-        if n == 0:
-            return [None for _ in probs], 0
-        if n <= single_buffer_limit:
-            row = vals.agg(F.percentile("v", [float(p) for p in probs]).alias("q")).first()
-            return [float(x) for x in row["q"]], n
-        try:
-            return _selected_percentiles(vals, probs, tiebreak, n), n
-        except _Stalled:
-            return _ranked_percentiles(vals, probs, tiebreak, n), n
-    finally:
-        vals.unpersist()
-
-
-def _selected_percentiles(vals: DataFrame, probs: Sequence[float], tiebreak: Sequence[str], n: int) -> list[float]:
-    positions = _positions(n, probs)
-    ranks = sorted({r for lo, hi, _ in positions for r in (lo, hi)})
-    bounds = vals.agg(F.min("v").alias("a"), F.max("v").alias("b")).first()
-    found: dict[int, float] = {}
-    # Each open rank: (least value, greatest value, values below the interval, values in it).
-    open_ranks = {r: (bounds["a"], bounds["b"], 0, n) for r in ranks}
-    for _ in range(MAX_PASSES):
-        if not open_ranks:
-            break
-        by_interval: dict[tuple, list[int]] = {}
-        for r, (a, b, below, count) in open_ranks.items():
-            by_interval.setdefault((a, b, below, count), []).append(r)
-        next_open = {}
-        for (a, b, below, count), members in by_interval.items():
-            inside = vals.where((F.col("v") >= F.lit(a)) & (F.col("v") <= F.lit(b)))
-            if a == b:
-                found.update({r: a for r in members})
-                continue
-            if count <= COLLECT_LIMIT:
-                ordered = sorted(row["v"] for row in inside.select("v").collect())
-                found.update({r: ordered[r - below] for r in members})
-                continue
-            width = (b - a) / BUCKETS
-            bucket = F.least(F.floor((F.col("v") - F.lit(a)) / F.lit(width)).cast("int"), F.lit(BUCKETS - 1))
-            hist = sorted(
-                (row["k"], row["c"], row["lo"], row["hi"])
-                for row in inside.groupBy(bucket.alias("k"))
-                .agg(F.count("*").alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-                .collect()
-            )
-            for r in members:
-                seen = below
-                for _, c, lo, hi in hist:
-                    if r < seen + c:
-                        if c == count:
-                            raise _Stalled()
-                        next_open[r] = (lo, hi, seen, c)
-                        break
-                    seen += c
-        open_ranks = next_open
-    if open_ranks:
-        raise _Stalled()
-    return [_interpolate(found[lo], found[hi], frac) for lo, hi, frac in positions]
-
-
-class _Stalled(Exception):
-    """Narrowing made no progress; the caller falls back to ranking sorted partitions."""
-
-
-def _ranked_percentiles(vals: DataFrame, probs: Sequence[float], tiebreak: Sequence[str], n: int) -> list[float]:
-    spark = vals.sparkSession
-    ensure_checkpoint_dir(spark)
-    salt = F.xxhash64(*[F.col(c) for c in tiebreak]) if tiebreak else F.xxhash64(F.col("v"))
-    # Enough ranges that each sorted partition stays a few million values.
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n // VALUES_PER_RANGE + 1)
-    ordered = (
-        vals.select("v", salt.alias("salt"))
-        .repartitionByRange(parts, "v", "salt")
-        .sortWithinPartitions("v", "salt")
-        .select("v", F.monotonically_increasing_id().alias("m"))
-        .checkpoint(eager=True)
-    )
-    counts = sorted(
-        (r["pid"], r["cnt"])
-        for r in ordered.groupBy(F.shiftright("m", _ROW_BITS).alias("pid")).agg(F.count("*").alias("cnt")).collect()
-    )
-    starts = []
-    acc = 0
-    for pid, cnt in counts:
-        starts.append((acc, pid, cnt))
-        acc += cnt
-
-    def row_id(rank: int) -> int:
-        for start, pid, cnt in starts:
-            if start <= rank < start + cnt:
-                return (pid << _ROW_BITS) + (rank - start)
-        raise ValueError(f"rank {rank} outside 0..{acc - 1}")
-
-    positions = _positions(n, probs)
-    wanted = {row_id(r) for lo, hi, _ in positions for r in (lo, hi)}
-    found = {r["m"]: r["v"] for r in ordered.where(F.col("m").isin(sorted(wanted))).collect()}
-    return [_interpolate(found[row_id(lo)], found[row_id(hi)], frac) for lo, hi, frac in positions]
+def _neighbours(n: int, p: float) -> tuple[int, int, Fraction]:
+    """The ranks around position ``p·(n−1)`` and how far it lies between them."""
+    position = Fraction(str(p)) * (n - 1)
+    return math.floor(position), math.ceil(position), position - math.floor(position)
+
+
+def _narrowed(values: DataFrame, intervals: dict) -> dict:
+    """One pass: the buckets that hold the wanted ranks, as new intervals."""
+    keys = list(intervals)
+    cells: dict[int, list[Column]] = {}
+    for number, (k, lo, hi) in enumerate(keys):
+        v = F.col(f"v{k}")
+        bucket = F.least(F.floor((v - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(BUCKETS))), F.lit(BUCKETS - 1))
+        cell = F.struct(F.lit(number).alias("interval"), bucket.alias("bucket"), v.alias("v"))
+        cells.setdefault(k, []).append(F.when(v.between(F.lit(lo), F.lit(hi)), cell))
+    each = values.select(F.inline(F.array_compact(F.array(*[F.coalesce(*c) for c in cells.values()]))))
+    counts = each.groupBy("interval", "bucket").agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+    out: dict = {}
+    below = [intervals[key][0] for key in keys]
+    for row in sorted(counts.collect(), key=lambda row: (row["interval"], row["bucket"])):
+        number = row["interval"]
+        start, end = below[number], below[number] + row["n"]
+        ranks = {r for r in intervals[keys[number]][1] if start <= r < end}
+        if ranks:
+            out[keys[number][0], row["lo"], row["hi"]] = start, ranks
+        below[number] = end
+    return out
 
 
 def quantile_edges(percentiles: Sequence[float | None]) -> list[float]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.quantiles import exact_percentiles
+from salesmart.session import ensure_checkpoint_dir
 from salesmart.operators.marts import _measures
 
 # English three-letter weekday names, Sunday first (weekday_num 0..6).
@@ -159,10 +160,15 @@ def _numbered_invoices(staging: DataFrame) -> DataFrame:
     return invoice_totals(staging).where(F.col("InvoiceNo").isNotNull()).select("InvoiceNo", "invoice_revenue")
 
 
+def _stored_revenues(staging: DataFrame) -> DataFrame:
+    """Revenue of every numbered invoice, checkpointed because its percentiles take several passes."""
+    ensure_checkpoint_dir(staging.sparkSession)
+    return _numbered_invoices(staging).select("invoice_revenue").checkpoint()
+
+
 def invoice_percentiles(staging: DataFrame) -> DataFrame:
     """Exact P50, P90 and P95 of per-invoice revenue over numbered invoices, and their count."""
-    totals = _numbered_invoices(staging)
-    (p50, p90, p95), n = exact_percentiles(totals, "invoice_revenue", [0.5, 0.9, 0.95], tiebreak=["InvoiceNo"])
+    (p50, p90, p95), n = exact_percentiles(_stored_revenues(staging), {"invoice_revenue": [0.5, 0.9, 0.95]})["invoice_revenue"]
     schema = "p50 double, p90 double, p95 double, invoices bigint"
     return staging.sparkSession.createDataFrame([(p50, p90, p95, n)], schema)
 
@@ -221,8 +227,8 @@ def invoice_histogram(staging: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFra
 
 def invoice_box_stats(staging: DataFrame) -> DataFrame:
     """Quartiles, 1.5 × IQR fences, whiskers and outlier count of per-invoice revenue."""
-    totals = _numbered_invoices(staging)
-    (q1, med, q3), n = exact_percentiles(totals, "invoice_revenue", [0.25, 0.5, 0.75], tiebreak=["InvoiceNo"])
+    totals = _stored_revenues(staging)
+    (q1, med, q3), n = exact_percentiles(totals, {"invoice_revenue": [0.25, 0.5, 0.75]})["invoice_revenue"]
     spark = staging.sparkSession
     schema = (
         "q1 double, median double, q3 double, iqr double, lower_fence double, upper_fence double, "

@@ -10,6 +10,7 @@ so a slice is scored against its own customers, never against the clock.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,7 @@ from salesmart.functions.quantiles import (
     quantile_edges,
     quantile_probs,
 )
+from salesmart.session import ensure_checkpoint_dir
 
 RFM_COLUMNS = ("CustomerID", "last_invoice", "frequency", "monetary", "recency_days")
 
@@ -31,36 +33,36 @@ RFM_COLUMNS = ("CustomerID", "last_invoice", "frequency", "monetary", "recency_d
 def rfm_metrics(staging: DataFrame) -> DataFrame:
     """Per customer: last invoice, distinct invoices, revenue and fractional days since the anchor.
 
-    The anchor is the newest InvoiceDate among rows with a customer; it is
-    read once and applied as a literal, so no line-level row is joined.
+    The anchor is the newest InvoiceDate among rows with a customer. The
+    metrics are checkpointed: the anchor and what follows read them, not the lines.
     """
+    ensure_checkpoint_dir(staging.sparkSession)
     with_customer = staging.where(F.col("CustomerID").isNotNull() & F.col("InvoiceDate").isNotNull())
     per_customer = with_customer.groupBy("CustomerID").agg(
         F.max("InvoiceDate").alias("last_invoice"),
         F.count_distinct("InvoiceNo").alias("frequency"),
         F.sum("line_total").alias("monetary"),
-    )
-    anchor = with_customer.agg(F.max("InvoiceDate").alias("a")).first()["a"]
+    ).checkpoint()
+    anchor = per_customer.agg(F.max("last_invoice").alias("a")).first()["a"]
     if anchor is None:
         return per_customer.select(*RFM_COLUMNS[:-1], F.lit(None).cast("double").alias("recency_days"))
     seconds = F.timestamp_diff("SECOND", F.col("last_invoice"), ntz_literal(anchor))
     return per_customer.select(*RFM_COLUMNS[:-1], (seconds / F.lit(86400.0)).alias("recency_days"))
 
 
-def edges_of(df: DataFrame, column: str, q: int = 5, approx_accuracy: int | None = None) -> list[float]:
-    """Merged quantile edges of a customer-level column: exact, or from a sketch when an accuracy is given."""
+def edges_of(df: DataFrame, columns: Sequence[str], q: int = 5, approx_accuracy: int | None = None) -> list[list[float]]:
+    """Merged quantile edges of customer-level columns: exact, or from sketches when an accuracy is given."""
     probs = quantile_probs(q)
     if approx_accuracy is None:
-        values, _ = exact_percentiles(df, column, probs, tiebreak=["CustomerID"])
-    else:
-        row = df.agg(F.percentile_approx(F.col(column).cast("double"), probs, approx_accuracy).alias("q")).first()
-        values = list(row["q"]) if row["q"] is not None else []
-    return quantile_edges(values)
+        found = exact_percentiles(df, {c: probs for c in columns})
+        return [quantile_edges(found[c][0]) for c in columns]
+    row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, approx_accuracy).alias(c) for c in columns]).first()
+    return [quantile_edges(row[c] or []) for c in columns]
 
 
 def quantile_bins(metrics: DataFrame, column: str = "monetary", q: int = 5) -> DataFrame:
     """CustomerID, value (as double), 0-based code and the bin count of one metric."""
-    edges = edges_of(metrics, column, q)
+    (edges,) = edges_of(metrics, [column], q)
     value = F.col(column).cast("double")
     return metrics.select(
         "CustomerID",
@@ -71,18 +73,8 @@ def quantile_bins(metrics: DataFrame, column: str = "monetary", q: int = 5) -> D
 
 
 def score(metrics: DataFrame, q: int = 5, approx_accuracy: int | None = None) -> DataFrame:
-    """Add r_score, f_score, m_score (1..q) and the three-digit rfm_segment.
-
-    The customer metrics are checkpointed first, so the three edge queries and
-    the scoring read them once instead of re-running the aggregation.
-    """
-    from salesmart.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(metrics.sparkSession)
-    metrics = metrics.checkpoint(eager=True)
-    r_edges = edges_of(metrics, "recency_days", q, approx_accuracy)
-    f_edges = edges_of(metrics, "frequency", q, approx_accuracy)
-    m_edges = edges_of(metrics, "monetary", q, approx_accuracy)
+    """Add r_score, f_score, m_score (1..q) and the three-digit rfm_segment to what ``rfm_metrics`` returns."""
+    r_edges, f_edges, m_edges = edges_of(metrics, ("recency_days", "frequency", "monetary"), q, approx_accuracy)
     r_code = bin_code(F.col("recency_days").cast("double"), r_edges)
     f_code = bin_code(F.col("frequency").cast("double"), f_edges)
     m_code = bin_code(F.col("monetary").cast("double"), m_edges)
@@ -109,7 +101,7 @@ def rfm_segments_approx(staging: DataFrame, q: int = 5, accuracy: int = 10_000)
 
 def rfm_domain(scored: DataFrame, default_count: int = 15) -> DataFrame:
     """Filter ranges (each floored at 1), the sorted segment list and its first ``default_count``."""
-    (p99,), _ = exact_percentiles(scored, "monetary", [0.99], tiebreak=["CustomerID"])
+    (p99,), _ = exact_percentiles(scored, {"monetary": [0.99]})["monetary"]
     max_monetary = max(p99, 1.0) if p99 is not None else 1.0
     segments = F.array_sort(F.collect_set("rfm_segment"))
     return (
@@ -169,3 +161,27 @@ def top_rfm_customer(filtered: DataFrame) -> DataFrame:
         .limit(1)
         .select("CustomerID", "monetary", "frequency", "recency_days")
     )
+
+
+def rfm_segment_moves(staging: DataFrame, days: int = 90) -> DataFrame:
+    """How many customers went from which segment to which over the last ``days`` days, and what they spent since.
+
+    Customers are scored twice, each time against the lines known then: up to
+    ``days`` before the newest invoice, and now. Customers who are new since then
+    have no earlier segment.
+    """
+    known = staging.where(F.col("CustomerID").isNotNull())
+    newest = known.agg(F.max("InvoiceDate").alias("newest")).first()["newest"]
+    then = F.lit(None).cast("timestamp_ntz") if newest is None else ntz_literal(newest - dt.timedelta(days=days))
+    before = rfm_segments(known.where(F.col("InvoiceDate") <= then))
+    now = rfm_segments(known)
+    since = known.where(F.col("InvoiceDate") > then).groupBy("CustomerID").agg(F.sum("line_total").alias("spent"))
+    moves = (
+        now.select("CustomerID", F.col("rfm_segment").alias("segment_now"))
+        .join(before.select("CustomerID", F.col("rfm_segment").alias("segment_before")), "CustomerID", "left")
+        .join(since, "CustomerID", "left")
+    )
+    return moves.groupBy("segment_before", "segment_now").agg(
+        F.count("*").alias("customers"),
+        F.coalesce(F.sum("spent"), F.lit(0)).cast("decimal(28,4)").alias("revenue_between"),
+    )

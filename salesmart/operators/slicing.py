@@ -83,7 +83,7 @@ class Slice:
 
 def slice_domain(df: DataFrame) -> DataFrame:
     """Legal filter values: first and last day, sorted non-empty countries, P99 line total floored at 1."""
-    (p99,), _ = exact_percentiles(df, "line_total", [0.99], tiebreak=df.columns)
+    (p99,), _ = exact_percentiles(df, {"line_total": [0.99]})["line_total"]
     ceiling = 1.0 if p99 is None else max(p99, 1.0)
     countries = F.array_sort(F.collect_set(F.when(F.col("Country") != "", F.col("Country"))))
     return df.agg(

@@ -1,4 +1,4 @@
-"""Quantile edges, bin codes, exact percentiles on both paths, and RFM scores."""
+"""Quantile edges, bin codes, exact percentiles and RFM scores."""
 
 from __future__ import annotations
 
@@ -12,9 +12,9 @@ from salesmart.functions.quantiles import bin_code, bin_count, exact_percentiles
 from salesmart.operators import rfm
 
 
-def codes(spark, values, q=5, limit=1_000_000):
+def codes(spark, values, q=5):
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)], "CustomerID long, v double")
-    pcts, _ = exact_percentiles(df, "v", quantile_probs(q), tiebreak=["CustomerID"], single_buffer_limit=limit)
+    pcts, _ = exact_percentiles(df, {"v": quantile_probs(q)})["v"]
     edges = quantile_edges(pcts)
     out = df.select("CustomerID", bin_code(df["v"], edges).alias("c")).orderBy("CustomerID").collect()
     return [r["c"] for r in out], edges
@@ -29,9 +29,8 @@ def codes(spark, values, q=5, limit=1_000_000):
         ([1, 2], [1, 1.2, 1.4, 1.6, 1.8, 2], [0, 4]),
     ],
 )
-@pytest.mark.parametrize("limit", [1_000_000, 0])
-def test_documented_bins(spark, values, edges, expected, limit):
-    got, got_edges = codes(spark, values, limit=limit)
+def test_documented_bins(spark, values, edges, expected):
+    got, got_edges = codes(spark, values)
     assert got == expected
     assert got_edges == pytest.approx(edges)
     assert bin_count(got_edges) == max(len(edges) - 1, 1)
@@ -54,19 +53,18 @@ def test_bins_match_pandas_qcut_on_tie_heavy_data(spark, values):
     assert got == pandas_codes(values)
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 0])
-def test_exact_percentiles_match_numpy(spark, limit):
+def test_exact_percentiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     vals = np.concatenate([rng.integers(0, 50, 3000), np.full(2000, 25)]).astype(float)
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(vals)], "k long, v double")
-    got, n = exact_percentiles(df, "v", [0.5, 0.9, 0.95, 0.99], tiebreak=["k"], single_buffer_limit=limit)
+    got, n = exact_percentiles(df, {"v": [0.5, 0.9, 0.95, 0.99]})["v"]
     assert n == len(vals)
     assert got == pytest.approx(list(np.quantile(vals, [0.5, 0.9, 0.95, 0.99])))
 
 
 def test_empty_percentiles(spark):
     df = spark.createDataFrame([], "k long, v double")
-    assert exact_percentiles(df, "v", [0.5]) == ([None], 0)
+    assert exact_percentiles(df, {"v": [0.5]}) == {"v": ([None], 0)}
 
 
 def test_rfm_scores_constant_column_scores_one(spark):
@@ -90,27 +88,18 @@ def test_rfm_empty_in_empty_out(spark):
     assert rfm.rfm_metrics(spark.createDataFrame([], STAGING_SCHEMA)).count() == 0
 
 
-@pytest.mark.parametrize("buckets, collect", [(4, 10), (2, 3), (1024, 50)])
-def test_narrowing_passes_are_exact(spark, monkeypatch, buckets, collect):
+@pytest.mark.parametrize("buckets", [2, 16, 256])
+def test_narrowing_passes_are_exact(spark, monkeypatch, buckets):
     import salesmart.functions.quantiles as q
 
     monkeypatch.setattr(q, "BUCKETS", buckets)
-    monkeypatch.setattr(q, "COLLECT_LIMIT", collect)
     rng = np.random.default_rng(11)
     # A third of the values are one hot value; the rest spread over several magnitudes.
     vals = np.concatenate([np.full(1500, 42.0), rng.lognormal(3, 2, 3000), -rng.random(100)])
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(vals)], "k long, v double")
     probs = [0, 0.2, 0.33, 0.5, 0.9, 0.95, 0.99, 1]
-    got, n = exact_percentiles(df, "v", probs, tiebreak=["k"], single_buffer_limit=0)
+    both = exact_percentiles(df, {"v": probs, "k": [0.5]})
+    assert both["k"] == ([(len(vals) - 1) / 2], len(vals))
+    got, n = both["v"]
     assert n == len(vals)
     assert got == pytest.approx(list(np.quantile(vals, probs)), rel=1e-12)
-
-
-def test_stalled_narrowing_falls_back_to_ranking(spark, monkeypatch):
-    import salesmart.functions.quantiles as q
-
-    monkeypatch.setattr(q, "MAX_PASSES", 0)
-    vals = np.arange(200, dtype=float)
-    df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(vals)], "k long, v double")
-    got, _ = exact_percentiles(df, "v", [0.5, 0.9], tiebreak=["k"], single_buffer_limit=0)
-    assert got == pytest.approx(list(np.quantile(vals, [0.5, 0.9])))
