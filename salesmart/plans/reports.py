@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import marts, metrics, rfm, rhythm, slicing
-from salesmart.plans.tables import analysis_staging, stored_staging
+from salesmart.operators import marts, metrics, products, reconcile, retention, rfm, rhythm, slicing
+from salesmart.plans.tables import analysis_staging, raw_lines, stored_staging
 
 # Dashboard defaults used by the named reports.
 YEAR_2023 = ("2023-01-01", "2023-12-31")
@@ -216,3 +216,38 @@ def sliced_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RFM scored within UK sales of January to November 2024."""
     view = slicing.Slice(from_date="2024-01-01", to_date="2024-11-30", countries=["United Kingdom"])
     return rfm.rfm_segments(view.apply(analysis_staging(spark, tables_dir)), 5)
+
+
+def rfm_segment_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves of customers between segments over the last 90 days, to win back those who slip."""
+    return rfm.rfm_segment_moves(analysis_staging(spark, tables_dir))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each first month buy again in each later month."""
+    return retention.customer_retention(analysis_staging(spark, tables_dir))
+
+
+def product_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products by revenue, marking those that make up the first 80 %."""
+    return products.product_pareto(analysis_staging(spark, tables_dir))
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that share at least two invoices and a thousandth of all."""
+    return products.bought_together(analysis_staging(spark, tables_dir))
+
+
+def net_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales less returns of every product, from all landed lines."""
+    return products.net_product_sales(raw_lines(spark, tables_dir))
+
+
+def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed line that cleaning drops, and why."""
+    return reconcile.rejected_lines(raw_lines(spark, tables_dir))
+
+
+def reconcile_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where stored staging and the landed lines disagree."""
+    return reconcile.reconcile_staging(analysis_staging(spark, tables_dir), raw_lines(spark, tables_dir))
