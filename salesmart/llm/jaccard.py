@@ -6,16 +6,20 @@ every part of its own content; a list only ever holds sets that share all of a
 part's shingles, which passages common to many documents do not bring about.
 The least set of a list leads it, and linked sets always share a leader.
 
+Outlines: a few bits per set rule out nearly all pairs that are not linked.
+Only sets that these bits leave a partner in some group are compared whole.
+
 Set relations: inside a leader's group one pivot set is compared with all
 others. What the pivot's answer says about the sets close to it is derived from
 their distances to the pivot, so most comparisons are skipped, as are groups
-whose sets are connected already. Pairs left over are first judged by a few
-bits per set, which rule out nearly all that are not linked.
+whose sets are connected already. Pairs left over are judged by their outlines
+before they are verified.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,10 @@ from salesmart.session import new_work_dir
 
 #: Sets of one leader compared in one task; larger groups are cut into pairs of blocks.
 GROUP = 4096
+#: Parts from which on linked sets share some that hold elements.
+MANY = 40
+#: Sets in a group up to which its pairs are judged one by one.
+FEW = 12
 #: Parts on which linked sets agree at least, where the set is so small; and how many of these are listed on average.
 SPARE, LISTED = 5, 32
 
@@ -72,6 +80,10 @@ def schemes(size: int, percent: int) -> list[tuple[int, int]]:
 def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the set's content part by part; sets linked at ``percent`` have one in common.
 
+    Empty parts say little: a large share of all sets has them in common. They are
+    listed only for small sets that might agree on nothing else. With ``MANY``
+    parts or more, elements fall into them so evenly that this has a chance under
+    exp(-24).
     Large sets agree on many parts. Of those only some are listed, chosen by
     the hash itself, so both sets choose alike; the chance that two linked sets
     have none of them in common is under exp(-24).
@@ -84,8 +96,8 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
         part = ((elements >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         first = np.flatnonzero(np.diff(part, prepend=-1))
         found = mix(mix(np.add.reduceat(scrambled, first)) + np.uint64(end << 20) + part[first].astype(np.uint64))
-        if 4 * (parts - len(first)) >= agreed:
-            # So many empty parts that linked sets may agree on little else.
+        if parts < MANY and len(first) <= most:
+            # So few parts hold elements that linked sets may agree on empty ones only.
             empty = np.setdiff1d(np.arange(parts), part[first]).astype(np.uint64)
             found = np.concatenate((found, mix(mix(empty) ^ np.uint64(end))))
         if agreed > LISTED:
@@ -103,35 +115,36 @@ def _index(n: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            sizes, sets, lists = [], [], []
+            sizes, sets, lists, bits = [], [], [], []
             for known, elements in zip(batch.column(0).is_valid(), shingle_sets(batch.column(1), n)):
                 sizes.append(len(elements))
                 if not len(elements) or not known.as_py():
                     sets.append(None)
                     lists.append(None)
+                    bits.append(None)
                     continue
                 name = set_name(elements)
                 sets.append(name)
                 # Copies within a task are listed once.
                 lists.append(None if name in seen else signatures(elements, percent).view(np.int64))
+                bits.append(None if name in seen else parity_bits(elements, percent))
                 seen.add(name)
             yield pa.record_batch(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(lists, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_id", "lists"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
+                 pa.array(lists, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
+                names=["doc_id", "n_shingles", "set_id", "lists", "bits"],
             )
 
     return run
 
 
-def _elements(n: int, percent: int):
+def _elements(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column(0), n))
-            columns = ([set_name(s) for s in sets], [len(s) for s in sets],
-                       [parity_bits(s, percent) for s in sets], [s.tobytes() for s in sets])
             yield pa.record_batch(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
-                names=["set_id", "size", "bits", "elements"],
+                [pa.array([set_name(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                names=["set_id", "elements"],
             )
 
     return run
@@ -151,25 +164,103 @@ def parity_bits(elements: np.ndarray, percent: int) -> bytes:
     return np.packbits(counts.astype(np.uint8) & 1).tobytes()
 
 
+def allowed_partners(sizes: np.ndarray, outlines: list[bytes], percent: int) -> Callable[[int], np.ndarray]:
+    """A function that gives, for one of the sets, all whose sizes and parity bits allow a link with it, itself included."""
+    bits = [np.frombuffer(b, np.uint64) for b in outlines]
+    widths = np.array([len(b) for b in bits])
+    order = np.argsort(sizes, kind="stable")
+    # By number of bits: the sets in order of size, and their bits, also folded to half as many.
+    classes = {int(w): order[widths[order] == w] for w in np.unique(widths)}
+    full = {w: np.stack([bits[k] for k in rows.tolist()]) for w, rows in classes.items()}
+    half = {w: b[:, :w // 2] ^ b[:, w // 2:] for w, b in full.items() if w > 1}
+
+    def partners(one: int) -> np.ndarray:
+        own, size = bits[one], sizes[one]
+        w = len(own)
+        found = []
+        for width, theirs, mine in ((w, full, own), (2 * w, half, own), (w // 2, full, own[:w // 2] ^ own[w - w // 2:])):
+            if width not in classes:
+                continue
+            rows = classes[width]
+            first, last = np.searchsorted(sizes[rows], (-(-size * percent // 100), size * 100 // percent + 1))
+            rows = rows[first:last]
+            differ = np.bitwise_count(theirs[width][first:last] ^ mine).sum(axis=1, dtype=np.int64)
+            common = np.minimum((sizes[rows] + size - differ) // 2, np.minimum(sizes[rows], size))
+            found.append(rows[100 * common >= percent * (sizes[rows] + size - common)])
+        return np.concatenate(found)
+
+    return partners
+
+
+def may_link(size: int, bits: bytes, other_size: int, other_bits: bytes, percent: int) -> bool:
+    """Whether the sizes and parity bits of two sets allow a link."""
+    if 100 * min(size, other_size) < percent * max(size, other_size):
+        return False
+    if len(bits) < len(other_bits):
+        bits, other_bits = other_bits, bits
+    mine, theirs, width = int.from_bytes(bits, "little"), int.from_bytes(other_bits, "little"), 8 * len(other_bits)
+    if len(bits) > len(other_bits):
+        mine = mine >> width ^ mine & (1 << width) - 1
+    common = min((size + other_size - (mine ^ theirs).bit_count()) // 2, size, other_size)
+    return 100 * common >= percent * (size + other_size - common)
+
+
+def hopeful_sets(sizes: np.ndarray, outlines: list[bytes], percent: int) -> np.ndarray:
+    """Which sets of a group have an allowed partner in it."""
+    hopeful = np.zeros(len(sizes), bool)
+    if len(sizes) <= FEW:
+        known = list(zip(sizes.tolist(), outlines))
+        for (a, one), (b, other) in combinations(enumerate(known), 2):
+            if not (hopeful[a] and hopeful[b]) and may_link(*one, *other, percent):
+                hopeful[[a, b]] = True
+        return hopeful
+    partners = allowed_partners(sizes, outlines, percent)
+    for one in range(len(sizes)):
+        if not hopeful[one]:
+            found = partners(one)
+            if len(found) > 1:
+                hopeful[found] = True
+    return hopeful
+
+
+def _hopeful(percent: int):
+    """Sets with an allowed partner in one of their groups; the rows of a group (leader, i, j) follow each other."""
+
+    def judged(table: pa.Table, bounds: list[int]) -> pa.RecordBatch:
+        sizes, outlines = table.column("size").to_numpy(), table.column("bits").to_pylist()
+        hopeful = [hopeful_sets(sizes[a:b], outlines[a:b], percent) for a, b in zip(bounds, bounds[1:])]
+        names = table.column("set_id").to_numpy()[:bounds[-1]]
+        return pa.record_batch([pa.array(np.unique(names[np.concatenate(hopeful)]))], names=["set_id"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
+            keys = np.stack([table.column(c).to_numpy() for c in ("leader", "i", "j")])
+            starts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
+            # The last group may go on in the next batch.
+            if len(starts) > 1:
+                yield judged(table, starts)
+            rest = table.slice(starts[-1])
+        if rest is not None and len(rest):
+            yield judged(rest, [0, len(rest)])
+
+    return run
+
+
 def _possible(percent: int):
     """Pairs of a group's sets in different components whose sizes and bits allow a link."""
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        names, roots, sizes = (table.column(c).to_numpy() for c in ("set_id", "root", "size"))
-        bits = [np.frombuffer(b.as_py(), np.uint64) for b in table.column("bits")]
-        widths = np.array([len(b) for b in bits])
-        classes = {int(w): np.flatnonzero(widths == w) for w in np.unique(widths)}
-        level = {w: np.stack([bits[k] for k in rows.tolist()]) for w, rows in classes.items()}
+        names, roots = table.column("set_id").to_numpy(), table.column("root").to_numpy()
+        partners = allowed_partners(table.column("size").to_numpy(), table.column("bits").to_pylist(), percent)
         a, b = [names[:0]], [names[:0]]
-        for one, own in enumerate(bits):
-            for width in {len(own), len(own) // 2} & level.keys():
-                mine = own if width == len(own) else own[:width] ^ own[width:]
-                rows = classes[width]
-                common = (sizes[rows] + sizes[one] - np.bitwise_count(level[width] ^ mine).sum(axis=1, dtype=np.int64)) // 2
-                common = np.minimum(common, np.minimum(sizes[rows], sizes[one]))
-                found = rows[(roots[rows] != roots[one]) & (100 * common >= percent * (sizes[rows] + sizes[one] - common))]
-                a.append(np.minimum(names[found], names[one]))
-                b.append(np.maximum(names[found], names[one]))
+        for one in range(len(table)):
+            found = partners(one)
+            found = found[(roots[found] != roots[one]) & (names[found] > names[one])]
+            a.append(np.full(len(found), names[one]))
+            b.append(names[found])
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return run
@@ -274,35 +365,41 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     spark = docs.sparkSession
     typed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     path = new_work_dir(spark, "shingle-index")
-    typed.mapInArrow(_index(n, percent), "doc_id long, n_shingles long, set_id long, lists array<long>").write.parquet(path)
+    columns = "doc_id long, n_shingles long, set_id long, lists array<long>, bits binary"
+    typed.mapInArrow(_index(n, percent), columns).write.parquet(path)
     index = spark.read.parquet(path)
 
     listed = index.select("set_id", F.explode("lists").alias("list"))
     led = listed.withColumn("leader", F.min("set_id").over(W.partitionBy("list"))).where("set_id <> leader")
     followers = led.groupBy("set_id", "leader").agg(F.count("*").alias("n")).checkpoint()
     involved = followers.select("set_id").union(followers.select("leader")).distinct()
-    holders = index.where("lists is not null").join(involved, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    texts = typed.join(holders, "doc_id", "left_semi").select("text")
+    outlines = index.where("lists is not null").join(involved, "set_id", "left_semi").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.max("bits").alias("bits")
+    ).checkpoint()
+    everyone = _with_leaders(followers)
+    meetings = _in_blocks(everyone, outlines.select("set_id", "size", "bits"))
+    meetings = meetings.repartition("leader", "i", "j").sortWithinPartitions("leader", "i", "j")
+    hopeful = meetings.mapInArrow(_hopeful(percent), "set_id long").distinct().checkpoint()
+    outlines = outlines.join(hopeful, "set_id", "left_semi")
+
+    texts = typed.join(outlines.select("doc_id"), "doc_id", "left_semi").select("text")
     elements_path = new_work_dir(spark, "shingle-sets")
-    texts.mapInArrow(
-        _elements(n, percent), "set_id long, size long, bits binary, elements binary"
-    ).write.parquet(elements_path)
+    texts.mapInArrow(_elements(n), "set_id long, elements binary").write.parquet(elements_path)
     elements = spark.read.parquet(elements_path)
 
     # First the leader that each set has most in common with, on whole sets: it connects nearly all copies.
-    best = followers.groupBy("set_id").agg(F.max_by("leader", F.struct("n", "leader")).alias("leader"))
-    first_groups = _in_blocks(_with_leaders(best), elements.select("set_id", "elements"))
+    best = followers.join(hopeful, "set_id", "left_semi").groupBy("set_id").agg(F.max_by("leader", F.struct("n", "leader")).alias("leader"))
+    first_groups = _in_blocks(_with_leaders(best), elements)
     first_links = first_groups.groupBy("leader", "i", "j").applyInArrow(_link(percent), "a long, b long").checkpoint()
     roots = connected_components(first_links)
     # Then all leaders whose sets are not connected yet, on sizes and bits; what these allow is verified.
-    everyone = _with_leaders(followers)
-    known = everyone.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "root", F.coalesce("root", "set_id")
-    )
+    named_roots = roots.withColumnRenamed("node", "set_id")
+    known = everyone.join(hopeful, "set_id", "left_semi").join(named_roots, "set_id", "left")
+    known = known.withColumn("root", F.coalesce("root", "set_id"))
     open_leaders = known.groupBy("leader").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
     open_groups = known.join(open_leaders.select("leader"), "leader", "left_semi").select("leader", "set_id", "root")
-    outlines = _in_blocks(open_groups, elements.select("set_id", "size", "bits"))
-    possible = outlines.groupBy("leader", "i", "j").applyInArrow(_possible(percent), "a long, b long").distinct()
+    open_meetings = _in_blocks(open_groups, outlines.select("set_id", "size", "bits")).groupBy("leader", "i", "j")
+    possible = open_meetings.applyInArrow(_possible(percent), "a long, b long").distinct()
     content = [elements.select(F.col("set_id").alias(c), F.col("elements").alias(f"of_{c}")) for c in ("a", "b")]
     pairs = possible.join(content[0], "a").join(content[1], "b").select("a", "b", "of_a", "of_b")
     more_links = pairs.mapInArrow(_verify(percent), "a long, b long")
