@@ -16,19 +16,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.csvtext import split_csv_record, split_header_plain
 from salesmart.functions.dates import parse_invoice_date
 from salesmart.functions.numbers import NUMERIC_TEXT, WHOLE_NUMBER_TEXT
 from salesmart.schema import EXPECTED_COLUMNS, INDEX_COLUMN, MISSING_TOKENS
+from salesmart.sources.csvfiles import csv_records, header_names
 
 HASH_BLOCK = 1 << 20  # bytes read at a time when hashing a file from storage
 
 
-def _text_lines(content: Column) -> Column:
-    """The lines of a file's bytes as UTF-8 text; a \r before a line end is dropped."""
-    return F.split(F.decode(content, "UTF-8"), "\r?\n", -1)
-
-
 def _source_id(listing: DataFrame) -> Column:
     """The listing's source id, or null for a plain ``binaryFile`` listing without one."""
     return F.col("source_id") if "source_id" in listing.columns else F.lit(None).cast("string").alias("source_id")
@@ -42,10 +37,11 @@ def _without_index(names: Column) -> Column:
     return F.filter(names, lambda n: n != F.lit(INDEX_COLUMN))
 
 
-def fingerprint_files(listing: DataFrame) -> DataFrame:
-    """path, byte size and lower-case hex SHA-256 of each file's content bytes."""
+def fingerprint_files(listing: DataFrame, *more: Column) -> DataFrame:
+    """path, ``more`` columns, byte size and lower-case hex SHA-256 of each file's content bytes."""
     return listing.select(
         "path",
+        *more,
         F.octet_length("content").cast("bigint").alias("size_bytes"),
         F.sha2(F.col("content"), 256).alias("sha256"),
     )
@@ -85,22 +81,9 @@ def fingerprint_stored_files(paths: DataFrame) -> DataFrame:
     )
 
 
-def _lines(listing: DataFrame) -> DataFrame:
-    text = _text_lines(F.col("content"))
-    names = split_csv_record(F.get(text, 0))
-    per_file = listing.select(
-        "path",
-        names.alias("names"),
-        F.array_position(names, "InvoiceDate").alias("date_pos"),
-        text.alias("text"),
-    )
-    return per_file.select("path", "names", "date_pos", F.posexplode("text").alias("pos", "line"))
-
-
 def header_columns(listing: DataFrame) -> DataFrame:
-    """path and the ordered header names (CSV-aware) without an ``index`` column."""
-    text = _text_lines(F.col("content"))
-    return listing.select("path", _source_id(listing), _without_index(split_csv_record(F.get(text, 0))).alias("columns"))
+    """path and the ordered header names without an ``index`` column."""
+    return listing.select("path", _source_id(listing), header_names(F.col("content")).alias("columns"))
 
 
 def _dtype(missing_any: Column, whole_all: Column, numeric_all: Column) -> Column:
@@ -118,11 +101,11 @@ def profile_source(listing: DataFrame) -> DataFrame:
     written without a point, 'double' when every present value is numeric
     (or none is present), else 'string'. Missing means empty or a missing-value
     token. Type statistics are aggregated per (file, column position) with
-    map-side combining, so a very large file is profiled by many tasks.
+    map-side combining.
     """
-    lines = _lines(listing)
-    records = lines.where((F.col("pos") > 0) & (F.col("line") != ""))
-    cells = records.select("path", "date_pos", F.posexplode(split_csv_record(F.col("line"))).alias("idx", "value"))
+    records = csv_records(listing)
+    date_pos = F.array_position("names", F.lit("InvoiceDate")).alias("date_pos")
+    cells = records.where(F.col("record") > 0).select("path", date_pos, F.posexplode("fields").alias("idx", "value"))
     missing = F.col("value").isNull() | F.col("value").isin(*MISSING_TOKENS)
     per_column = cells.groupBy("path", "idx").agg(
         F.count("*").alias("n"),
@@ -138,7 +121,7 @@ def profile_source(listing: DataFrame) -> DataFrame:
             F.collect_list(F.struct("idx", _dtype(F.col("missing_any"), F.col("whole_all"), F.col("numeric_all"))))
         ).alias("types"),
     )
-    headers = lines.where(F.col("pos") == 0).select("path", "names")
+    headers = records.where(F.col("record") == 0).select("path", "names")
     joined = headers.join(per_file, "path", "left")
     positions = F.filter(
         F.sequence(F.lit(0), F.size("names") - 1), lambda i: F.get(F.col("names"), i) != F.lit(INDEX_COLUMN)
@@ -194,7 +177,7 @@ def change_status(size: Column, sha: Column, stored_size: Column, stored_sha: Co
 
 def detect_changes(listing: DataFrame, source_log: DataFrame) -> DataFrame:
     """Each landed file as new, changed or unchanged against its last stored fingerprint."""
-    current = fingerprint_files(listing).join(listing.select("path", _source_id(listing)), "path")
+    current = fingerprint_files(listing, _source_id(listing))
     stored = latest_fingerprint(source_log)
     joined = current.join(stored, ["source_id", "path"], "left")
     return joined.select(
@@ -212,20 +195,16 @@ def refresh_plan(sources: DataFrame, listing: DataFrame, source_log: DataFrame,
     """The action for each registered source, by the first rule that holds.
 
     noop when size and SHA-256 equal the source's latest stored fingerprint;
-    schema_alert when the header (split on commas, leading ``index`` dropped)
-    is not the eight expected names in order; full_refresh when nothing is
+    schema_alert when the header (without an ``index`` column) is not the eight expected names in order; full_refresh when nothing is
     stored; an incremental refresh when allowed and the source has a
     successful finished run; otherwise a full refresh. The result also
     carries what executing the plan needs (path, fingerprint, header).
     """
-    text = _text_lines(F.col("content"))
-    header = split_header_plain(F.get(text, 0))
-    header = F.when(F.get(header, 0) == F.lit(INDEX_COLUMN), F.slice(header, 2, F.size(header))).otherwise(header)
     files = listing.select(
         F.col("path").alias("landing_path"),
         F.octet_length("content").cast("bigint").alias("size_bytes"),
         F.sha2(F.col("content"), 256).alias("sha256"),
-        header.alias("header"),
+        header_names(F.col("content")).alias("header"),
     )
     stored = latest_fingerprint(source_log, keys=("source_id",))
     succeeded = (

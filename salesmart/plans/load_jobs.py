@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.clean import clean_sales
 from salesmart.plans import loads
-from salesmart.plans.tables import raw_lines, stored_staging, table_path
+from salesmart.plans.tables import raw_lines, stored_staging, table, table_path
 from salesmart.plans.warehouse import Warehouse
 from salesmart.session import new_work_dir
 from salesmart.sources.staging import read_stored_staging
@@ -34,6 +34,13 @@ def full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored_staging(spark, result.staging_paths)
 
 
+def load_landed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging after loading a folder of CSV exports whose headers differ."""
+    wh = _warehouse(spark, "load-landed-csv")
+    result = loads.load_csv_files(wh, table(spark, tables_dir, "landed_csv"))
+    return read_stored_staging(spark, result.staging_paths)
+
+
 def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole staging after loading the landing incrementally on top of the stored staging."""
     wh = _seeded(spark, tables_dir, "incremental-load")

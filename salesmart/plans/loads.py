@@ -15,7 +15,9 @@ neither hide rows nor add them twice.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import traceback
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -30,8 +32,12 @@ from salesmart.operators.marts import MARTS
 from salesmart.operators.metrics import top_by_revenue
 from salesmart.plans.warehouse import DEFAULT_SOURCE, Warehouse
 from salesmart.schema import EXPORT_FORMATS, MART_NAMES, NATURAL_KEY, STAGING_COLUMNS, STAGING_SCHEMA
+from salesmart.sources.csvfiles import header_names
+from salesmart.sources.raw import lines_from_listing, missing_names
 from salesmart.sources.staging import read_stored_staging, with_stored_order
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -265,6 +271,28 @@ def full_load(
     return LoadResult(run_id, "full", rows, [path], high)
 
 
+def load_csv_files(
+    wh: Warehouse, listing: DataFrame, source_id: str = DEFAULT_SOURCE, cfg: CleanConfig = CleanConfig()
+) -> LoadResult:
+    """Replace staging by the records of CSV files given as (path, content) rows, columns matched by name in each.
+
+    Files that lack an expected column are rejected whole; a report of them with
+    the names they lack is written to ``rejected_files`` in the warehouse. When no
+    file is left the run fails and earlier staging stays.
+    """
+    lacking = listing.select("path", missing_names(header_names(F.col("content"))).alias("missing"))
+    report = f"{wh.root}/rejected_files/{uuid.uuid4().hex[:12]}"
+    lacking.where(F.size("missing") > 0).write.parquet(report)
+    rejected, files = wh.spark.read.parquet(report).count(), listing.count()
+    if rejected:
+        log.warning("%d of %d files lack expected columns and were rejected; see %s", rejected, files, report)
+    if rejected == files:
+        error = ValueError(f"none of {files} files has all expected columns; see {report}")
+        _fail(wh, wh.start_run(source_id, "full"), source_id, "full", error)
+        raise error
+    return full_load(wh, lines_from_listing(listing, complete_only=True), source_id, cfg)
+
+
 def adopt_staging(wh: Warehouse, path: str, source_id: str = DEFAULT_SOURCE) -> LoadResult:
     """Take an existing staging table as the source's base, logging it as a full run."""
     run_id = wh.start_run(source_id, "full")

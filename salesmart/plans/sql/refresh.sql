@@ -5,7 +5,7 @@ WITH stored AS (
 ok AS (SELECT DISTINCT source_id, TRUE AS has_success FROM run_log WHERE event = 'finish' AND status = 'success'),
 f AS (
   SELECT path, CAST(octet_length(content) AS BIGINT) AS sz, sha256(content) AS sh,
-    string_split(split_part(decode(content), chr(10), 1), ',') AS hdr
+    string_split(replace(rtrim(split_part(decode(content), chr(10), 1), chr(13)), '"', ''), ',') AS hdr
   FROM landed_files
 ),
 f2 AS (SELECT *, CASE WHEN hdr[1] = 'index' THEN hdr[2:] ELSE hdr END AS h FROM f),

@@ -10,12 +10,12 @@ from __future__ import annotations
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.csvtext import split_csv_record
 from salesmart.functions.text import null_missing_tokens
 from salesmart.schema import EXPECTED_COLUMNS, INDEX_COLUMN, RAW_SCHEMA
+from salesmart.sources.csvfiles import csv_records
 
 
 def null_tokens(df: DataFrame) -> DataFrame:
@@ -83,28 +83,21 @@ def _read_alike(spark: SparkSession, files: list[str], multiline: bool) -> DataF
     )
 
 
-def lines_from_listing(listing: DataFrame) -> DataFrame:
+def lines_from_listing(listing: DataFrame, complete_only: bool = False) -> DataFrame:
     """Records of landed files given as (path, content) rows, as ``binaryFile`` lists them.
 
-    The first line of each file is its header; columns are matched by name and
-    a leading ``index`` column is ignored. ``src_line`` is the line number in
-    the file, the header being line 1. Files lacking an expected column give
-    null values for it; check headers first with ``detect_schema_drift``.
+    Columns are matched by header name in every file; others are ignored.
+    ``src_line`` is the record's number in the file, the header being 1. A file that
+    lacks an expected column gives nulls for it, or with ``complete_only`` no rows.
     """
-    # Lines end in \n; a \r before it (files written on Windows) is dropped.
-    text = F.split(F.decode(F.col("content"), "UTF-8"), "\r?\n", -1)
-    lines = listing.select(
-        F.col("path").alias("src_file"),
-        F.get(text, 0).alias("header"),
-        F.posexplode(text).alias("pos", "line"),
-    ).where((F.col("pos") > 0) & (F.col("line") != ""))
-    fields = split_csv_record(F.col("line"))
-    names = split_csv_record(F.col("header"))
-    record = F.map_from_arrays(F.slice(names, 1, F.size(fields)), F.slice(fields, 1, F.size(names)))
-    out = lines.select(
-        "src_file",
-        (F.col("pos") + 1).cast("bigint").alias("src_line"),
-        record.alias("rec"),
-    )
-    fields = [F.try_element_at(F.col("rec"), F.lit(c)).alias(c) for c in EXPECTED_COLUMNS]
-    return null_tokens(out.select("src_file", "src_line", *fields))
+    records = csv_records(listing).where(F.col("record") > 0)
+    if complete_only:
+        records = records.where(F.size(missing_names(F.col("names"))) == 0)
+    place = {c: F.array_position("names", F.lit(c)).cast("int") for c in EXPECTED_COLUMNS}
+    fields = [F.when(at > 0, F.get("fields", at - 1)).alias(c) for c, at in place.items()]
+    return null_tokens(records.select(F.col("path").alias("src_file"), (F.col("record") + 1).alias("src_line"), *fields))
+
+
+def missing_names(names: Column) -> Column:
+    """The expected columns that a header lacks."""
+    return F.array_except(F.array(*[F.lit(c) for c in EXPECTED_COLUMNS]), names)

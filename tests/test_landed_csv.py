@@ -6,9 +6,12 @@ import os
 
 import pytest
 
-from salesmart.plans.loads import read_export, write_export
+from salesmart.operators.monitor import profile_source
+from salesmart.plans.loads import load_csv_files, read_export, write_export
+from salesmart.plans.warehouse import Warehouse
 from salesmart.schema import RAW_SCHEMA
 from salesmart.sources.raw import read_raw_csv, read_raw_table
+from salesmart.sources.staging import read_stored_staging
 
 PLAIN = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 # Made-up invoice lines.
@@ -42,3 +45,26 @@ def test_csv_export_keeps_outer_spaces(spark, scratch):
     df = spark.createDataFrame([("  MUG  ", 1), ("MUG", 2), ("", 3), (None, 4)], "name string, n long")
     write_export(df, f"{scratch}/csv", "csv")
     assert sorted(read_export(spark, f"{scratch}/csv", "csv", df.schema).collect(), key=lambda r: r["n"]) == df.collect()
+
+
+def test_file_contents_load_by_name_and_incomplete_files_are_rejected(spark, scratch):
+    """All lines are made up for the test."""
+    plain = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+    files = {
+        "a": "\ufeff" + plain + 'I1,S1,"TWO\nLINES, ""QUOTED""",1,01/02/2023 08:05,2.5,7,UK\n',
+        "b": '"index","Country",CustomerID,UnitPrice,InvoiceDate,Quantity,Description,StockCode,InvoiceNo\r\n0,UK,8,1,02/02/2023 08:05,2,MUG,S2,I2\r\n',
+        "c": "InvoiceNo,StockCode\nI3,S3\n",
+        "d": "",
+    }
+    schema = "path string, content binary"
+    listing = spark.createDataFrame([(k, v.encode()) for k, v in files.items()], schema)
+    wh = Warehouse(spark, scratch)
+    result = load_csv_files(wh, listing)
+    got = {r["InvoiceNo"]: (r["Description"], r["CustomerID"], r["Quantity"]) for r in read_stored_staging(spark, result.staging_paths).collect()}
+    assert got == {"I1": ('TWO\nLINES, "QUOTED"', 7, 1), "I2": ("MUG", 8, 2)}
+    report = {r["path"]: r["missing"] for r in spark.read.parquet(f"{scratch}/rejected_files/*").collect()}
+    assert report.keys() == {"c", "d"} and report["c"][0] == "Description"
+    assert {r["path"]: r["raw_rows"] for r in profile_source(listing).collect()} == {"a": 1, "b": 1, "c": 1, "d": 0}
+    with pytest.raises(ValueError, match="none of 2 files"):
+        load_csv_files(wh, listing.where("path > 'b'"))
+    assert wh.staging_paths() == result.staging_paths
