@@ -1,11 +1,12 @@
 """Main text of web pages, without the templates that their sites repeat.
 
 Every page is read into element subtrees, each with a hash of its tags and
-text. Spark counts the hashes per host; a subtree found on a good part of a
-host's pages is template and goes, whatever its markup calls it. Elements whose
-tag, role or class says that they are no content go as well, also on hosts
-with a single page. Paragraphs and headings of an article are never counted as
-template, so articles that a site publishes many times keep their text.
+text. Spark counts the hashes per host; a subtree found in a good part of a
+host's different texts is template and goes, whatever its markup calls it.
+Elements whose tag, role or class says that they are no content go as well, also
+on hosts with a single page. Pages with the same text count once, so articles
+that a site publishes at many addresses keep their text. Paragraphs and headings
+of an article are never counted as template.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A subtree is template when at least so many pages and this share of its host's pages have it.
+#: A subtree is template when at least so many different pages and this share of its host's different pages have it.
 MIN_PAGES = 5
 MIN_SHARE = 0.1
 
@@ -158,12 +159,18 @@ class Page:
 
 def _subtree_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, hashes = [], []
+        hosts, texts, hashes = [], [], []
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
-            found = {0} | {value for value, _, _ in Page(html.as_py() or "").subtrees}
+            page = Page(html.as_py() or "")
+            found = {0} | {value for value, _, _ in page.subtrees}
+            text = blake2b(page.text(set()).encode("utf-8", "replace"), digest_size=8).digest()
             hosts += [host] * len(found)
+            texts += [int.from_bytes(text, "little", signed=True)] * len(found)
             hashes += found
-        yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64())], names=["host", "subtree"])
+        yield pa.record_batch(
+            [pa.array(hosts, pa.string()), pa.array(texts, pa.int64()), pa.array(hashes, pa.int64())],
+            names=["host", "content", "subtree"],
+        )
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,13 +189,13 @@ def _host() -> Column:
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """One row per host with template: host and the hashes of its template subtrees.
 
-    A subtree counts once per page. With ``min_share`` s a host has at most 1/s
+    A subtree counts once for all pages of the same text. With ``min_share`` s a host has at most 1/s
     times as many template subtrees as an average page of it has subtrees.
     """
     found = pages.select(_host().alias("host"), F.col("html").cast("string")).mapInArrow(
-        _subtree_hashes, "host string, subtree long"
+        _subtree_hashes, "host string, content long, subtree long"
     )
-    counts = found.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    counts = found.distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
     by_host = counts.groupBy("host").agg(
         F.max(F.when(F.col("subtree") == 0, F.col("n"))).alias("pages"),
         F.collect_list(F.when(F.col("subtree") != 0, F.struct("subtree", "n"))).alias("found"),

@@ -201,6 +201,21 @@ def test_page_text_loses_markup_and_site_templates(spark):
     assert sorted(out[20]) == [f"Member of a ring Own text {k}" for k in range(2)] and out[50] == [""] and out[51] == ["a < b"]
 
 
+def test_articles_published_at_many_addresses_keep_their_text(spark):
+    body = "<h1>Found</h1><section><p>A comet was found.</p><ul><li>It is green.</li></ul></section>"
+    wrapped = "<article><div>{0}<div>Rate this page</div></div></article>"
+    plain = "<div>Rate this page</div><div>{0}</div>"
+    rows = []
+    for host, page in (("a", wrapped), ("b", plain)):
+        rows += [(host, f"https://{host}.example/found?from={i}", page.format(body)) for i in range(9)]
+        rows += [(f"{host}{i}", f"https://{host}.example/{i}", page.format(f"<p>Other text {i}</p>")) for i in range(9)]
+    out = defaultdict(set)
+    for r in pages.main_text(spark.createDataFrame(rows, "name string, url string, html string")).collect():
+        out[r["name"]].add(r["text"])
+    assert out["a"] == out["b"] == {"Found A comet was found. It is green."}
+    assert out["a4"] == out["b4"] == {"Other text 4"}
+
+
 def test_empty_tables_give_no_rows(spark, scratch):
     none = spark.createDataFrame([], SCHEMA)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
