@@ -4,7 +4,8 @@ Every page is read into element subtrees, each with a hash of its tags and
 text. Spark counts the hashes per host; a subtree found in a good part of a
 host's different texts is template and goes, whatever its markup calls it.
 Elements whose tag, role or class says that they are no content go as well, also
-on hosts with a single page. Pages with the same text count once, so articles
+on hosts with a single page; a class or id alone does not drop what lies around an
+article, since layouts are named after their side parts. Pages with the same text count once, so articles
 that a site publishes at many addresses keep their text. Paragraphs and headings
 of an article are never counted as template.
 """
@@ -49,39 +50,56 @@ NO_CONTENT_NAMES = frozenset(
     "social newsletter subscribe subscription signup login search related recommended footer popup modal overlay "
     "contentinfo complementary dialog pagination pager toolbar".split()
 )
+#: Those of them that name lists below an article, whose entries are often articles themselves.
+LIST_NAMES = frozenset("comment comments disqus respond related recommended".split())
+#: What an element's tag and attributes say: it stays, its class or id names no content, it is no content.
+KEPT, NAMED, GONE = range(3)
 _MODULUS = (1 << 61) - 1
 _BASE = 1_000_003
 
 
-def _is_no_content(tag: str, attributes: str, in_content: bool) -> bool:
+def _judge(tag: str, attributes: str, in_content: bool, after_article: bool) -> int:
     if tag in NO_CONTENT or (tag == "header" and not in_content):
-        return True
+        return GONE
     if not attributes or tag in ("html", "body") or tag in CONTENT:
-        return False
+        return KEPT
+    verdict = KEPT
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         value = value.strip("\"'")
         if name in ("class", "id", "role"):
             words = {w.lower() for w in _NAME.findall(value)}
             if words & NO_CONTENT_NAMES or (not in_content and "header" in words):
-                return True
+                if name == "role" or (after_article and _names_a_list(value)):
+                    return GONE
+                verdict = NAMED
         elif name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
+            return GONE
         elif name == "style" and "display:none" in value.replace(" ", "").lower():
-            return True
-    return False
+            return GONE
+    return verdict
+
+
+def _names_a_list(value: str) -> bool:
+    """Whether a name begins with such a word, as in ``comments-area`` but not in ``has-comments``."""
+    return any(first.group().lower() in LIST_NAMES for name in value.split() if (first := _NAME.search(name)))
 
 
 class Page:
     """Pieces of text in page order, which of them are content, and the subtrees that may be template."""
 
     def __init__(self, html: str):
-        self.pieces: list[str] = []
-        self.content: list[bool] = []
-        self.subtrees: list[tuple[int, int, int]] = []
-        self.has_content_element = False
-        self._sums = [0]
-        self._read(html)
+        # Where elements begin that hold an article in spite of their names; found while reading, so it is read again.
+        self._around: set[int] = set()
+        known = -1
+        while known < len(self._around):
+            known = len(self._around)
+            self.pieces: list[str] = []
+            self.content: list[bool] = []
+            self.subtrees: list[tuple[int, int, int]] = []
+            self.has_content_element = False
+            self._sums = [0]
+            self._read(html)
 
     def _add(self, piece: str, content: bool) -> None:
         self.pieces.append(piece)
@@ -90,7 +108,7 @@ class Page:
         self._sums.append((self._sums[-1] * _BASE + value + 1) % _MODULUS)
 
     def _close(self, node: tuple) -> None:
-        tag, start, dropped, in_content = node
+        tag, start, dropped, in_content = node[:4]
         if not dropped and not (in_content and tag in PARAGRAPH) and tag not in INLINE and tag not in ("html", "body"):
             end = len(self.pieces)
             if end > start and tag not in CONTENT:
@@ -100,7 +118,7 @@ class Page:
     def _read(self, html: str) -> None:
         stack: list[tuple] = []
         at = 0
-        dropped = in_content = False
+        dropped = in_content = after_article = False
         while True:
             token = _TOKEN.search(html, at)
             if (text := html[at:token.start() if token else len(html)]) and not dropped:
@@ -125,15 +143,21 @@ class Page:
                 if tag not in INLINE:
                     self._end_paragraph(stack, tag)
                 inside = stack[-1] if stack else ("", 0, False, False)
-                gone = inside[2] or _is_no_content(tag, attributes, inside[3])
+                verdict = _judge(tag, attributes, inside[3], after_article)
+                if verdict == NAMED and at in self._around:
+                    verdict = KEPT
+                gone = inside[2] or verdict != KEPT
+                if tag in CONTENT and gone and all(node[4] != GONE for node in stack):
+                    self._around.update(node[5] for node in stack if node[4] == NAMED)
+                after_article |= tag == "article" and not gone
                 content = inside[3] or (tag in CONTENT and not gone)
                 self.has_content_element |= content
                 if not attributes.endswith("/") or tag in NO_CONTENT:
-                    stack.append((tag, len(self.pieces), gone, content))
+                    stack.append((tag, len(self.pieces), gone, content, verdict, at))
                 if tag in RAW:
                     end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
                     at = end.start() if end else len(html)
-            dropped, in_content = stack[-1][2:] if stack else (False, False)
+            dropped, in_content = stack[-1][2:4] if stack else (False, False)
         while stack:
             self._close(stack.pop())
 

@@ -216,6 +216,21 @@ def test_articles_published_at_many_addresses_keep_their_text(spark):
     assert out["a4"] == out["b4"] == {"Other text 4"}
 
 
+@pytest.mark.parametrize("around", [
+    "<div class='content-sidebar-wrap'>{}</div>", "<div class='layout has-sidebar'><div id='header-offset'>{}</div></div>",
+    "<main><div class='has-comments'>{}</div></main>", "<div class='with-nav'><main>{}</main><div class='nav'>Menu</div></div>",
+])
+def test_names_of_layouts_do_not_drop_their_article(around):
+    article = "<article><p>Own text</p><div class='share'>Share</div></article><div class='sidebar'>Side</div>"
+    assert pages.Page(around.format(article)).text(set()) == "Own text"
+
+
+def test_comments_that_are_articles_are_dropped():
+    comments = "<div id='comments' class='comments-area'><article>First!</article></div>"
+    for page in (f"<main><article>Own text</article>{comments}</main>", f"<div class='has-sidebar'><article>Own text</article>{comments}</div>"):
+        assert pages.Page(page).text(set()) == "Own text"
+
+
 def test_empty_tables_give_no_rows(spark, scratch):
     none = spark.createDataFrame([], SCHEMA)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
