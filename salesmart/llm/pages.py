@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.session import ensure_checkpoint_dir
+
 #: A subtree is template when at least so many different pages and this share of its host's different pages have it.
 MIN_PAGES = 5
 MIN_SHARE = 0.1
@@ -216,18 +218,16 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
     A subtree counts once for all pages of the same text. With ``min_share`` s a host has at most 1/s
     times as many template subtrees as an average page of it has subtrees.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     found = pages.select(_host().alias("host"), F.col("html").cast("string")).mapInArrow(
         _subtree_hashes, "host string, content long, subtree long"
     )
     counts = found.distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    by_host = counts.groupBy("host").agg(
-        F.max(F.when(F.col("subtree") == 0, F.col("n"))).alias("pages"),
-        F.collect_list(F.when(F.col("subtree") != 0, F.struct("subtree", "n"))).alias("found"),
-    )
-    frequent = F.filter("found", lambda t: t["n"] >= F.col("pages") * min_share)
-    return by_host.select("host", F.transform(frequent, lambda t: t["subtree"]).alias("templates")).where(
-        F.size("templates") > 0
-    )
+    # Read twice below, and far smaller than the pages that it is counted from.
+    counts = counts.checkpoint()
+    sizes = counts.where("subtree = 0").select("host", F.col("n").alias("pages"))
+    frequent = counts.where("subtree <> 0").join(sizes, "host").where(F.col("n") >= F.col("pages") * min_share)
+    return frequent.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:

@@ -231,6 +231,15 @@ def test_comments_that_are_articles_are_dropped():
         assert pages.Page(page).text(set()) == "Own text"
 
 
+def test_only_frequent_subtrees_of_a_host_are_gathered(spark):
+    rows = [("https://a.example/", f"<div>All</div><div>Part {i // 5}</div><p>Page {i}</p>") for i in range(100)]
+    found = pages.site_templates(spark.createDataFrame(rows, "url string, html string"))
+    assert [len(r["templates"]) for r in found.collect()] == [1]
+    # The share is judged below the aggregate that gathers.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("collect_list") < plan.index("pages")
+
+
 def test_empty_tables_give_no_rows(spark, scratch):
     none = spark.createDataFrame([], SCHEMA)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
