@@ -6,7 +6,8 @@ word and its context, less one that depends on the context alone. So tokens are
 dealt out by word once: a shard counts its own words and their contexts, keeps
 them as an Elias-Fano trie and scores every document's tokens against it. Only
 sums per document travel on. Words too frequent for one shard are counted
-beforehand and spread by context.
+beforehand and spread by context; pairs too frequent for one shard are counted
+beforehand as well, and spread by document.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.bytehash import mix, segment_hashes, text_slices, words
 from salesmart.llm.eliasfano import Trie
+from salesmart.session import ensure_checkpoint_dir
 
 #: Weight of the word's own probability, in counts.
 PRIOR = 300.0
@@ -48,6 +50,26 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
             yield part + row, np.insert(segment_hashes(data, starts, ends), np.cumsum(counts), _END[0]), counts + 1
 
 
+def _contexts(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Upper half of the hash before each token, in its document."""
+    before = np.concatenate((_START, tokens[:-1]))
+    before[np.cumsum(counts) - counts] = _START[0]
+    return (before >> np.uint64(32)).astype(np.uint32)
+
+
+def _pair_names(tokens: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    return mix(tokens + mix(contexts.astype(np.uint64)))
+
+
+def _places(values: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the values are in an ascending array, and where in it these are."""
+    if not len(ascending):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(ascending, values), len(ascending) - 1)
+    found = np.flatnonzero(ascending[at] == values)
+    return found, at[found]
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         learned = ~_held_out(batch.column(0).to_pylist())
@@ -56,7 +78,25 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=["word", "n"])
 
 
-def _deal(shards: int, frequent: np.ndarray):
+def _count_pairs(frequent: np.ndarray):
+    """Counts pairs of frequent words; a pair is no more frequent than either of its words."""
+    contexts = np.unique(np.append(frequent, _START) >> np.uint64(32)).astype(np.uint32)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            learned = ~_held_out(batch.column(0).to_pylist())
+            for row, tokens, counts in _tokens(batch.column(1)):
+                before = _contexts(tokens, counts)
+                chosen, _ = _places(tokens, frequent)
+                chosen = chosen[np.repeat(learned[row:row + len(counts)], counts)[chosen]]
+                chosen = chosen[_places(before[chosen], contexts)[0]]
+                found, n = np.unique(_pair_names(tokens[chosen], before[chosen]), return_counts=True)
+                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=["pair", "n"])
+
+    return run
+
+
+def _deal(shards: int, frequent: np.ndarray, frequent_pairs: np.ndarray):
     """Packs tokens by shard: distinct words, uses of each, then context and document of every use."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,12 +105,14 @@ def _deal(shards: int, frequent: np.ndarray):
             doc_ids = batch.column(0).to_pylist()
             held = _held_out(doc_ids)
             for row, tokens, counts in _tokens(batch.column(1)):
-                before = np.concatenate((_START, tokens[:-1]))
-                before[np.cumsum(counts) - counts] = _START[0]
-                before = (before >> np.uint64(32)).astype(np.uint32)
+                before = _contexts(tokens, counts)
                 document = np.repeat(np.arange(len(counts), dtype=np.uint16), counts)
+                key = tokens.copy()
+                often, _ = _places(tokens, frequent)
+                key[often] = names = _pair_names(tokens[often], before[often])
+                often = often[_places(names, frequent_pairs)[0]]
+                key[often] = mix(document[often].astype(np.uint64) + np.uint64(base + row))
                 document |= np.repeat(held[row:row + len(counts)], counts).astype(np.uint16) << np.uint16(15)
-                key = np.where(np.isin(tokens, frequent), mix(tokens + before), tokens)
                 shard = ((key >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
                 order = np.lexsort((tokens, shard))
                 tokens, before, document, shard = tokens[order], before[order], document[order], shard[order]
@@ -104,7 +146,10 @@ def _deal(shards: int, frequent: np.ndarray):
     return run
 
 
-def _score(total: int, distinct: int, frequent: np.ndarray, frequent_counts: np.ndarray):
+def _score(
+    total: int, distinct: int, frequent: np.ndarray, frequent_counts: np.ndarray,
+    frequent_pairs: np.ndarray, frequent_pair_counts: np.ndarray,
+):
     size = total + 0.5 * (distinct + 1)
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
@@ -125,8 +170,14 @@ def _score(total: int, distinct: int, frequent: np.ndarray, frequent_counts: np.
             held.append(document >> np.uint16(15) != 0)
         tokens, contexts, rows, held = (np.concatenate(c) for c in (tokens, contexts, rows, held))
 
+        # Uses of frequent pairs are only partly here; their counts are known.
+        spread, _ = _places(tokens, frequent)
+        of_spread, place = _places(_pair_names(tokens[spread], contexts[spread]), frequent_pairs)
+        spread, spread_counts = spread[of_spread], frequent_pair_counts[place]
+        learned = ~held
+        learned[spread] = False
         order = np.lexsort((contexts, tokens))
-        order = order[~held[order]]
+        order = order[learned[order]]
         w, c = tokens[order], contexts[order]
         new_word = np.concatenate(([True], w[1:] != w[:-1]))[: len(w)]
         new_pair = new_word | np.concatenate(([True], c[1:] != c[:-1]))[: len(w)]
@@ -152,6 +203,7 @@ def _score(total: int, distinct: int, frequent: np.ndarray, frequent_counts: np.
         at, found = trie.find(tokens, contexts)
         score = base + np.log10(PRIOR)
         score[found] = trie.pair_logs(at[found])
+        score[spread] = np.log10(spread_counts + PRIOR * (seen[spread] + 0.5) / size)
         # What a word's count takes off the token that follows it; nothing follows an end.
         score -= np.where(tokens == _END[0], 0.0, np.log10(seen + PRIOR))
 
@@ -186,6 +238,12 @@ def _add_up(key: tuple, table: pa.Table) -> pa.Table:
                      "n_known": known, "base_score": base, "score": score})
 
 
+def _collected(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes in ascending order and their counts."""
+    rows = sorted((r[0] % (1 << 64), r[1]) for r in counts.collect())
+    return np.array([r[0] for r in rows], np.uint64), np.array([r[1] for r in rows], np.int64)
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Every document's log10 probability: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
@@ -196,21 +254,27 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Repeated rows count and are scored each; an empty table gives no rows.
     """
     typed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    counts = typed.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    counts = typed.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     shards = 1 + total // SHARD_TOKENS
-    # At most eight times as many words as shards can be this frequent.
-    top = counts.where(F.col("n") * 8 * shards > total).collect()
-    top.sort(key=lambda r: r["word"] % (1 << 64))
-    frequent = np.array([r["word"] for r in top], np.int64).view(np.uint64)
-    frequent_counts = np.array([r["n"] for r in top], np.int64)
-    ends = next((r["n"] for r in top if r["word"] == int(_END.view(np.int64)[0])), None)
-    if ends is None:
+    # At most eight times as many words, and as many pairs, as shards can be this frequent.
+    too_many = F.col("n") * 8 * shards > total
+    frequent, frequent_counts = _collected(counts.where(too_many))
+    pairs = pair_counts = np.zeros(0, np.uint64)
+    if shards > 1:
+        found = typed.mapInArrow(_count_pairs(frequent), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+        pairs, pair_counts = _collected(found.where(too_many))
+    if len(of_ends := frequent_counts[frequent == _END[0]]):
+        ends = int(of_ends[0])
+    else:
         ends = counts.where(F.col("word") == int(_END.view(np.int64)[0])).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
-    dealt = typed.mapInArrow(_deal(shards, frequent), "shard long, first_row long, words long, tokens long, packed binary")
+    dealt = typed.mapInArrow(
+        _deal(shards, frequent, pairs), "shard long, first_row long, words long, tokens long, packed binary"
+    )
     parts = dealt.groupBy("shard").applyInArrow(
-        _score(total, distinct, frequent, frequent_counts), "first_row long, size long, packed binary"
+        _score(total, distinct, frequent, frequent_counts, pairs, pair_counts), "first_row long, size long, packed binary"
     )
     whole = parts.groupBy("first_row").applyInArrow(
         _add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"

@@ -158,9 +158,10 @@ def test_bpe_equals_tiktoken(docs, rows):
         assert out[i]["decoded"] == (t or "").encode()
 
 
-def test_language_model_equals_its_formula(awkward, rows):
+def bigram_scores(documents):
+    """The number of learned tokens, and every id's log10 probability by the formula."""
     learned, pairs = Counter(), Counter()
-    texts = [(i, [*words(t), b" "]) for i, t, *_ in [*rows, rows[3], (None, "text of no one in particular")]]
+    texts = [(i, [*words(t), b" "]) for i, t, *_ in documents]
     for i, w in texts:
         if zlib.crc32(str(i).encode()) % 5 != 1:
             learned.update(w)
@@ -172,10 +173,38 @@ def test_language_model_equals_its_formula(awkward, rows):
             np.log10((pairs[v, x] + language.PRIOR * (learned[x] + 0.5) / size) / (learned[v or b" "] + language.PRIOR))
             for v, x in zip([b"", *w], w)
         )
+    return total, want
+
+
+def test_language_model_equals_its_formula(awkward, rows):
+    total, want = bigram_scores([*rows, rows[3], (None, "text of no one in particular")])
     for r in language.score_documents(awkward).collect():
         assert r["train_tokens"] == total and abs(r["score"] - want[r["doc_id"]]) < 1e-3 * r["n_tokens"]
 
 
+def test_uses_of_a_frequent_pair_are_spread_over_shards(spark, monkeypatch):
+    documents = [(i, "of the " * 10 + f"word{i} word{i % 7}") for i in range(400)]
+    score = language._score
+
+    def bounded(*model):
+        run = score(*model)
+
+        def check(key, table):
+            uses = sum(m for n, m in zip(table["words"].to_pylist(), table["tokens"].to_pylist()) if n)
+            if uses > 1500:
+                raise ValueError(f"{uses} tokens in a shard planned for 500")
+            return run(key, table)
+
+        return check
+
+    monkeypatch.setattr(language, "SHARD_TOKENS", 500)
+    monkeypatch.setattr(language, "_score", bounded)
+    total, want = bigram_scores(documents)
+    found = language.score_documents(spark.createDataFrame(documents, "doc_id long, text string")).collect()
+    assert len(found) == 400 and {r["train_tokens"] for r in found} == {total}
+    assert all(abs(r["score"] - want[r["doc_id"]]) < 1e-3 * r["n_tokens"] for r in found)
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.standard_normal((600, 16))
