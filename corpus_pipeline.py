@@ -31,10 +31,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    groups = near_duplicates(docs)
-    copies = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of every group of near-duplicates, and one of rows with the same id and text."""
+    row = ["doc_id", "text_hash"]
+    copies = near_duplicates(docs).where("is_copy").select(*row)
+    kept = docs.withColumn("text_hash", F.xxhash64("text")).join(copies, row, "left_anti")
+    return kept.dropDuplicates(row).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -130,9 +130,9 @@ def _index(n: int, percent: int):
                 bits.append(None if name in seen else parity_bits(elements, percent))
                 seen.add(name)
             yield pa.record_batch(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
                  pa.array(lists, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
-                names=["doc_id", "n_shingles", "set_id", "lists", "bits"],
+                names=["doc_id", "text_hash", "n_shingles", "set_id", "lists", "bits"],
             )
 
     return run
@@ -353,20 +353,22 @@ def _in_blocks(groups: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id.
+    """One row per document: doc_id, text_hash, n_shingles, component_id, is_copy.
 
     ``docs`` needs doc_id and text. Words are runs of anything but ASCII white
     space, A to Z in lower case. Two documents are linked when the Jaccard
     similarity of their sets of ``n``-word shingles is at least ``percent``;
     component_id is the smallest doc_id reachable by links. Null, empty and
     blank texts are linked with nothing, and neither are rows without a doc_id.
+    text_hash is the text's ``xxhash64``, which tells documents of the same doc_id
+    apart; is_copy is false for one doc_id and text_hash of each component.
     Repeated rows are kept; an empty table gives no rows.
     """
     spark = docs.sparkSession
     typed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     path = new_work_dir(spark, "shingle-index")
-    columns = "doc_id long, n_shingles long, set_id long, lists array<long>, bits binary"
-    typed.mapInArrow(_index(n, percent), columns).write.parquet(path)
+    columns = "doc_id long, text_hash long, n_shingles long, set_id long, lists array<long>, bits binary"
+    typed.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_index(n, percent), columns).write.parquet(path)
     index = spark.read.parquet(path)
 
     listed = index.select("set_id", F.explode("lists").alias("list"))
@@ -405,11 +407,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     more_links = pairs.mapInArrow(_verify(percent), "a long, b long")
     roots = connected_components(first_links.union(more_links))
 
-    named = index.select("doc_id", "n_shingles", "set_id").join(roots, index["set_id"] == roots["node"], "left")
-    named = named.select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
-    least = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
+    named = index.select("doc_id", "text_hash", "n_shingles", "set_id").join(roots, index["set_id"] == roots["node"], "left")
+    named = named.select("doc_id", "text_hash", "n_shingles", F.coalesce("root", "set_id").alias("root"))
+    least = named.where("root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("least"))
     return named.join(least, "root", "left").select(
-        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
+        "doc_id", "text_hash", "n_shingles", F.coalesce("least.doc_id", "doc_id").alias("component_id"),
+        F.coalesce(F.col("least") != F.struct("doc_id", "text_hash"), F.lit(False)).alias("is_copy"),
     )
 
 
@@ -420,4 +423,5 @@ def _with_leaders(groups: DataFrame) -> DataFrame:
 
 def document_components(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate groups of all documents: 85 % of their four-word shingles in common."""
-    return near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"), n=4, percent=85)
+    groups = near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"), n=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")

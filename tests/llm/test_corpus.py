@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from salesmart.llm import bpe, idcoder, idfiles, jaccard, language, lines, neighbours, packing, pages, quality, sharding
 
 SCHEMA = "doc_id long, text string, lang string, ids string, row long"
@@ -72,6 +73,13 @@ def test_near_duplicates_equal_all_pairs(docs, awkward, rows):
     assert jaccard.near_duplicates(awkward).where("doc_id is null").first()["component_id"] is None
 
 
+def test_repeated_ids_lose_only_their_copies(spark):
+    one, two, three, four = (" ".join(f"{name}{k}" for k in range(60)) for name in "abcd")
+    rows = [(1, one), (5, one + " end"), (5, two), (6, three), (6, three), (7, four), (7, four + " end"), (8, None)]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r["doc_id"], (r["text"] or "").removesuffix(" end")) for r in kept) == [(1, one), (5, two), (6, three), (7, four), (8, "")]
+
+
 def test_a_group_links_through_intermediate_sets():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 60, 300).astype(np.uint64)
