@@ -17,6 +17,8 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.session import new_work_dir
+
 WHITE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -160,29 +162,35 @@ def label_histogram(figures: DataFrame, labels: DataFrame, stratum: str) -> Data
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", columns: list[str] | None = None) -> DataFrame:
-    """Every document's figures, ``base_failed`` and ``kept``, with ``columns`` (by default its id) and the stratum.
+    """Every document's figures, ``base_failed`` and ``kept``, with ``columns`` (by default its id) as ``document``.
 
     ``docs`` needs doc_id, text and the stratum column; ``labels`` doc_id and
     quality (above 0: good; repeated labels count once, as the lowest). Null
     strata and strata without provable cutoffs are judged by the base rules
-    alone. Rows with a null or repeated id are judged like any other. Empty
-    tables give no rows.
+    alone. Rows with a null or repeated id are judged like any other, texts of
+    any length as a whole. Columns of any name are carried along unchanged.
+    Empty tables give no rows.
+
+    Figures are computed once and stored, so labels are joined to them and not
+    to texts.
     """
-    labelled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    histogram = label_histogram(text_figures(labelled, ["doc_id", stratum]), labels, stratum)
+    given = docs.select(
+        F.struct(*(columns or ["doc_id"])).alias("document"), "doc_id", F.col(stratum).alias("stratum"), "text"
+    )
+    folder = new_work_dir(docs.sparkSession, "quality")
+    text_figures(given, ["document", "doc_id", "stratum"]).write.parquet(folder)
+    figures = docs.sparkSession.read.parquet(folder)
+    histogram = label_histogram(figures.drop("document"), labels, "stratum")
     cutoffs = choose_cutoffs([tuple(r) for r in histogram.where("stratum is not null").collect()])
-    kept = list(dict.fromkeys([*(columns or ["doc_id"]), stratum]))
-    figures = text_figures(docs, kept)
     rejected = F.lit(False)
     for value, rules in cutoffs.items():
         reached = F.lit(False)
         for rule, cutoff in rules.items():
             reached = reached | (F.expr(RULES[rule]) >= F.lit(cutoff))
-        rejected = rejected | ((F.col(stratum) == F.lit(value)) & reached)
+        rejected = rejected | ((F.col("stratum") == F.lit(value)) & reached)
     failed = base_failed()
-    return figures.select(
-        "*", failed.alias("base_failed"), (~failed & ~F.coalesce(rejected, F.lit(False))).alias("kept")
-    )
+    kept = ~failed & ~F.coalesce(rejected, F.lit(False))
+    return figures.select("*", failed.alias("base_failed"), kept.alias("kept")).drop("doc_id", "stratum")
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -190,5 +198,5 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     return judge(docs, labels).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+        "document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
