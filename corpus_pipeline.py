@@ -19,23 +19,36 @@ from salesmart.session import new_work_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep; cutoffs come from the labelled ones among them."""
+    """Documents that the quality rules keep; cutoffs come from the labelled ones among them.
+
+    Null and empty texts have too few words and go; repeated rows are judged alike.
+    """
     verdicts = judge(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), columns=docs.columns)
-    return verdicts.where("kept").select(*docs.columns)
+    return verdicts.where("kept").select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier one holds; those left without any text go."""
-    kept = drop_lines(docs, line_bitmaps(docs)).where(r"text is null or n_dropped = 0 or text rlike '[^\\x20\\x09-\\x0D]'")
-    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Documents without the lines that an earlier one holds; those left without any text go.
+
+    Texts that lost nothing stay as they are, null and empty ones too. Rows that share an id keep the same lines.
+    """
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("document")
+    kept = drop_lines(docs.select("doc_id", "text", others), line_bitmaps(docs)).where(
+        r"text is null or n_dropped = 0 or text rlike '[^\\x20\\x09-\\x0D]'"
+    )
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)}
+    return kept.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates, and one of rows with the same id and text."""
-    row = ["doc_id", "text_hash"]
-    copies = near_duplicates(docs).where("is_copy").select(*row)
-    kept = docs.withColumn("text_hash", F.xxhash64("text")).join(copies, row, "left_anti")
-    return kept.dropDuplicates(row).select(*docs.columns)
+    """The document with the smallest id of every group of near-duplicates, and one of rows with the same id and text.
+
+    Null and empty texts are near-duplicates of nothing.
+    """
+    copies = near_duplicates(docs).where("is_copy").select("doc_id", "text_hash")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("document"))
+    kept = rows.join(copies, ["doc_id", "text_hash"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "text_hash"]).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
