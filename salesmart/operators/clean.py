@@ -7,18 +7,12 @@ earlier line never hides a valid later one. Every step is a projection or a
 filter except the last, which is the only shuffle (hash-partitioned on the
 natural key, which has no hot values: repeats of one key are rare).
 
-``clean_sales`` computes every parsed value once, in one projection before
-the shuffle. Validity is not a filter there: Spark would push such a filter
-below the projection with the parsing expressions substituted into it and
-parse every line twice. Instead the keep-first window orders a key's valid
-lines before its invalid ones and the survivor is kept only when valid,
-which selects exactly the first valid line per key.
+Invalid lines are dropped before the shuffle, so blank ones, which all share
+an empty key, never meet in one task.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,15 +23,6 @@ from salesmart.schema import EXPECTED_COLUMNS, NATURAL_KEY, STAGING_COLUMNS
 from salesmart.sources.raw import require_columns
 
 
-@dataclass(frozen=True)
-class CleanConfig:
-    """Validity thresholds: quantity must reach ``min_quantity``, price must exceed ``min_unit_price``."""
-
-    min_quantity: int = 1
-    min_unit_price: float = 0.0
-    drop_missing_customer: bool = True
-
-
 def parse_invoice_dates(df: DataFrame) -> DataFrame:
     """Replace InvoiceDate text by a zone-less timestamp; text that does not parse becomes null."""
     return df.withColumn("InvoiceDate", parse_invoice_date(F.col("InvoiceDate")))
@@ -59,27 +44,21 @@ def coerce_numbers(df: DataFrame) -> DataFrame:
     )
 
 
-def valid_line(cfg: CleanConfig = CleanConfig()) -> Column:
-    cond = (
-        (F.col("Quantity") >= F.lit(cfg.min_quantity))
-        & (F.col("UnitPrice") > F.lit(cfg.min_unit_price))
-        & F.col("InvoiceDate").isNotNull()
-    )
-    if cfg.drop_missing_customer:
-        cond = cond & F.col("CustomerID").isNotNull()
-    # A null comparison (missing price) counts as failing.
-    return F.coalesce(cond, F.lit(False))
+def valid_line(anonymous: bool = False) -> Column:
+    """At least one unit, a price above 0, a date and, unless ``anonymous`` lines count too, a customer."""
+    known = "" if anonymous else " and CustomerID is not null"
+    return F.expr(f"coalesce(Quantity >= 1 and UnitPrice > 0, false) and InvoiceDate is not null{known}")
 
 
-def filter_valid_lines(df: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
-    """Keep lines with quantity ≥ minimum, price > minimum, a date and (optionally) a customer.
+def filter_valid_lines(df: DataFrame, anonymous: bool = False) -> DataFrame:
+    """Keep the lines that ``valid_line`` accepts.
 
     The selection is an ``inline`` of a one-element array for a valid line
     and of null otherwise. A plain filter would be pushed below the parsing
     projection that produced these columns, with the parsing expressions
     substituted into it, and every line would be parsed a second time.
     """
-    keep = F.when(valid_line(cfg), F.array(F.struct(*[F.col(c) for c in df.columns])))
+    keep = F.when(valid_line(anonymous), F.array(F.struct(*[F.col(c) for c in df.columns])))
     return df.select(F.inline(keep))
 
 
@@ -126,21 +105,14 @@ def parsed_lines(raw: DataFrame) -> DataFrame:
     return df.transform(parse_invoice_dates).transform(normalize_text).transform(coerce_numbers)
 
 
-def valid_lines(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
-    """Parsed lines that pass ``valid_line``, each parsed once."""
-    return filter_valid_lines(parsed_lines(raw), cfg)
-
-
-def first_valid_lines(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
+def first_valid_lines(raw: DataFrame, anonymous: bool = False) -> DataFrame:
     """The first valid line per natural key in source order, with its position and total."""
-    parsed = parsed_lines(raw).withColumn("_valid", valid_line(cfg))
-    w = Window.partitionBy(*NATURAL_KEY).orderBy(
-        F.col("_valid").desc(), F.col("src_file").asc_nulls_first(), F.col("src_line").asc_nulls_first()
-    )
-    first = parsed.withColumn("_rn", F.row_number().over(w)).where((F.col("_rn") == 1) & F.col("_valid"))
-    return add_line_total(first.drop("_rn", "_valid"))
+    return add_line_total(keep_first(filter_valid_lines(parsed_lines(raw), anonymous)))
 
 
-def clean_sales(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
-    """Raw text lines to staging rows: the 9 staging columns, one row per natural key."""
-    return first_valid_lines(raw, cfg).select(*STAGING_COLUMNS)
+def clean_sales(raw: DataFrame, anonymous: bool = False) -> DataFrame:
+    """Raw text lines to staging rows: the 9 staging columns, one row per natural key.
+
+    With ``anonymous``, lines without a customer are kept.
+    """
+    return first_valid_lines(raw, anonymous).select(*STAGING_COLUMNS)

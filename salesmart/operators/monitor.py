@@ -3,22 +3,25 @@
 A landing is given as a listing DataFrame with ``path`` and ``content``
 (binary) columns, the shape ``spark.read.format("binaryFile")`` produces, plus
 ``source_id`` where a registry names the source. Everything here runs on
-Spark: contents are split into lines and fields with built-in functions, and
-per-file results are aggregates keyed by path.
+Spark, and per-file results are aggregates keyed by path. Files too large for a
+column value stay on storage: they are hashed as a stream and read in blocks.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import parse_invoice_date
 from salesmart.functions.numbers import NUMERIC_TEXT, WHOLE_NUMBER_TEXT
 from salesmart.schema import EXPECTED_COLUMNS, INDEX_COLUMN, MISSING_TOKENS
+from salesmart.session import new_work_dir
+from salesmart.sources.csvblocks import BLOCK_BYTES, csv_blocks, csv_file_records
 from salesmart.sources.csvfiles import csv_records, header_names
 
 HASH_BLOCK = 1 << 20  # bytes read at a time when hashing a file from storage
@@ -53,7 +56,7 @@ def _hash_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sizes, digests = [], []
         for path in batch["path"]:
-            filesystem, inner = fs.FileSystem.from_uri(path)
+            filesystem, inner = fs.FileSystem.from_uri(quote(path, safe="/:"))
             h = hashlib.sha256()
             size = 0
             with filesystem.open_input_stream(inner) as stream:
@@ -95,15 +98,35 @@ def _dtype(missing_any: Column, whole_all: Column, numeric_all: Column) -> Colum
 
 
 def profile_source(listing: DataFrame) -> DataFrame:
+    """The profile (see ``profile_records``) of every file in the listing."""
+    records = csv_records(listing)
+    return profile_records(records, records.where(F.col("record") == 0).select("path", "names"))
+
+
+def profile_stored_files(spark: SparkSession, paths: str | list[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The profile (see ``profile_records``) of CSV files of any size, each read by many tasks."""
+    blocks = csv_blocks(spark, paths, block_bytes)
+    records = csv_file_records(spark, paths, blocks, block_bytes)
+    headers = blocks.where("block = 0 and names is not null").select("path", "names")
+    return profile_records(records, headers).withColumn("path", listed_path(F.col("path")))
+
+
+def listed_path(uri: Column) -> Column:
+    """A file's URI as a listing of its folder writes the path."""
+    decoded = F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+    return F.regexp_replace(decoded, "^file:/+", "file:/")
+
+
+def profile_records(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Per file: header columns, inferred types, record count and newest parsable InvoiceDate.
 
     A column is 'bigint' when no value is missing and all are whole numbers
     written without a point, 'double' when every present value is numeric
     (or none is present), else 'string'. Missing means empty or a missing-value
     token. Type statistics are aggregated per (file, column position) with
-    map-side combining.
+    map-side combining. ``records`` has path, record (0: the header), names and
+    fields; ``headers`` path and names.
     """
-    records = csv_records(listing)
     date_pos = F.array_position("names", F.lit("InvoiceDate")).alias("date_pos")
     cells = records.where(F.col("record") > 0).select("path", date_pos, F.posexplode("fields").alias("idx", "value"))
     missing = F.col("value").isNull() | F.col("value").isin(*MISSING_TOKENS)
@@ -121,7 +144,6 @@ def profile_source(listing: DataFrame) -> DataFrame:
             F.collect_list(F.struct("idx", _dtype(F.col("missing_any"), F.col("whole_all"), F.col("numeric_all"))))
         ).alias("types"),
     )
-    headers = records.where(F.col("record") == 0).select("path", "names")
     joined = headers.join(per_file, "path", "left")
     positions = F.filter(
         F.sequence(F.lit(0), F.size("names") - 1), lambda i: F.get(F.col("names"), i) != F.lit(INDEX_COLUMN)
@@ -191,21 +213,43 @@ def detect_changes(listing: DataFrame, source_log: DataFrame) -> DataFrame:
     )
 
 
-def refresh_plan(sources: DataFrame, listing: DataFrame, source_log: DataFrame, run_log: DataFrame) -> DataFrame:
+def landed_contents(listing: DataFrame) -> DataFrame:
+    """path, size_bytes, sha256 and header of files whose content the listing holds."""
+    return fingerprint_files(listing, header_names(F.col("content")).alias("header"))
+
+
+def landed_files(listing: DataFrame, sources: DataFrame, source_log: DataFrame) -> DataFrame:
+    """The same for files of any size on storage; headers are read only where a file has changed.
+
+    One path per changed file comes to the driver.
+    """
+    spark = listing.sparkSession
+    folder = new_work_dir(spark, "fingerprints")
+    fingerprint_stored_files(listing).write.parquet(folder)
+    prints = spark.read.parquet(folder)
+    stored = latest_fingerprint(source_log, keys=("source_id",)).join(sources, "source_id").select(
+        F.col("landing_path").alias("path"), F.col("stored_size_bytes").alias("size_bytes"), F.col("stored_sha256").alias("sha256")
+    )
+    changed = [r["path"] for r in prints.where("size_bytes > 0").join(stored, prints.columns, "left_anti").collect()]
+    if not changed:
+        return prints.withColumn("header", F.array().cast("array<string>"))
+    headers = csv_blocks(spark, changed).where("block = 0").select(
+        listed_path(F.col("path")).alias("path"), _without_index(F.col("names")).alias("header")
+    )
+    return prints.join(headers, "path", "left").withColumn("header", F.coalesce("header", F.array()))
+
+
+def refresh_plan(sources: DataFrame, landed: DataFrame, source_log: DataFrame, run_log: DataFrame) -> DataFrame:
     """The action for each registered source, by the first rule that holds.
 
     noop when size and SHA-256 equal the source's latest stored fingerprint;
     schema_alert when the header (without an ``index`` column) is not the eight expected names in order; full_refresh when nothing is
     stored; an incremental refresh when allowed and the source has a
-    successful finished run; otherwise a full refresh. The result also
-    carries what executing the plan needs (path, fingerprint, header).
+    successful finished run; otherwise a full refresh. ``landed`` comes from
+    ``landed_contents`` or ``landed_files``. The result also carries what
+    executing the plan needs (path, fingerprint, header).
     """
-    files = listing.select(
-        F.col("path").alias("landing_path"),
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
-        F.sha2(F.col("content"), 256).alias("sha256"),
-        header_names(F.col("content")).alias("header"),
-    )
+    files = landed.withColumnRenamed("path", "landing_path")
     stored = latest_fingerprint(source_log, keys=("source_id",))
     succeeded = (
         run_log.where((F.col("event") == "finish") & (F.col("status") == "success"))

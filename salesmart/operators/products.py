@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from salesmart.operators.clean import CleanConfig, add_line_total, filter_valid_lines, keep_first, parsed_lines
+from salesmart.operators.clean import add_line_total, filter_valid_lines, keep_first, parsed_lines
 from salesmart.schema import NATURAL_KEY
 from salesmart.session import ensure_checkpoint_dir
 
 
-def net_product_sales(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
+def net_product_sales(raw: DataFrame) -> DataFrame:
     """Per StockCode (nulls one group): sales, returns, what remains, and the share of units that came back.
 
     A return is a line with a negative quantity that is valid otherwise. Sales
@@ -21,7 +21,7 @@ def net_product_sales(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataF
     signed = parsed_lines(raw).withColumn("returned", F.coalesce(quantity < 0, F.lit(False)))
     # The least bigint has no positive counterpart and becomes null, which is not valid.
     lines = signed.withColumn("Quantity", F.when(F.col("returned"), F.try_subtract(F.lit(0), quantity)).otherwise(quantity))
-    first = add_line_total(keep_first(filter_valid_lines(lines, cfg), key=(*NATURAL_KEY, "returned")))
+    first = add_line_total(keep_first(filter_valid_lines(lines), key=(*NATURAL_KEY, "returned")))
 
     def total(column: str, returned: bool, kind: str) -> Column:
         chosen = F.when(F.col("returned") == F.lit(returned), F.col(column))

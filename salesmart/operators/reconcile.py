@@ -7,13 +7,13 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import ntz_literal
-from salesmart.operators.clean import CleanConfig, clean_sales, coerce_numbers, normalize_text, parse_invoice_dates
+from salesmart.operators.clean import clean_sales, coerce_numbers, normalize_text, parse_invoice_dates
 from salesmart.schema import EXPECTED_COLUMNS, NATURAL_KEY, SOURCE_ORDER
 
 _COMPARED = ("Description", "Quantity", "UnitPrice", "Country", "line_total")
 
 
-def rejected_lines(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
+def rejected_lines(raw: DataFrame) -> DataFrame:
     """Landed lines that ``clean_sales`` leaves out, as they landed, with the first reason that holds.
 
     Reasons in order: customer, quantity, price, date, duplicate (another line
@@ -22,9 +22,9 @@ def rejected_lines(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFram
     landed = F.struct(*[F.col(c) for c in (*SOURCE_ORDER, *EXPECTED_COLUMNS)]).alias("landed")
     typed = raw.select("*", landed).transform(parse_invoice_dates).transform(normalize_text).transform(coerce_numbers)
     fault = (
-        F.when(F.col("CustomerID").isNull() & F.lit(cfg.drop_missing_customer), "customer")
-        .when(F.coalesce(F.col("Quantity") < cfg.min_quantity, F.lit(True)), "quantity")
-        .when(F.coalesce(F.col("UnitPrice") <= cfg.min_unit_price, F.lit(True)), "price")
+        F.when(F.col("CustomerID").isNull(), "customer")
+        .when(F.coalesce(F.col("Quantity") < 1, F.lit(True)), "quantity")
+        .when(F.coalesce(F.col("UnitPrice") <= 0, F.lit(True)), "price")
         .when(F.col("InvoiceDate").isNull(), "date")
     )
     judged = typed.select("landed", *NATURAL_KEY, *SOURCE_ORDER, fault.alias("fault"))

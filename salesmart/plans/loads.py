@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import ntz_literal, parse_invoice_date
-from salesmart.operators.clean import CleanConfig, clean_sales, first_valid_lines, keep_first, spread
+from salesmart.operators.clean import clean_sales, first_valid_lines, keep_first, spread
 from salesmart.operators.marts import MARTS
 from salesmart.operators.metrics import top_by_revenue
 from salesmart.plans.warehouse import DEFAULT_SOURCE, Warehouse
@@ -253,13 +253,13 @@ def _fail(wh: Warehouse, run_id: int, source_id: str, mode: str, exc: BaseExcept
 
 
 def full_load(
-    wh: Warehouse, raw: DataFrame, source_id: str = DEFAULT_SOURCE, cfg: CleanConfig = CleanConfig()
+    wh: Warehouse, raw: DataFrame, source_id: str = DEFAULT_SOURCE, anonymous: bool = False
 ) -> LoadResult:
     """Clean all landed lines into a new staging base and rebuild the marts."""
     run_id = wh.start_run(source_id, "full")
     try:
         path = wh.staging_dir(source_id, run_id)
-        write_staging(clean_sales(raw, cfg), path)
+        write_staging(clean_sales(raw, anonymous), path)
         staging = read_stored_staging(wh.spark, path)
         write_marts(wh, source_id, run_id, staging)
         rows = _written_rows(wh.spark, path)
@@ -272,7 +272,7 @@ def full_load(
 
 
 def load_csv_files(
-    wh: Warehouse, listing: DataFrame, source_id: str = DEFAULT_SOURCE, cfg: CleanConfig = CleanConfig()
+    wh: Warehouse, listing: DataFrame, source_id: str = DEFAULT_SOURCE, anonymous: bool = False
 ) -> LoadResult:
     """Replace staging by the records of CSV files given as (path, content) rows, columns matched by name in each.
 
@@ -290,7 +290,7 @@ def load_csv_files(
         error = ValueError(f"none of {files} files has all expected columns; see {report}")
         _fail(wh, wh.start_run(source_id, "full"), source_id, "full", error)
         raise error
-    return full_load(wh, lines_from_listing(listing, complete_only=True), source_id, cfg)
+    return full_load(wh, lines_from_listing(listing, complete_only=True), source_id, anonymous)
 
 
 def adopt_staging(wh: Warehouse, path: str, source_id: str = DEFAULT_SOURCE) -> LoadResult:
@@ -360,7 +360,7 @@ def incremental_load(
     wh: Warehouse,
     raw: DataFrame,
     source_id: str = DEFAULT_SOURCE,
-    cfg: CleanConfig = CleanConfig(),
+    anonymous: bool = False,
     use_cutoff: bool = True,
     dedupe_first: bool = True,
     file_by_file: bool = False,
@@ -392,10 +392,10 @@ def incremental_load(
     first = None
     try:
         if file_by_file and use_cutoff:
-            first = first_valid_lines(raw, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+            first = first_valid_lines(raw, anonymous).persist(StorageLevel.MEMORY_AND_DISK)
             candidates = after_file_cutoffs(first, file_cutoffs(first, cutoff)).select(*STAGING_COLUMNS)
         else:
-            first = clean_sales(rows_after(raw, cutoff), cfg).persist(StorageLevel.MEMORY_AND_DISK)
+            first = clean_sales(rows_after(raw, cutoff), anonymous).persist(StorageLevel.MEMORY_AND_DISK)
             candidates = first
         out = wh.staging_dir(source_id, run_id, delta=bool(paths))
         span = _date_range(candidates) if paths else None
@@ -414,7 +414,7 @@ def incremental_load(
     finally:
         if first is not None:
             first.unpersist()
-    wh.finish_run(run_id, source_id, "incremental", "success", added, output_path=out, high_water=high)
+    wh.finish_run(run_id, source_id, "incremental", "success", added, output_path=out, high_water=high, cutoff=cutoff)
     return LoadResult(run_id, "incremental", added, all_paths, high, cutoff)
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import monitor
 from salesmart.plans import loads
 from salesmart.plans.warehouse import Warehouse
-from salesmart.sources.raw import lines_from_listing
+from salesmart.sources.raw import lines_from_listing, read_raw_csv
 
 PLAN_COLUMNS = ("source_id", "action", "mode", "changed")
 
@@ -55,17 +55,20 @@ def refresh(
 ) -> DataFrame:
     """Check every registered source once and act on it; returns the plan that was carried out.
 
-    ``read_lines`` turns a landing path into raw lines. By default the lines
-    come from the listing's content column; on a cluster pass a reader of the
-    file itself (for instance ``read_raw_csv``), which splits large files
-    over many tasks.
+    ``listing`` names the landed files. With a ``content`` column they are taken
+    from there; without one (drop it from a ``binaryFile`` listing) they may be
+    of any size: they are hashed as streams, and only changed ones are read, in
+    blocks by many tasks. ``read_lines`` replaces the way that raw lines are
+    read from a landing path.
     """
-    if read_lines is None:
+    source_log, held = wh.log("source_log"), "content" in listing.columns
 
-        def read_lines(path: str) -> DataFrame:
-            return lines_from_listing(listing.where(F.col("path") == path))
+    def lines_at(path: str) -> DataFrame:
+        return lines_from_listing(listing.where(F.col("path") == path)) if held else read_raw_csv(wh.spark, path)
 
-    decided = monitor.refresh_plan(sources, listing, wh.log("source_log"), wh.log("run_log"))
+    read_lines = read_lines or lines_at
+    landed = monitor.landed_contents(listing) if held else monitor.landed_files(listing, sources, source_log)
+    decided = monitor.refresh_plan(sources, landed, source_log, wh.log("run_log"))
     # The plan is written before acting on it: the logs it reads change as it runs.
     plan_path = f"{wh.root}/plans/seq={wh.next_seq()}"
     decided.select(*PLAN_COLUMNS, "landing_path", "size_bytes", "sha256", "header").write.mode("overwrite").parquet(plan_path)
@@ -75,8 +78,13 @@ def refresh(
     wanted = [s["landing_path"] for s in steps if s["action"] != "noop"]
     profiles = {}
     if wanted:
-        for r in monitor.profile_source(listing.where(F.col("path").isin(wanted))).select("path", "columns", "dtypes").collect():
+        profiled = (
+            monitor.profile_source(listing.where(F.col("path").isin(wanted))) if held
+            else monitor.profile_stored_files(wh.spark, wanted)
+        )
+        for r in profiled.select("path", "columns", "dtypes").collect():
             profiles[r["path"]] = (list(r["columns"]), list(r["dtypes"]))
+
     def act(s) -> BaseException | None:
         sid, path = s["source_id"], s["landing_path"]
         fingerprint = dict(source_id=sid, path=path, size_bytes=s["size_bytes"], sha256=s["sha256"])

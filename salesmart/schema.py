@@ -120,6 +120,8 @@ RUN_LOG_SCHEMA = T.StructType(
         T.StructField("error", T.StringType()),
         T.StructField("output_path", T.StringType()),
         T.StructField("high_water", T.TimestampNTZType()),
+        # An incremental load takes only lines later than this.
+        T.StructField("cutoff", T.TimestampNTZType()),
     ]
 )
 

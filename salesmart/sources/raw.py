@@ -7,14 +7,12 @@ source order that deduplication keeps the first line by.
 
 from __future__ import annotations
 
-from functools import reduce
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import null_missing_tokens
-from salesmart.schema import EXPECTED_COLUMNS, INDEX_COLUMN, RAW_SCHEMA
+from salesmart.schema import EXPECTED_COLUMNS, RAW_SCHEMA
+from salesmart.sources.csvblocks import BLOCK_BYTES, csv_blocks, csv_file_records
 from salesmart.sources.csvfiles import csv_records
 
 
@@ -38,49 +36,19 @@ def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
     return null_tokens(spark.read.schema(RAW_SCHEMA).parquet(path))
 
 
-def _files_by_header(spark: SparkSession, paths: str | list[str]) -> list[list[str]]:
-    """The files under ``paths``, grouped by their first line."""
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"),
-        F.regexp_replace("value", "^\ufeff|\r$", "").alias("line"),
-    )
-    headers = lines.groupBy("file").agg(F.min_by("line", "at").alias("header"))
-    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
-    return [[unquote(file) for file in group["files"]] for group in groups]
-
-
-def read_raw_csv(spark: SparkSession, paths: str | list[str], multiline: bool = False) -> DataFrame:
-    """Landed CSV files (a file, folder or glob): header row, doubled quotes, any column order.
+def read_raw_csv(spark: SparkSession, paths: str | list[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Landed CSV files (a file, folder or glob) of any size: header record, any column order.
 
-    Columns are matched by header name in every file, and an ``index`` column is
-    dropped; a file that lacks an expected column is an error.
-    ``src_line`` orders lines within a file: with ``multiline`` (quoted line
-    breaks allowed) a file is read whole by one task; otherwise files split and
-    the order is (block start, row within block), both increasing in the file.
+    Columns are matched by header name in every file, and others are ignored; a
+    file that lacks an expected column is an error. Quoted fields may hold line
+    breaks. Files are read in blocks of ``block_bytes``; ``src_line`` grows
+    along a file.
     """
-    groups = [_read_alike(spark, files, multiline) for files in _files_by_header(spark, paths)]
-    if not groups:
-        return null_tokens(spark.createDataFrame([], RAW_SCHEMA))
-    return reduce(DataFrame.unionByName, groups)
-
-
-def _read_alike(spark: SparkSession, files: list[str], multiline: bool) -> DataFrame:
-    """Lines of CSV files that share a header."""
-    reader = spark.read.options(header=True, escape='"', inferSchema=False, multiLine=multiline, mode="PERMISSIVE")
-    df = reader.csv(files)
-    if INDEX_COLUMN in df.columns:
-        df = df.drop(INDEX_COLUMN)
-    require_columns(df)
-    block = F.col("_metadata.file_block_start")
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return null_tokens(
-        df.select(
-            F.col("_metadata.file_path").alias("src_file"),
-            (block * F.lit(1 << 20) + row_in_task).alias("src_line") if not multiline else row_in_task.alias("src_line"),
-            *[F.col(c).cast("string") for c in EXPECTED_COLUMNS],
-        )
-    )
+    blocks = csv_blocks(spark, paths, block_bytes)
+    lacking = blocks.where("block = 0").select("path", missing_names(F.col("names")).alias("missing")).where("size(missing) > 0")
+    for file in lacking.limit(1).collect():
+        raise ValueError(f"{file.path} lacks expected columns {file.missing}")
+    return lines_from_records(csv_file_records(spark, paths, blocks, block_bytes))
 
 
 def lines_from_listing(listing: DataFrame, complete_only: bool = False) -> DataFrame:
@@ -90,12 +58,18 @@ def lines_from_listing(listing: DataFrame, complete_only: bool = False) -> DataF
     ``src_line`` is the record's number in the file, the header being 1. A file that
     lacks an expected column gives nulls for it, or with ``complete_only`` no rows.
     """
-    records = csv_records(listing).where(F.col("record") > 0)
+    records = csv_records(listing)
     if complete_only:
         records = records.where(F.size(missing_names(F.col("names"))) == 0)
+    return lines_from_records(records)
+
+
+def lines_from_records(records: DataFrame) -> DataFrame:
+    """Raw lines of CSV records given as path, record (0: the header), names and fields."""
     place = {c: F.array_position("names", F.lit(c)).cast("int") for c in EXPECTED_COLUMNS}
     fields = [F.when(at > 0, F.get("fields", at - 1)).alias(c) for c, at in place.items()]
-    return null_tokens(records.select(F.col("path").alias("src_file"), (F.col("record") + 1).alias("src_line"), *fields))
+    lines = records.where(F.col("record") > 0)
+    return null_tokens(lines.select(F.col("path").alias("src_file"), (F.col("record") + 1).alias("src_line"), *fields))
 
 
 def missing_names(names: Column) -> Column:

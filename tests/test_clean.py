@@ -17,18 +17,13 @@ def staged(spark, rows):
     return [r.asDict() for r in clean.clean_sales(raw(spark, rows)).orderBy("InvoiceNo").collect()]
 
 
-def test_valid_rows_survive_with_totals(spark):
-    out = staged(
-        spark,
-        [
-            ("A1", "S1", "x", "2", "01/12/2010 08:26", "2.5", "1.0", "UK"),
-            ("A2", "S2", None, "1", "02/12/2010 09:00", "3.0", "2.0", "France"),
-        ],
+def test_staged_columns_are_typed_and_trimmed(spark):
+    bowl = ("70001", "21034", "  BOWL\u00a0", "12.0", "9/3/2023 7:45:30", "0.0815", "4711.0", "Norway ")
+    (row,) = staged(spark, [bowl])
+    assert tuple(row.values()) == (
+        "70001", "21034", "BOWL", 12, dt.datetime(2023, 3, 9, 7, 45, 30), decimal.Decimal("0.0815"), 4711, "Norway",
+        decimal.Decimal("0.9780"),
     )
-    assert len(out) == 2
-    assert out[0]["line_total"] == decimal.Decimal("5.0000")
-    assert out[0]["InvoiceDate"] == dt.datetime(2010, 12, 1, 8, 26)
-    assert out[1]["Description"] == ""
 
 
 def test_typed_input_cleans_the_same(spark):
@@ -41,16 +36,20 @@ def test_typed_input_cleans_the_same(spark):
     assert (row["Quantity"], row["UnitPrice"], row["CustomerID"]) == (2, decimal.Decimal("2.5000"), 1)
 
 
-def test_zero_quantity_and_bad_date_are_dropped(spark):
-    out = staged(
-        spark,
-        [
-            ("A1", "S1", "a", "1", "01/12/2010 08:26", "1.0", "1.0", "UK"),
-            ("A2", "S2", "b", "0", "01/12/2010 08:26", "1.0", "1.0", "UK"),
-            ("A3", "S3", "c", "1", "bad", "1.0", "2.0", "UK"),
-        ],
-    )
-    assert [r["InvoiceNo"] for r in out] == ["A1"]
+def test_each_fault_drops_its_line(spark):
+    good = dict(InvoiceNo="70002", StockCode="21034", Description=None, Quantity="3", InvoiceDate="09/03/2023 07:45",
+                UnitPrice="4", CustomerID="4711", Country="Norway")
+    faults = dict(Quantity="-3", InvoiceDate="30/02/2023 07:45", UnitPrice="0.0", CustomerID="unknown")
+    lines = [{**good, "StockCode": column, column: value} for column, value in faults.items()]
+    assert [r["StockCode"] for r in staged(spark, [tuple(line.values()) for line in (*lines, good)])] == ["21034"]
+
+
+def test_blank_lines_are_dropped_before_the_shuffle(spark, scratch):
+    rows = [(None,) * 8] * 50 + [("70003", "21034", "BOWL", "1", "09/03/2023 07:45", "4", "4711", "Norway")]
+    raw(spark, rows).write.parquet(scratch, mode="append")
+    plan = physical_plan(clean.clean_sales(spark.read.parquet(scratch)))
+    # Plans are read from the bottom up: lines are selected below the exchange of the keep-first window.
+    assert plan.index("Window") < plan.index("hashpartitioning(InvoiceNo") < plan.index("Generate inline")
 
 
 def parse(spark, texts):
@@ -143,7 +142,7 @@ def test_price_and_customer_rules(spark):
     ]
     kept = clean.clean_sales(raw(spark, rows))
     assert sorted(r["StockCode"] for r in kept.collect()) == ["S3"]
-    keep_missing = clean.clean_sales(raw(spark, rows), clean.CleanConfig(drop_missing_customer=False))
+    keep_missing = clean.clean_sales(raw(spark, rows), anonymous=True)
     assert sorted((r["StockCode"], r["CustomerID"]) for r in keep_missing.collect()) == [("S3", 1), ("S4", None)]
 
 
@@ -187,15 +186,10 @@ def test_csv_landing_with_index_quotes_and_order(spark, scratch):
         lines.append(f"{i + 2},I3,S3,d,{i + 1},01/01/2020 10:00,1.0,7.0,UK")
     with open(path, "w") as f:
         f.write("\n".join(lines) + "\n")
-    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
-        df = read_raw_csv(spark, path)
-        assert "index" not in df.columns
-        assert df.rdd.getNumPartitions() > 1
-        out = {r["InvoiceNo"]: r for r in clean.clean_sales(df).collect()}
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    df = read_raw_csv(spark, path, block_bytes=4096)
+    assert "index" not in df.columns
+    assert df.rdd.getNumPartitions() > 1
+    out = {r["InvoiceNo"]: r for r in clean.clean_sales(df).collect()}
     assert out["I1"]["Description"] == 'MUG, "BIG"'
     assert out["I2"]["Description"] == ""
     assert out["I3"]["Quantity"] == 1

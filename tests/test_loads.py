@@ -207,10 +207,8 @@ def test_high_water_comes_from_the_current_staging(spark, scratch):
 
 
 def test_mart_updates_with_null_keys_equal_rebuilds(spark, scratch):
-    from salesmart.operators.clean import CleanConfig
     from salesmart.operators.marts import MARTS
 
-    keep = CleanConfig(drop_missing_customer=False)
     wh = Warehouse(spark, f"{scratch}/wh")
     first = [
         ("I1", "S1", "MUG", "1", "05/01/2020 10:00", "1.5", None, "UK"),
@@ -223,9 +221,18 @@ def test_mart_updates_with_null_keys_equal_rebuilds(spark, scratch):
         ("I3", None, "CUP", "1", "08/02/2020 10:00", "1", "9", "FR"),
         ("I2", "S1", "MUG", "2", "08/02/2020 12:00", "1", "7", "UK"),
     ]
-    loads.full_load(wh, raw(spark, first), cfg=keep)
-    loads.incremental_load(wh, raw(spark, later), cfg=keep)
+    loads.full_load(wh, raw(spark, first), anonymous=True)
+    loads.incremental_load(wh, raw(spark, later), anonymous=True)
     staging = read_stored_staging(spark, wh.staging_paths())
     marts = wh.current_marts()
     for name, build in MARTS.items():
         assert rows(spark.read.parquet(marts[name])) == rows(build(staging)), name
+
+
+def test_a_loads_success_event_records_its_cut_off(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    line = ("S", "d", "1", "05/01/2020 10:00", "1", "7", "UK")
+    loads.incremental_load(wh, raw(spark, [("I1", *line)]))
+    loads.incremental_load(wh, raw(spark, [("I2", *line), ("I3", "S", "d", "1", "06/01/2020 10:00", "1", "7", "UK")]))
+    events = wh.log("run_log").where("event = 'finish'").orderBy("seq").collect()
+    assert [(e["cutoff"], e["high_water"].day) for e in events] == [(None, 5), (dt.datetime(2020, 1, 5, 10), 6)]

@@ -158,23 +158,36 @@ def test_stored_files_hash_whole(spark, scratch):
     assert out["sha256"] == hashlib.sha256(data).hexdigest() and out["size_bytes"] == len(data)
 
 
-def test_refresh_over_a_landing_folder_read_as_csv(spark, scratch):
-    from salesmart.sources.raw import read_raw_csv
-
-    folder = f"{scratch}/landing"
+def test_refresh_of_stored_files_of_any_size(spark, scratch):
+    folder = f"{scratch}/landing + more"
     os.makedirs(folder)
-    with open(f"{folder}/f.csv", "wb") as f:
-        f.write(content(4))
-    listing = spark.read.format("binaryFile").load(folder)
-    path = listing.first()["path"]
-    sources = spark.createDataFrame(
-        [("s1", "ds", "f.csv", path, True, dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc))],
-        "source_id string, dataset string, filename string, landing_path string, allow_incremental boolean, registered_at timestamp",
-    )
+    noted = content(4).replace(b"MUG", b'"MUG,\nBLUE"', 2)
+    files = {"a.csv": noted, "b.csv": content(3, HEADER.replace("Country", "Land")), "d.csv": content(2)}
+    for name, data in files.items():
+        with open(f"{folder}/{name}", "wb") as f:
+            f.write(data)
+    whole = spark.read.format("binaryFile").load(folder)
+    listing = whole.drop("content")
+    paths = {r["path"][-5]: r["path"] for r in listing.collect()}
+    sources = spark.createDataFrame([(k, p, True) for k, p in paths.items()], "source_id string, landing_path string, allow_incremental boolean")
     wh = Warehouse(spark, f"{scratch}/wh")
-    plan = refresh(wh, sources, listing, read_lines=lambda p: read_raw_csv(spark, p))
-    assert [tuple(r) for r in plan.collect()] == [("s1", "full_refresh", "full", True)]
-    assert staged_count(wh) == 4
+
+    def actions():
+        return {r["source_id"]: (r["action"], r["mode"]) for r in refresh(wh, sources, listing).collect()}
+
+    alert = ("schema_alert", None)
+    assert actions() == {"a": ("full_refresh", "full"), "b": alert, "d": ("full_refresh", "full")}
+    staged = read_stored_staging(spark, wh.staging_paths("a"))
+    assert staged.count() == 4 and staged.where("Description = 'MUG,\nBLUE'").count() == 2
+    assert actions() == {"a": ("noop", "noop"), "b": alert, "d": ("noop", "noop")}
+    with open(f"{folder}/d.csv", "wb") as f:
+        f.write(content(7))
+    assert actions()["d"] == ("refresh", "incremental")
+    assert read_stored_staging(spark, wh.staging_paths("d")).count() == 7
+
+    profiles = [profile.orderBy("path").collect() for profile in (
+        monitor.profile_source(whole.where("length > 0")), monitor.profile_stored_files(spark, folder, block_bytes=150))]
+    assert profiles[0][:2] == profiles[1][:2]
 
 
 def test_schema_drift_lists_missing_and_extra(spark):

@@ -71,8 +71,8 @@ def show(spark, texts, fn):
 
 
 def test_iso_parsing(spark):
-    got = show(spark, ["2026-03-26T18:30:00+00:00", "2026-03-26T18:30:00Z", "2026-03-26 20:30:00+02:00", "2026"], parse_utc_iso)
-    assert got[:3] == [dt.datetime(2026, 3, 26, 18, 30)] * 3
+    got = show(spark, ["2024-10-26T22:15:00+00:00", "2024-10-26T22:15:00Z", "2024-10-27 00:15:00+02:00", "2024"], parse_utc_iso)
+    assert got[:3] == [dt.datetime(2024, 10, 26, 22, 15)] * 3
     assert got[3] is None
 
 
@@ -81,16 +81,17 @@ def test_times_without_seconds_or_time(spark):
 
 
 def test_local_forms(spark):
-    assert show(spark, ["2026-06-15T12:00:00+00:00"], local_long) == ["15/06/2026 15:00 IDT"]
-    assert show(spark, ["2026-01-15T12:00:00"], local_long) == ["15/01/2026 14:00 IST"]
-    assert show(spark, ["2026-06-15T12:00:00+00:00"], local_compact) == ["2026-06-15 15:00"]
-    assert show(spark, ["", "not-a-date", None, "2026"], local_long) == ["—"] * 4
+    # The last minute of summer time, and the first of winter time, when the clock shows the same hour again.
+    around = ["2024-10-26T22:59:00", "2024-10-26T23:00:00"]
+    assert show(spark, around, local_long) == ["27/10/2024 01:59 IDT", "27/10/2024 01:00 IST"]
+    assert show(spark, around, local_compact) == ["2024-10-27 01:59", "2024-10-27 01:00"]
+    assert show(spark, ["", "soon", None, "2024"], local_long) == ["—"] * 4
 
 
 def test_local_forms_ignore_the_session_zone(spark):
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     try:
-        assert show(spark, ["2026-06-15T12:00:00+00:00"], local_long) == ["15/06/2026 15:00 IDT"]
+        assert show(spark, ["2024-07-01T21:30:00Z"], local_long) == ["02/07/2024 00:30 IDT"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
