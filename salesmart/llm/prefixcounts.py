@@ -37,6 +37,8 @@ _SPACES = bytes(32 if b in b" \t\n\v\f\r" else b for b in range(256))
 #: Letters, single digits and other characters, by the letters that stand for their kinds.
 _RUNS = re.compile("L+|N|S+")
 _LETTERS = re.compile(r"[^\W\d_]+")
+_SIMPLE = re.compile("[a-z]+|[0-9]|[^a-z0-9]+")
+_JOINING = re.compile(r"['\s]")
 _CONTRACTED = re.compile("'(?:[stmd]|re|ve|ll)")
 #: A character and those after it that may be composed with it.
 _COMPOSED = regex.compile(r"(?s).[\p{M}\u1160-\u11FF]*")
@@ -166,11 +168,13 @@ class PrefixCounter:
             before = text
             if len(self._words) >= REMEMBERED:
                 self._words.clear()
-            bounds = range(len(text) + 1) if word.isascii() else [0, *accumulate(len(c.encode()) for c in word)]
             # A count differs from the next by less than the longest token, so it fits into a byte.
-            self._words[word] = b"".join(
-                (ended[b] - ended[a] & 255).to_bytes(b - a, "little") for a, b in pairwise(bounds)
-            )
+            if word.isascii():
+                steps = bytes([b - a & 255 for a, b in pairwise(ended)])
+            else:
+                bounds = [0, *accumulate(len(c.encode()) for c in word)]
+                steps = b"".join((ended[b] - ended[a] & 255).to_bytes(b - a, "little") for a, b in pairwise(bounds))
+            self._words[word] = steps
 
     def _known_word(self, word: str) -> bytes:
         if word not in self._words:
@@ -224,7 +228,9 @@ class PrefixCounter:
     def _plain(self, text: str) -> bytes:
         """Steps for a text in which special tokens count as ordinary characters."""
         if text.isascii():
-            return self._known_word(text.lower()) if text.isalpha() else self._normalised(text.lower())
+            lower = text.lower()
+            # Without an apostrophe or white space, words are what the simple pattern finds.
+            return self._normalised(lower) if _JOINING.search(lower) else b"".join(map(self._known_word, _SIMPLE.findall(lower)))
         form = "".join(map(self._form, text))
         return self._normalised(form) if self._normal(text) == form else self._changed(text)
 

@@ -30,6 +30,7 @@ from salesmart.functions.dates import ntz_literal, parse_invoice_date
 from salesmart.operators.clean import clean_sales, first_valid_lines, keep_first, spread
 from salesmart.operators.marts import MARTS
 from salesmart.operators.metrics import top_by_revenue
+from salesmart.plans.pairs import ADDED, BASE, distinct_pairs, near, stored_pairs, was_appended, write_pairs
 from salesmart.plans.warehouse import DEFAULT_SOURCE, Warehouse
 from salesmart.schema import EXPORT_FORMATS, MART_NAMES, NATURAL_KEY, STAGING_COLUMNS, STAGING_SCHEMA
 from salesmart.sources.csvfiles import header_names
@@ -92,6 +93,7 @@ def new_lines(
     staging: DataFrame,
     cutoff: dt.datetime | None = None,
     date_range: tuple[dt.datetime, dt.datetime] | None = None,
+    invoices: DataFrame | None = None,
 ) -> DataFrame:
     """Cleaned rows whose natural key is not staged yet (a null-safe anti join).
 
@@ -100,7 +102,17 @@ def new_lines(
     candidates' first and last date when given. Both bounds are plain
     comparisons on the stored column, so they reach the Parquet scan, which
     skips the row groups of other dates (staging files are sorted by date).
+
+    A line of an invoice that is not staged is new. So with ``invoices`` (the
+    InvoiceNo of all staged lines) stored keys are read only for the dates of
+    candidates whose invoice is known or null, and not at all if there are none.
     """
+    if invoices is not None:
+        known = near(invoices, "InvoiceNo", cleaned).select("InvoiceNo").distinct()
+        unsure = cleaned.join(known, "InvoiceNo", "left_semi").select("InvoiceDate")
+        date_range = _date_range(unsure.union(cleaned.where("InvoiceNo is null").select("InvoiceDate")))
+        if date_range is None:
+            return cleaned
     stored = staging.select(*NATURAL_KEY)
     if cutoff is not None:
         stored = stored.where(F.col("InvoiceDate") > ntz_literal(cutoff))
@@ -154,6 +166,9 @@ MART_KEYS = {
     "mart_customer_summary": ("CustomerID",),
 }
 
+#: The stored pairs that hold every staged invoice number.
+STAGED_INVOICES = "mart_sales_monthly-invoices"
+
 
 def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = None
@@ -184,12 +199,12 @@ def update_marts(
     """Marts after appending ``delta`` to the staging ``before``, updated instead of rebuilt.
 
     Sums add. A distinct count (invoices, and customers per country) grows by
-    the delta's (group, value) pairs that ``before`` does not hold yet; those
-    are found by a semi join of the stored key columns against the delta's
-    few pairs, a scan and a hash probe with no aggregation of stored rows, so
-    a hot group (one country with most lines) costs no more than a quiet one.
-    The monthly mart reads only the delta's months. The result equals a full
-    rebuild (tests check it after several appends).
+    the delta's (group, value) pairs that ``before`` does not hold yet. From the
+    second append in a row they are looked up in stored tables of pairs, which
+    each append extends (see ``plans.pairs``). The first one finds them by a
+    semi join of the stored key columns against the delta's few pairs, with no
+    aggregation of stored rows; the monthly mart then reads only the delta's
+    months. The result equals a full rebuild (tests check it after several appends).
     """
     from salesmart.operators.marts import year_month
 
@@ -197,12 +212,21 @@ def update_marts(
     paths = {name: f"{folder}/{name}" for name in MART_NAMES}
     months = _month_range(delta)
     distinct = {"invoices": "InvoiceNo"}
+    keep_pairs = was_appended(wh, source_id)
 
     def keyed(df: DataFrame, name: str) -> DataFrame:
         return df.withColumn("year_month", year_month()) if name == "mart_sales_monthly" else df
 
-    def new_pairs(stored: DataFrame, added: DataFrame, keys: list[str], value: str) -> DataFrame:
-        pairs = added.select(*keys, value).where(F.col(value).isNotNull()).distinct()
+    def new_pairs(name: str, measure: str, stored: DataFrame, added: DataFrame, keys: list[str], value: str) -> DataFrame:
+        pairs = distinct_pairs(added, keys, value)
+        if keep_pairs:
+            table = f"{name}-{measure}"
+            target = wh.pairs_dir(source_id, run_id, table)
+            known = stored_pairs(wh, source_id, table)
+            if known is None:
+                known = write_pairs(distinct_pairs(keyed(before, name), keys, value), value, f"{target}/{BASE}")
+            known = near(known, value, added)
+            return write_pairs(pairs.join(known, _same_keys(pairs, known, keys + [value]), "left_anti"), value, f"{target}/{ADDED}")
         seen = stored.select(*keys, value).join(pairs, _same_keys(stored, pairs, keys + [value]), "left_semi")
         return pairs.join(seen, _same_keys(pairs, seen, keys + [value]), "left_anti")
 
@@ -218,7 +242,7 @@ def update_marts(
         )
         for measure, value in counted.items():
             grown = (
-                new_pairs(stored, added, keys, value)
+                new_pairs(name, measure, stored, added, keys, value)
                 .groupBy(*keys)
                 .agg(F.count("*").alias(f"d_{measure}"))
                 .select(*[F.col(k).alias(f"_g_{k}") for k in keys], f"d_{measure}")
@@ -399,7 +423,7 @@ def incremental_load(
             candidates = first
         out = wh.staging_dir(source_id, run_id, delta=bool(paths))
         span = _date_range(candidates) if paths else None
-        write_staging(new_lines(candidates, staging, cutoff, span), out)
+        write_staging(new_lines(candidates, staging, cutoff, span, stored_pairs(wh, source_id, STAGED_INVOICES)), out)
         added = _written_rows(wh.spark, out)
         all_paths = paths + [out]
         if previous is None:
@@ -431,7 +455,8 @@ def append_new_lines(
     try:
         out = wh.staging_dir(source_id, run_id, delta=bool(paths))
         span = _date_range(cleaned) if paths else None
-        write_staging(new_lines(cleaned, staging, date_range=span), out)
+        invoices = stored_pairs(wh, source_id, STAGED_INVOICES)
+        write_staging(new_lines(cleaned, staging, date_range=span, invoices=invoices), out)
         added = _written_rows(wh.spark, out)
         if previous is None:
             write_marts(wh, source_id, run_id, read_stored_staging(wh.spark, paths + [out]))
