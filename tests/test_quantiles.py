@@ -88,11 +88,13 @@ def test_rfm_empty_in_empty_out(spark):
     assert rfm.rfm_metrics(spark.createDataFrame([], STAGING_SCHEMA)).count() == 0
 
 
-@pytest.mark.parametrize("buckets", [2, 16, 256])
-def test_narrowing_passes_are_exact(spark, monkeypatch, buckets):
+@pytest.mark.parametrize("parts, sketch_size, margin", [(2, 8, 0.0), (16, 8, 0.2), (1024, 4096, 0.001)])
+def test_narrowing_passes_are_exact(spark, monkeypatch, parts, sketch_size, margin):
     import salesmart.functions.quantiles as q
 
-    monkeypatch.setattr(q, "BUCKETS", buckets)
+    # Coarse parts and a sketch that is far off only cost passes.
+    for name, value in (("PARTS", parts), ("SKETCH_SIZE", sketch_size), ("MARGIN", margin)):
+        monkeypatch.setattr(q, name, value)
     rng = np.random.default_rng(11)
     # A third of the values are one hot value; the rest spread over several magnitudes.
     vals = np.concatenate([np.full(1500, 42.0), rng.lognormal(3, 2, 3000), -rng.random(100)])
