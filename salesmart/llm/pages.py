@@ -5,14 +5,16 @@ text. Spark counts the hashes per host; a subtree found in a good part of a
 host's different texts is template and goes, whatever its markup calls it.
 Elements whose tag, role or class says that they are no content go as well, also
 on hosts with a single page; a class or id alone does not drop what lies around an
-article, since layouts are named after their side parts. Pages with the same text count once, so articles
-that a site publishes at many addresses keep their text. Paragraphs and headings
-of an article are never counted as template.
+article, since layouts are named after their side parts, and a form that holds a
+page's heading, menu or article is wrapped around the page and stays. Pages with
+the same text count once, so articles that a site publishes at many addresses keep
+their text. Paragraphs and headings of an article are never counted as template.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
@@ -40,9 +42,11 @@ INLINE = frozenset(
 #: Elements whose content is never markup.
 RAW = frozenset("script style textarea title noscript iframe template".split())
 NO_CONTENT = RAW | frozenset(
-    "head nav footer aside form button select option menu dialog svg canvas object audio video".split()
+    "head nav footer aside button select option menu dialog svg canvas object audio video".split()
 )
 CONTENT = frozenset("article main".split())
+#: Parts of a page; a form that holds one is wrapped around the page and no form to fill in.
+PAGE_PARTS = CONTENT | frozenset("h1 nav header footer aside".split())
 #: Text blocks of an article, which end at the next block.
 PARAGRAPH = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote dt dd li td th tr figure figcaption".split())
 #: Words in class, id and role that name parts other than the article.
@@ -63,9 +67,9 @@ _BASE = 1_000_003
 def _judge(tag: str, attributes: str, in_content: bool, after_article: bool) -> int:
     if tag in NO_CONTENT or (tag == "header" and not in_content):
         return GONE
+    verdict = NAMED if tag == "form" else KEPT
     if not attributes or tag in ("html", "body") or tag in CONTENT:
-        return KEPT
-    verdict = KEPT
+        return verdict
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         value = value.strip("\"'")
@@ -109,16 +113,25 @@ class Page:
         value = int.from_bytes(blake2b(piece.encode("utf-8", "replace"), digest_size=7).digest(), "little")
         self._sums.append((self._sums[-1] * _BASE + value + 1) % _MODULUS)
 
-    def _close(self, node: tuple) -> None:
+    def _close(self, stack: list[tuple]) -> str:
+        """Closes the innermost open element and returns its tag."""
+        node = stack.pop()
+        self._open[node[0]] -= 1
+        if self._blocks and self._blocks[-1] == len(stack):
+            self._blocks.pop()
         tag, start, dropped, in_content = node[:4]
         if not dropped and not (in_content and tag in PARAGRAPH) and tag not in INLINE and tag not in ("html", "body"):
             end = len(self.pieces)
             if end > start and tag not in CONTENT:
                 value = (self._sums[end] - self._sums[start] * pow(_BASE, end - start, _MODULUS)) % _MODULUS
                 self.subtrees.append((value, start, end))
+        return tag
 
     def _read(self, html: str) -> None:
         stack: list[tuple] = []
+        # How many elements of each tag are open, and where in the stack blocks are.
+        self._open: Counter[str] = Counter()
+        self._blocks: list[int] = []
         at = 0
         dropped = in_content = after_article = False
         while True:
@@ -135,12 +148,8 @@ class Page:
             if tag not in INLINE and not dropped:
                 self._add(" ", in_content)
             if closing:
-                if any(node[0] == tag for node in stack):
-                    while True:
-                        node = stack.pop()
-                        self._close(node)
-                        if node[0] == tag:
-                            break
+                while self._open[tag] and self._close(stack) != tag:
+                    pass
             elif tag not in VOID:
                 if tag not in INLINE:
                     self._end_paragraph(stack, tag)
@@ -149,30 +158,33 @@ class Page:
                 if verdict == NAMED and at in self._around:
                     verdict = KEPT
                 gone = inside[2] or verdict != KEPT
-                if tag in CONTENT and gone and all(node[4] != GONE for node in stack):
-                    self._around.update(node[5] for node in stack if node[4] == NAMED)
+                if tag in PAGE_PARTS and inside[2] and all(node[4] != GONE for node in stack):
+                    wrapping = (node for node in stack if node[4] == NAMED and (tag in CONTENT or node[0] == "form"))
+                    self._around.update(node[5] for node in wrapping)
                 after_article |= tag == "article" and not gone
                 content = inside[3] or (tag in CONTENT and not gone)
                 self.has_content_element |= content
                 if not attributes.endswith("/") or tag in NO_CONTENT:
+                    if tag not in INLINE:
+                        self._blocks.append(len(stack))
+                    self._open[tag] += 1
                     stack.append((tag, len(self.pieces), gone, content, verdict, at))
                 if tag in RAW:
                     end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
                     at = end.start() if end else len(html)
             dropped, in_content = stack[-1][2:4] if stack else (False, False)
         while stack:
-            self._close(stack.pop())
+            self._close(stack)
 
     def _end_paragraph(self, stack: list[tuple], tag: str) -> None:
         """A new block ends an open paragraph, and a list item or cell the one before it."""
-        for k in range(len(stack) - 1, -1, -1):
-            open_tag = stack[k][0]
-            if open_tag == "p" or (open_tag == tag and tag in ("li", "td", "th", "tr", "dt", "dd", "option")):
-                while len(stack) > k:
-                    self._close(stack.pop())
-                return
-            if open_tag not in INLINE:
-                return
+        if not self._blocks:
+            return
+        nearest = self._blocks[-1]
+        open_tag = stack[nearest][0]
+        if open_tag == "p" or (open_tag == tag and tag in ("li", "td", "th", "tr", "dt", "dd", "option")):
+            while len(stack) > nearest:
+                self._close(stack)
 
     def text(self, templates: set[int]) -> str:
         """The content's text: white space collapsed, blocks joined by one space."""
