@@ -13,6 +13,8 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
+import numpy as np
+
 #: A space inside or at the end of a run of white space, where cutting could change the ids.
 _UNSAFE = re.compile(r" (?<=\s )(?!\S)")
 _SAFE_CUT = re.compile(r" (?=\S)")
@@ -21,7 +23,9 @@ _TAIL = re.compile(r"(.*[^\W_])([.,;:!?%#*$&|]+)", re.S)
 
 #: Characters handled at a time, and distinct chunks remembered by one Python worker.
 SLICE_CHARS = 1 << 21
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
+#: Chunks without white space that are encoded as one text.
+TOGETHER = 4096
 
 
 def cut(text: str) -> list[str]:
@@ -37,7 +41,7 @@ class ChunkEncoder:
         self._known: dict[str, bytes] = {}
 
     def _learn(self, wanted: set[str]) -> None:
-        new = wanted - self._known.keys()
+        new = wanted.difference(self._known)
         if len(self._known) + len(new) > REMEMBERED:
             self._known = {w: self._known[w] for w in wanted - new}
         tails = {}
@@ -48,7 +52,7 @@ class ChunkEncoder:
                 tails[w] = m.groups()
             else:
                 plain.append(w)
-        stems = {stem for stem, _ in tails.values()} - self._known.keys() - new
+        stems = {stem for stem, _ in tails.values()}.difference(self._known, new)
         plain += stems
         self._known.update(zip(plain, self._encode_many([" " + w for w in plain])))
         marks = list({mark for _, mark in tails.values()})
@@ -83,6 +87,11 @@ def _slices(texts: Iterable[str]) -> Iterator[list[str]]:
         yield group
 
 
+def _split(ids: bytes, separator: int) -> list[bytes]:
+    at = np.flatnonzero(np.frombuffer(ids, "<u4") == separator) * 4
+    return [ids[s:e] for s, e in zip([0, *(at + 4).tolist()], [*at.tolist(), len(ids)])]
+
+
 _ENCODERS: dict[str, ChunkEncoder] = {}
 
 
@@ -99,8 +108,21 @@ def json_encoder(path: str) -> ChunkEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
 
+        def encode_each(texts: list[str]) -> list[bytes]:
+            return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        (line_break,) = array("I", encode_each(["\n"])[0])
+
         def encode_many(chunks: list[str]) -> list[bytes]:
-            return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+            # A line break before a space is an id of its own, which chunks without other white space never hold.
+            joined = [c for c in chunks if c[:1] == " " and c.split() == [c[1:]]]
+            groups = [joined[k:k + TOGETHER] for k in range(0, len(joined), TOGETHER)]
+            found: dict[str, bytes] = {}
+            for group, ids in zip(groups, encode_each(["\n".join(g) for g in groups])):
+                found.update(zip(group, _split(ids, line_break), strict=True))
+            others = [c for c in chunks if c not in found]
+            found.update(zip(others, encode_each(others)))
+            return [found[c] for c in chunks]
 
         _ENCODERS[path] = ChunkEncoder(encode_many)
     return _ENCODERS[path]
