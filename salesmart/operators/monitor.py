@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import parse_invoice_date
 from salesmart.functions.numbers import NUMERIC_TEXT, WHOLE_NUMBER_TEXT
+from salesmart.operators.history import active_alerts, last_successful_run, latest_source_state, run_history
 from salesmart.schema import EXPECTED_COLUMNS, INDEX_COLUMN, MISSING_TOKENS
 from salesmart.session import new_work_dir
 from salesmart.sources.csvblocks import BLOCK_BYTES, csv_blocks, csv_file_records
@@ -213,6 +214,33 @@ def detect_changes(listing: DataFrame, source_log: DataFrame) -> DataFrame:
     )
 
 
+def source_status(
+    sources: DataFrame, listing: DataFrame, source_log: DataFrame, run_log: DataFrame, alert_log: DataFrame
+) -> DataFrame:
+    """One row per registered source: its file's state, last check and load, failures since, and open alerts."""
+    files = detect_changes(listing, source_log).select(F.col("path").alias("landing_path"), F.col("status").alias("file_status"))
+    checks = latest_source_state(source_log).select("source_id", F.col("at").alias("last_check"))
+    runs = run_history(run_log)
+    succeeded = last_successful_run(runs).select(
+        "source_id", F.col("run_id").alias("last_run"), F.col("finished_at").alias("last_refresh"), F.col("mode").alias("last_mode")
+    )
+    since = F.col("run_id") > F.coalesce("last_run", F.lit(-1))
+    loaded = (F.col("status") == "success") & F.col("mode").isin("full", "incremental")
+    per_source = runs.join(succeeded, "source_id", "left").groupBy("source_id").agg(
+        F.any_value("last_refresh").alias("last_refresh"),
+        F.any_value("last_mode").alias("last_mode"),
+        F.max_by("finished_at", F.when(loaded, F.col("run_id"))).alias("last_load"),
+        F.count_if(since & (F.col("status") == "failed")).alias("failed_since"),
+        F.count_if(since & (F.col("status") == "running")).alias("unfinished_since"),
+    )
+    alerts = active_alerts(alert_log).groupBy("source_id").agg(F.count("*").alias("active_alerts"))
+    joined = sources.select("source_id", "landing_path").join(files, "landing_path", "left")
+    for part in (checks, per_source, alerts):
+        joined = joined.join(part, "source_id", "left")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("failed_since", "unfinished_since", "active_alerts")]
+    return joined.select("source_id", "file_status", "last_check", "last_refresh", "last_mode", "last_load", *counts)
+
+
 def landed_contents(listing: DataFrame) -> DataFrame:
     """path, size_bytes, sha256 and header of files whose content the listing holds."""
     return fingerprint_files(listing, header_names(F.col("content")).alias("header"))

@@ -1,18 +1,21 @@
-"""Product reports: returns next to sales, concentration of revenue, and products bought together."""
+"""Product reports: returns and the sales they reverse, revenue's concentration and change, products bought together."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import ntz_literal
 from salesmart.operators.clean import add_line_total, filter_valid_lines, keep_first, parsed_lines
-from salesmart.schema import NATURAL_KEY
+from salesmart.schema import NATURAL_KEY, STAGING_COLUMNS
 from salesmart.session import ensure_checkpoint_dir
 
 
-def net_product_sales(raw: DataFrame) -> DataFrame:
-    """Per StockCode (nulls one group): sales, returns, what remains, and the share of units that came back.
+def sales_and_returns(raw: DataFrame) -> DataFrame:
+    """Cleaned sales and returns, told apart by ``returned``; quantities and totals of returns are positive too.
 
     A return is a line with a negative quantity that is valid otherwise. Sales
     and returns are each reduced to the first line per natural key.
@@ -21,7 +24,12 @@ def net_product_sales(raw: DataFrame) -> DataFrame:
     signed = parsed_lines(raw).withColumn("returned", F.coalesce(quantity < 0, F.lit(False)))
     # The least bigint has no positive counterpart and becomes null, which is not valid.
     lines = signed.withColumn("Quantity", F.when(F.col("returned"), F.try_subtract(F.lit(0), quantity)).otherwise(quantity))
-    first = add_line_total(keep_first(filter_valid_lines(lines), key=(*NATURAL_KEY, "returned")))
+    return add_line_total(keep_first(filter_valid_lines(lines), key=(*NATURAL_KEY, "returned")))
+
+
+def net_product_sales(raw: DataFrame) -> DataFrame:
+    """Per StockCode (nulls one group): sales, returns, what remains, and the share of units that came back."""
+    first = sales_and_returns(raw)
 
     def total(column: str, returned: bool, kind: str) -> Column:
         chosen = F.when(F.col("returned") == F.lit(returned), F.col(column))
@@ -40,6 +48,79 @@ def net_product_sales(raw: DataFrame) -> DataFrame:
     )
 
 
+def settle_returns(raw: DataFrame) -> DataFrame:
+    """Every sale with the units that later returns took off it, and what remains.
+
+    A customer's return of a product takes its units from the latest purchase of it
+    that still has some, then from the one before; units without a purchase reverse
+    nothing. So purchases form a stack: a sale lies between two heights, and it
+    keeps the units below the lowest height that the stack falls to afterwards.
+    Heights are computed for one row per customer, product and time.
+    """
+    ensure_checkpoint_dir(raw.sparkSession)
+    pair = ["CustomerID", "StockCode"]
+    lines = sales_and_returns(raw).select(*STAGING_COLUMNS, "returned").checkpoint()
+    times = lines.groupBy(*pair, "InvoiceDate").agg(
+        F.sum(F.when(~F.col("returned"), F.col("Quantity")).otherwise(0)).alias("sold"),
+        F.sum(F.when(F.col("returned"), F.col("Quantity")).otherwise(0)).alias("back"),
+    )
+    forward, backward = (W.partitionBy(*pair).orderBy(o) for o in (F.col("InvoiceDate"), F.col("InvoiceDate").desc()))
+    balance = times.withColumn("balance", F.sum(F.col("sold") - F.col("back")).over(forward))
+    # Returns that find no purchase would take the balance below the empty stack.
+    height = F.col("balance") - F.least(F.lit(0), F.min("balance").over(forward))
+    heights = balance.withColumn("height", height).withColumn("base", F.lag("height", 1, 0).over(forward))
+    lowest = heights.withColumn("lowest", F.min("height").over(backward)).where("lowest < base + sold")
+    reached = lowest.select(*[F.col(c).alias(f"at_{c}") for c in (*pair, "InvoiceDate")], (F.col("lowest") - F.col("base")).alias("kept"))
+
+    sales = lines.where(~F.col("returned")).drop("returned")
+    same = [sales[c].eqNullSafe(reached[f"at_{c}"]) for c in (*pair, "InvoiceDate")]
+    at_once = W.partitionBy(*pair, "InvoiceDate").orderBy(F.col("InvoiceNo").asc_nulls_first())
+    below = F.sum("Quantity").over(at_once) - F.col("Quantity")
+    left = F.greatest(F.lit(0), F.least(F.col("Quantity"), F.col("kept") - F.col("below")))
+    settled = sales.withColumn("below", below).join(reached, same, "left").withColumn(
+        "net_units", F.when(F.col("kept").isNull(), F.col("Quantity")).otherwise(left).cast("bigint")
+    )
+    return settled.select(
+        *STAGING_COLUMNS,
+        (F.col("Quantity") - F.col("net_units")).alias("returned_units"),
+        "net_units",
+        (F.col("net_units") * F.col("UnitPrice")).try_cast("decimal(18,4)").alias("net_total"),
+    )
+
+
+def revenue_drivers(staging: DataFrame, days: int = 365) -> DataFrame:
+    """Each product's part in the change of revenue between the last ``days`` days and as many before.
+
+    For products sold in both periods the change is split: ``volume_effect`` is what
+    the change in units was worth at the earlier average price, ``price_effect`` the rest.
+    """
+    newest = staging.agg(F.max("InvoiceDate").alias("newest")).first()["newest"] or dt.datetime.min + dt.timedelta(2 * days)
+    middle, start = (ntz_literal(newest - dt.timedelta(days=n * days)) for n in (1, 2))
+    now = F.col("InvoiceDate") > middle
+
+    def total(column: str, chosen: Column, kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(chosen, F.col(column))), F.lit(0)).cast(kind)
+
+    sums = staging.where(F.col("InvoiceDate") > start).groupBy("StockCode").agg(
+        F.when(F.bool_and(now), "new").when(F.bool_or(now), "kept").otherwise("lost").alias("kind"),
+        total("Quantity", ~now, "bigint").alias("units_before"),
+        total("Quantity", now, "bigint").alias("units_now"),
+        total("line_total", ~now, "decimal(28,4)").alias("revenue_before"),
+        total("line_total", now, "decimal(28,4)").alias("revenue_now"),
+    )
+    change = (F.col("revenue_now") - F.col("revenue_before")).cast("decimal(28,4)")
+    # Whole numbers of ten-thousandths, because dividing decimals would round twice.
+    units = (F.col("units_now") - F.col("units_before")).cast("decimal(20,0)")
+    worth = (F.abs(units) * (F.col("revenue_before") * 10000).cast("decimal(32,0)")).cast("decimal(38,0)")
+    halves = F.col("units_before").cast("decimal(20,0)") * 2
+    doubled = (worth * 2 + F.col("units_before")).cast("decimal(38,0)")
+    effect = F.signum(units).cast("decimal(1,0)") * (F.try_divide(doubled - doubled % F.nullif(halves, F.lit(0)), halves) / 10000)
+    volume = F.when(F.col("kind") == "kept", F.coalesce(effect.cast("decimal(28,4)"), F.lit(0)).cast("decimal(28,4)"))
+    return sums.select("*", change.alias("change"), volume.alias("volume_effect")).withColumn(
+        "price_effect", (F.col("change") - F.col("volume_effect")).cast("decimal(28,4)")
+    )
+
+
 def product_pareto(staging: DataFrame, core_percent: int = 80) -> DataFrame:
     """Products by revenue with running totals; ``core`` marks those that bring in the first ``core_percent`` percent.
 

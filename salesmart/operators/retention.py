@@ -1,4 +1,4 @@
-"""Customer retention: who buys again, month by month after the first purchase."""
+"""Customers over time: who buys again after the first month, and when each one's next order is due."""
 
 from __future__ import annotations
 
@@ -36,3 +36,33 @@ def customer_retention(staging: DataFrame) -> DataFrame:
         (active / F.col("cohort_size")).alias("retention"),
         F.coalesce("revenue", F.lit(0)).cast("decimal(28,4)").alias("revenue"),
     )
+
+
+def next_order_due(staging: DataFrame) -> DataFrame:
+    """When each customer's next order is due by the median gap between purchase days, and how overdue it is.
+
+    A purchase day is a date with any line of the customer; customers with one
+    such day have no rhythm and are left out. Overdue days count up to the date of
+    the newest line that names a customer. Half days of the median round up.
+    """
+    known = staging.where(F.col("CustomerID").isNotNull())
+    newest = known.agg(F.max(F.to_date("InvoiceDate")).alias("newest")).first()["newest"]
+    # Combined before the shuffle, so a customer has at most one row per date from here on.
+    days = known.groupBy("CustomerID", F.to_date("InvoiceDate").alias("day")).agg(F.sum("line_total").alias("spent"))
+    gap = F.date_diff("day", F.lag("day").over(W.partitionBy("CustomerID").orderBy("day")))
+    rhythm = days.withColumn("gap", gap).groupBy("CustomerID").agg(
+        F.count("*").alias("purchase_days"),
+        F.max("day").alias("last_purchase"),
+        F.median("gap").alias("median_gap"),
+        F.sum("spent").cast("double").alias("revenue"),
+    )
+    due = F.date_add("last_purchase", F.floor(F.col("median_gap") + 0.5).cast("int"))
+    return rhythm.where("purchase_days > 1").withColumn("due_date", due).select(
+        "CustomerID",
+        "purchase_days",
+        "last_purchase",
+        "median_gap",
+        "due_date",
+        F.date_diff(F.lit(newest), "due_date").alias("days_overdue"),
+        (F.col("revenue") / F.col("purchase_days")).alias("revenue_per_day"),
+    )

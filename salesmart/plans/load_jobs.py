@@ -41,6 +41,13 @@ def load_landed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored_staging(spark, result.staging_paths)
 
 
+def merge_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole staging after newer CSV exports corrected and completed it."""
+    wh = _seeded(spark, tables_dir, "merge-corrections")
+    result = loads.merge_corrections(wh, table(spark, tables_dir, "landed_csv"))
+    return read_stored_staging(spark, result.staging_paths)
+
+
 def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole staging after loading the landing incrementally on top of the stored staging."""
     wh = _seeded(spark, tables_dir, "incremental-load")

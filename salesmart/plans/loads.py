@@ -23,11 +23,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import ntz_literal, parse_invoice_date
-from salesmart.operators.clean import clean_sales, first_valid_lines, keep_first, spread
+from salesmart.operators.clean import (
+    add_line_total, clean_sales, filter_valid_lines, first_valid_lines, keep_first, parsed_lines, spread,
+)
 from salesmart.operators.marts import MARTS
 from salesmart.operators.metrics import top_by_revenue
 from salesmart.plans.pairs import ADDED, BASE, distinct_pairs, near, stored_pairs, was_appended, write_pairs
@@ -48,6 +50,9 @@ class LoadResult:
     staging_paths: list[str]
     high_water: dt.datetime | None
     cutoff: dt.datetime | None = None
+    #: Lines that a merge added, and those that it put in the place of staged ones.
+    added: int | None = None
+    replaced: int | None = None
 
 
 def key_match(left: DataFrame, right: DataFrame) -> Column:
@@ -295,6 +300,17 @@ def full_load(
     return LoadResult(run_id, "full", rows, [path], high)
 
 
+def report_incomplete_files(wh: Warehouse, listing: DataFrame) -> tuple[str, int]:
+    """Writes which files lack expected columns, and which ones, to ``rejected_files``; gives the folder and their number."""
+    lacking = listing.select("path", missing_names(header_names(F.col("content"))).alias("missing"))
+    report = f"{wh.root}/rejected_files/{uuid.uuid4().hex[:12]}"
+    lacking.where(F.size("missing") > 0).write.parquet(report)
+    rejected = wh.spark.read.parquet(report).count()
+    if rejected:
+        log.warning("%d files lack expected columns and were rejected; see %s", rejected, report)
+    return report, rejected
+
+
 def load_csv_files(
     wh: Warehouse, listing: DataFrame, source_id: str = DEFAULT_SOURCE, anonymous: bool = False
 ) -> LoadResult:
@@ -304,12 +320,8 @@ def load_csv_files(
     the names they lack is written to ``rejected_files`` in the warehouse. When no
     file is left the run fails and earlier staging stays.
     """
-    lacking = listing.select("path", missing_names(header_names(F.col("content"))).alias("missing"))
-    report = f"{wh.root}/rejected_files/{uuid.uuid4().hex[:12]}"
-    lacking.where(F.size("missing") > 0).write.parquet(report)
-    rejected, files = wh.spark.read.parquet(report).count(), listing.count()
-    if rejected:
-        log.warning("%d of %d files lack expected columns and were rejected; see %s", rejected, files, report)
+    report, rejected = report_incomplete_files(wh, listing)
+    files = listing.count()
     if rejected == files:
         error = ValueError(f"none of {files} files has all expected columns; see {report}")
         _fail(wh, wh.start_run(source_id, "full"), source_id, "full", error)
@@ -317,6 +329,53 @@ def load_csv_files(
     return full_load(wh, lines_from_listing(listing, complete_only=True), source_id, anonymous)
 
 
+def merge_corrections(
+    wh: Warehouse, listing: DataFrame, source_id: str = DEFAULT_SOURCE, anonymous: bool = False
+) -> LoadResult:
+    """Merge CSV files into staging: a valid line replaces the staged one with its natural key, or is added.
+
+    ``listing`` has path, modification_time and content. Of several files with the
+    same key the latest wins, then the greater path; within a file its first valid
+    line. Invalid lines change nothing, and merging the same files again neither.
+    Files that lack an expected column are rejected whole and reported. Staging and
+    marts are written anew and become visible together when the run succeeds.
+    """
+    run_id = wh.start_run(source_id, "full")
+    try:
+        report_incomplete_files(wh, listing)
+        times = listing.groupBy(F.col("path").alias("src_file")).agg(F.max("modification_time").alias("_changed"))
+        lines = filter_valid_lines(parsed_lines(lines_from_listing(listing, complete_only=True)), anonymous)
+        landed = add_line_total(lines.join(times, "src_file")).withColumn("_staged", F.lit(False))
+        paths = wh.staging_paths(source_id)
+        if paths:
+            stored = with_stored_order(wh.spark, paths).withColumn("_staged", F.lit(True))
+            landed = landed.unionByName(stored, allowMissingColumns=True)
+        key = Window.partitionBy(*NATURAL_KEY)
+        newest_first = ["_staged", F.desc("_changed"), F.desc("src_file"), "src_line"]
+        if paths:
+            newest_first += ["_load", "_file", "_row"]
+        merged = landed.select(
+            "*", F.row_number().over(key.orderBy(*newest_first)).alias("_place"), F.bool_or("_staged").over(key).alias("_known")
+        ).where("_place = 1")
+        counts = Observation()
+        corrected = merged.observe(
+            counts,
+            F.expr("count_if(not _staged and not _known)").alias("added"),
+            F.expr("count_if(not _staged and _known)").alias("replaced"),
+        )
+        out = wh.staging_dir(source_id, run_id)
+        write_staging(corrected.select(*STAGING_COLUMNS), out)
+        staging = read_stored_staging(wh.spark, out)
+        write_marts(wh, source_id, run_id, staging)
+        rows, high = _written_rows(wh.spark, out), newest_date(staging)
+    except Exception as exc:
+        _fail(wh, run_id, source_id, "full", exc)
+        raise
+    wh.finish_run(run_id, source_id, "full", "success", rows, output_path=out, high_water=high)
+    log.info("merged corrections: %(added)d lines added, %(replaced)d replaced", counts.get)
+    return LoadResult(run_id, "full", rows, [out], high, **counts.get)
+
+
 def adopt_staging(wh: Warehouse, path: str, source_id: str = DEFAULT_SOURCE) -> LoadResult:
     """Take an existing staging table as the source's base, logging it as a full run."""
     run_id = wh.start_run(source_id, "full")

@@ -56,6 +56,12 @@ def localized_active_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.localized_active_alerts(table(spark, tables_dir, "alert_log"))
 
 
+def source_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The state of every registered source at a glance."""
+    tables = ("data_sources", "landed_files", "source_log", "run_log", "alert_log")
+    return monitor.source_status(*[table(spark, tables_dir, name) for name in tables])
+
+
 def _watched_warehouse(spark: SparkSession, tables_dir: str, purpose: str):
     from salesmart.plans.tables import table_path
     from salesmart.plans.warehouse import Warehouse

@@ -243,6 +243,21 @@ def net_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.net_product_sales(raw_lines(spark, tables_dir))
 
 
+def settle_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales less the units that their customers sent back, from all landed lines."""
+    return products.settle_returns(raw_lines(spark, tables_dir))
+
+
+def revenue_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each product's price, volume, arrival or loss did to the last year's revenue."""
+    return products.revenue_drivers(analysis_staging(spark, tables_dir))
+
+
+def next_order_due(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each customer should order again, to contact those who are overdue."""
+    return retention.next_order_due(analysis_staging(spark, tables_dir))
+
+
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed line that cleaning drops, and why."""
     return reconcile.rejected_lines(raw_lines(spark, tables_dir))

@@ -68,7 +68,8 @@ def assert_same_rows(df: DataFrame, expected: pd.DataFrame, ordered: bool = Fals
         if isinstance(f.dataType, T.DateType):
             expected[f.name] = [None if pd.isna(x) else str(x)[:10] for x in expected[f.name]]
         if isinstance(f.dataType, T.TimestampType):
-            expected[f.name] = [None if pd.isna(x) else _utc_micros(x) for x in expected[f.name]]
+            micros = [None if pd.isna(x) else _utc_micros(x) for x in expected[f.name]]
+            expected[f.name] = pd.Series(micros, expected.index, dtype=object)
     want = frame_rows(expected)
     if not ordered:
         got = sorted(got, key=_key)
