@@ -198,3 +198,38 @@ def bought_together(staging: DataFrame, min_baskets: int = 2, per_thousand: int
         (F.col("baskets") / F.col("baskets_b")).alias("confidence_ba"),
         lift.alias("lift"),
     )
+
+
+def forecast_demand(staging: DataFrame, months: int = 3) -> DataFrame:
+    """Each product's units in the next ``months`` months, and the same forecast made for the last known ones.
+
+    A product is expected to sell as in the twelve months before the forecast,
+    spread over the year half evenly and half like all products' sales were. Forecasts
+    for known months use only earlier lines, so ``actual_units`` shows how good they are.
+    """
+    month = F.year("InvoiceDate") * 12 + F.month("InvoiceDate") - 1
+    units = F.greatest(F.sum("Quantity"), F.lit(0)).alias("units")
+    monthly = staging.groupBy("StockCode", month.alias("month")).agg(units)
+    newest = staging.agg(F.max(month)).first()[0] or 0
+    # At most one row per month of the last years comes to the driver.
+    recent = monthly.where(F.col("month") > newest - 12 - months).groupBy("month").agg(F.sum("units").alias("units"))
+    totals = {r["month"]: float(r["units"]) for r in recent.collect()}
+
+    def sold(first: int, last: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("month").between(first, last), F.col("units"))), F.lit(0)).cast("bigint")
+
+    starts = (newest - months + 1, newest + 1)
+    year_before = [sold(start - 12, start - 1).alias(f"year_{start}") for start in starts]
+    actual = [sold(m, m).alias(f"month_{m}") for m in range(starts[0], starts[1])]
+    products = monthly.groupBy("StockCode").agg(*year_before, *actual)
+    rows = []
+    for start in starts:
+        total = sum(totals.get(m, 0.0) for m in range(start - 12, start))
+        for target in range(start, start + months):
+            season = totals.get(target - 12, 0.0) / total if total else 0.0
+            rows.append(F.struct(
+                F.lit(f"{target // 12:04d}-{target % 12 + 1:02d}").alias("year_month"),
+                (F.col(f"year_{start}") * F.lit((season + 1 / 12) / 2)).alias("forecast_units"),
+                (F.col(f"month_{target}") if target <= newest else F.lit(None).cast("bigint")).alias("actual_units"),
+            ))
+    return products.select("StockCode", F.inline(F.array(*rows)))

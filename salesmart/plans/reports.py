@@ -253,6 +253,11 @@ def revenue_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.revenue_drivers(analysis_staging(spark, tables_dir))
 
 
+def forecast_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of each product to expect in the next three months, for purchasing."""
+    return products.forecast_demand(analysis_staging(spark, tables_dir))
+
+
 def next_order_due(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each customer should order again, to contact those who are overdue."""
     return retention.next_order_due(analysis_staging(spark, tables_dir))
