@@ -38,7 +38,7 @@ def coerce_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean.valid_lines(raw_lines(spark, tables_dir)).select(*_TYPED)
+    return clean.filter_valid_lines(clean.parsed_lines(raw_lines(spark, tables_dir))).select(*_TYPED)
 
 
 def filter_valid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 
 from salesmart.operators import clean
+from salesmart.plans import cleaning
 from salesmart.schema import STAGING_COLUMNS
 from salesmart.sources.raw import read_raw_csv
 
@@ -239,3 +240,16 @@ def test_absurd_quantity_does_not_fail_the_load(spark):
     rows = [("I1", "S1", "d", "1e15", "01/01/2020 10:00", "99999.5", "7.0", "UK"), ("I2", "S1", "d", "2", "01/01/2020 10:00", "1", "7.0", "UK")]
     out = {r["InvoiceNo"]: r["line_total"] for r in clean.clean_sales(raw(spark, rows)).collect()}
     assert out["I2"] == decimal.Decimal("2.0000") and out["I1"] is None
+
+
+def landed(spark, folder):
+    """A table of made-up lines: one valid and repeated, one without a customer."""
+    good = ("70004", "21034", "BOWL", "3", "09/03/2023 07:45", "1.25", "4711", "Norway")
+    lines = [good, good, (*good[:6], None, "Norway")]
+    raw(spark, lines, tokens=False).write.parquet(f"{folder}/invoice_lines_raw.parquet")
+    return folder
+
+
+def test_valid_lines_of_a_table_keep_repeats(spark, scratch):
+    lines = cleaning.filter_valid_lines(spark, landed(spark, scratch)).orderBy("src_line").collect()
+    assert [(r["src_line"], r["Quantity"], r["UnitPrice"]) for r in lines] == [(n, 3, decimal.Decimal("1.2500")) for n in (2, 3)]
