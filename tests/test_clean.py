@@ -253,3 +253,8 @@ def landed(spark, folder):
 def test_valid_lines_of_a_table_keep_repeats(spark, scratch):
     lines = cleaning.filter_valid_lines(spark, landed(spark, scratch)).orderBy("src_line").collect()
     assert [(r["src_line"], r["Quantity"], r["UnitPrice"]) for r in lines] == [(n, 3, decimal.Decimal("1.2500")) for n in (2, 3)]
+
+
+def test_totals_of_a_table_are_exact(spark, scratch):
+    totals = cleaning.add_line_total(spark, landed(spark, scratch)).collect()
+    assert [r["line_total"] for r in totals] == [decimal.Decimal("3.7500")] * 2
