@@ -159,7 +159,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     asking = asked.mapInArrow(_pack, _BLOCK).select(
         "dims", F.col("block").alias("queries"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))).alias("part")
     )
-    pairs = blocks.join(asking, ["part", "dims"]).select("dims", "block", "queries")
+    # Spark judges the copied queries by their size before copying and would broadcast them through the driver.
+    pairs = blocks.join(asking.hint("merge"), ["part", "dims"]).select("dims", "block", "queries")
     found = pairs.mapInArrow(_search(k), "query_id long, vec_id long, score double")
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from corpus_pipeline import keep_one_of_each_group
 from salesmart.llm import bpe, idcoder, idfiles, jaccard, language, lines, neighbours, packing, pages, quality, sharding
 
+from ..plans import physical_plan
+
 SCHEMA = "doc_id long, text string, lang string, ids string, row long"
 
 
@@ -226,6 +228,11 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert sorted(found) == list(range(0, 600, 50)) and hits >= 0.9 * 5 * len(found)
 
 
+def test_queries_copied_to_every_block_are_not_broadcast(spark, scratch):
+    spark.range(1, 200).selectExpr("id as vec_id", "array(id, 1.0D) as embedding").write.parquet(f"{scratch}/embeddings.parquet")
+    assert "Broadcast" not in physical_plan(neighbours.embedding_neighbours(spark, scratch))
+
+
 def test_page_text_loses_markup_and_site_templates(spark):
     article = "<article><h1>Title &amp; more</h1><p>Text <b>of</b> page {0}<br>two<div class='comments'>no</div></article>"
     rows = [(i, "https://a.example/x", f"<nav>menu</nav><div>Member of a ring</div>{article.format(i)}<script>'<p>'</script>") for i in range(8)]
