@@ -41,11 +41,11 @@ def test_localized_alerts_keep_empty_times(spark):
 
 def test_unfinished_runs_stay_running_and_latest_finish_wins(spark):
     rows = [
-        ("s1", 1, T0, 10, "start", "full", "running", None, None, None, None),
-        ("s1", 2, T0, 10, "finish", "full", "failed", 0, "boom", None, None),
-        ("s1", 3, T0, 10, "finish", "full", "success", 5, None, "p", dt.datetime(2024, 1, 1)),
-        ("s1", 4, T0, 11, "start", "incremental", "running", None, None, None, None),
-        ("s2", 5, T0, 12, "finish", "full", "success", 1, None, "q", None),
+        ("s1", 1, T0, 10, "start", "full", "running", None, None, None, None, None),
+        ("s1", 2, T0, 10, "finish", "full", "failed", 0, "boom", None, None, None),
+        ("s1", 3, T0, 10, "finish", "full", "success", 5, None, "p", dt.datetime(2024, 1, 1), None),
+        ("s1", 4, T0, 11, "start", "incremental", "running", None, None, None, None, None),
+        ("s2", 5, T0, 12, "finish", "full", "success", 1, None, "q", None, None),
     ]
     runs = {r["run_id"]: r for r in history.run_history(spark.createDataFrame(rows, RUN_LOG_SCHEMA)).collect()}
     assert set(runs) == {10, 11}
