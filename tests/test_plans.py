@@ -88,3 +88,11 @@ def test_marts_and_scores_do_not_depend_on_partitioning(spark, sf0001):
         assert rows(build(stored.repartition(1))) == rows(build(stored.repartition(13, "Country")))
     staged = analysis_staging(spark, sf0001)
     assert rows(rfm.rfm_segments(staged.repartition(1))) == rows(rfm.rfm_segments(staged.repartition(11, "InvoiceNo")))
+
+
+def test_lines_are_sorted_only_where_their_invoice_lies_together(spark, sf0001):
+    from salesmart.plans import cleaning
+
+    for query in (cleaning.clean_sales, cleaning.dedupe_lines):
+        plan = physical_plan(query(spark, sf0001))
+        assert "Sort [" in plan and "Sort [" not in plan[plan.index("Exchange hashpartitioning(InvoiceNo"):]
