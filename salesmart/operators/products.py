@@ -55,30 +55,31 @@ def settle_returns(raw: DataFrame) -> DataFrame:
     that still has some, then from the one before; units without a purchase reverse
     nothing. So purchases form a stack: a sale lies between two heights, and it
     keeps the units below the lowest height that the stack falls to afterwards.
-    Heights are computed for one row per customer, product and time.
+    All of it is computed where a customer's lines of one product lie together, so
+    lines move only once.
     """
-    ensure_checkpoint_dir(raw.sparkSession)
     pair = ["CustomerID", "StockCode"]
-    lines = sales_and_returns(raw).select(*STAGING_COLUMNS, "returned").checkpoint()
-    times = lines.groupBy(*pair, "InvoiceDate").agg(
-        F.sum(F.when(~F.col("returned"), F.col("Quantity")).otherwise(0)).alias("sold"),
-        F.sum(F.when(F.col("returned"), F.col("Quantity")).otherwise(0)).alias("back"),
-    )
+    lines = sales_and_returns(raw).select(*STAGING_COLUMNS, "returned").repartition(*pair)
+    at_once = W.partitionBy(*pair, "InvoiceDate")
+    # Lines of one time are peers in these two, so each sees them all.
     forward, backward = (W.partitionBy(*pair).orderBy(o) for o in (F.col("InvoiceDate"), F.col("InvoiceDate").desc()))
-    balance = times.withColumn("balance", F.sum(F.col("sold") - F.col("back")).over(forward))
-    # Returns that find no purchase would take the balance below the empty stack.
-    height = F.col("balance") - F.least(F.lit(0), F.min("balance").over(forward))
-    heights = balance.withColumn("height", height).withColumn("base", F.lag("height", 1, 0).over(forward))
-    lowest = heights.withColumn("lowest", F.min("height").over(backward)).where("lowest < base + sold")
-    reached = lowest.select(*[F.col(c).alias(f"at_{c}") for c in (*pair, "InvoiceDate")], (F.col("lowest") - F.col("base")).alias("kept"))
-
-    sales = lines.where(~F.col("returned")).drop("returned")
-    same = [sales[c].eqNullSafe(reached[f"at_{c}"]) for c in (*pair, "InvoiceDate")]
-    at_once = W.partitionBy(*pair, "InvoiceDate").orderBy(F.col("InvoiceNo").asc_nulls_first())
-    below = F.sum("Quantity").over(at_once) - F.col("Quantity")
+    sold = F.when(F.col("returned"), 0).otherwise(F.col("Quantity"))
+    change = F.when(F.col("returned"), -F.col("Quantity")).otherwise(F.col("Quantity"))
+    balance = lines.withColumns({"balance": F.sum(change).over(forward), "sold": F.sum(sold).over(at_once)}).withColumn(
+        "earlier", F.col("balance") - F.sum(change).over(at_once)
+    )
+
+    def height(of: str) -> Column:
+        # Returns that find no purchase would take the balance below the empty stack.
+        return F.col(of) - F.least(F.lit(0), F.min(of).over(forward))
+
+    heights = balance.withColumns({"height": height("balance"), "base": height("earlier")})
+    kept = F.min("height").over(backward) - F.col("base")
+    sales = heights.withColumn("kept", kept).where(~F.col("returned"))
+    below = F.sum("Quantity").over(at_once.orderBy(F.col("InvoiceNo").asc_nulls_first())) - F.col("Quantity")
     left = F.greatest(F.lit(0), F.least(F.col("Quantity"), F.col("kept") - F.col("below")))
-    settled = sales.withColumn("below", below).join(reached, same, "left").withColumn(
-        "net_units", F.when(F.col("kept").isNull(), F.col("Quantity")).otherwise(left).cast("bigint")
+    settled = sales.withColumn("below", below).withColumn(
+        "net_units", F.when(F.col("kept") >= F.col("sold"), F.col("Quantity")).otherwise(left).cast("bigint")
     )
     return settled.select(
         *STAGING_COLUMNS,

@@ -96,3 +96,8 @@ def test_lines_are_sorted_only_where_their_invoice_lies_together(spark, sf0001):
     for query in (cleaning.clean_sales, cleaning.dedupe_lines):
         plan = physical_plan(query(spark, sf0001))
         assert "Sort [" in plan and "Sort [" not in plan[plan.index("Exchange hashpartitioning(InvoiceNo"):]
+
+
+def test_settled_returns_move_lines_once_after_cleaning(spark, sf0001):
+    plan = physical_plan(reports.settle_returns(spark, sf0001))
+    assert plan.count("Exchange hashpartitioning(CustomerID") == 1 and "Join" not in plan
