@@ -233,3 +233,31 @@ def test_short_records_and_missing_columns_read_as_missing(spark):
     lines = {r["InvoiceNo"]: r for r in lines_from_listing(listing).collect()}
     assert lines["I1"]["Description"] is None and lines["I2"]["Description"] == "MUG"
     assert lines["I1"]["Quantity"] is None and lines["I1"]["src_line"] == 2
+
+
+def test_changed_files_are_parsed_together(spark, scratch, monkeypatch):
+    """Made-up files: two with lines, one with a header only."""
+    from salesmart.plans import refresh as module
+
+    files = [(f"landing/s{n}/f.csv", bytearray(content(n))) for n in (0, 2, 3)]
+    listing = spark.createDataFrame(files, "path string, content binary")
+    paths, calls = [f[0] for f in files], []
+    parse = module.lines_from_listing
+
+    def counted(some):
+        calls.append(1)
+        if len(calls) in fails:
+            raise ValueError("made-up failure")
+        return parse(some)
+
+    monkeypatch.setattr(module, "lines_from_listing", counted)
+    fails = []
+    read = module.stored_lines(Warehouse(spark, f"{scratch}/wh"), listing, paths)
+    alone = {path: sorted(parse(listing.where(f"path = '{path}'")).collect()) for path in paths}
+    assert {path: sorted(read(path).collect()) for path in paths} == alone
+    assert [len(alone[path]) for path in paths] == [0, 2, 3] and len(calls) == 1
+
+    # One faulty file must not keep the others from loading.
+    fails = [2]
+    read = module.stored_lines(Warehouse(spark, f"{scratch}/wh"), listing, paths)
+    assert {path: sorted(read(path).collect()) for path in paths} == alone
