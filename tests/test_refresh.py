@@ -261,3 +261,39 @@ def test_changed_files_are_parsed_together(spark, scratch, monkeypatch):
     fails = [2]
     read = module.stored_lines(Warehouse(spark, f"{scratch}/wh"), listing, paths)
     assert {path: sorted(read(path).collect()) for path in paths} == alone
+
+
+def test_sources_are_loaded_together(spark, scratch, monkeypatch):
+    """Made-up files of four sources, one of them with a header only; two share line keys."""
+    files = {f"s{n}": content(lines) for n, lines in enumerate((3, 5, 0, 5))}
+    listing = spark.createDataFrame([(f"landing/{k}.csv", bytearray(c)) for k, c in files.items()], "path string, content binary")
+    sources = spark.createDataFrame(
+        [(k, f"landing/{k}.csv", True) for k in files], "source_id string, landing_path string, allow_incremental boolean"
+    )
+    full, calls = loads.full_load, []
+    monkeypatch.setattr(loads, "full_load", lambda wh, raw, sid, **kw: calls.append(sid) or full(wh, raw, sid, **kw))
+
+    def state(wh):
+        out = {}
+        for k in files:
+            marts = {m: sorted(map(tuple, spark.read.parquet(p).collect())) for m, p in wh.current_marts(k).items()}
+            out[k] = sorted(map(tuple, read_stored_staging(spark, wh.staging_paths(k)).collect())), marts, wh.high_water(k)
+        runs = wh.history().select("source_id", "mode", "status", "rows_written").collect()
+        return out, sorted(map(tuple, runs)), sorted(r["source_id"] for r in wh.log("source_log").collect())
+
+    together = Warehouse(spark, f"{scratch}/together")
+    refresh(together, sources, listing)
+    assert calls == ["s2"]
+    # When the shared jobs fail, every source is loaded by its own.
+    monkeypatch.setattr(loads, "load_together", lambda *args: 1 / 0)
+    alone = Warehouse(spark, f"{scratch}/alone")
+    refresh(alone, sources, listing)
+    assert sorted(calls) == ["s0", "s1", "s2", "s2", "s3"]
+    assert state(together) == state(alone)
+
+    changed = listing.where("path != 'landing/s1.csv'").union(
+        spark.createDataFrame([("landing/s1.csv", bytearray(content(7)))], listing.schema)
+    )
+    refresh(together, sources, changed)
+    assert read_stored_staging(spark, together.staging_paths("s1")).count() == 7
+    assert sum(r["invoices"] for r in spark.read.parquet(together.current_marts("s1")["mart_sales_monthly"]).collect()) == 7
