insert_new_lines: build the product mart without spilling

Symptom: With many lines, insert_new_lines spills while it writes the product mart.
Evidence: On 24.4 million landed lines (local, 8 cores, 6 GB heap) the tasks that read staging for this mart kept nearly every line in a hash table by product and invoice, because a product is seldom on an invoice twice: 369 MB a task, 2,030 MB spilled (172 MB on disk).
Fix: Deal the lines out by product and invoice first, and count an invoice at its first line. Only sums per product are combined early.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1451 -> 1471 s, shuffle 9.07 -> 9.17 GB, spill 0.38 -> 0.00 GB, read 4.91 -> 4.45 GB, longest task 38 -> 51 s, peak JVM execution memory of a task 705 -> 269 MB; at 6 GB of input CPU 8500 -> 7699 s, shuffle 56.99 -> 58.27 GB, spill 12.90 -> 4.77 GB, read 30.30 -> 27.34 GB, longest task 44 -> 45 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 1635 -> 1602 s, shuffle 9.76 -> 10.48 GB, spill 0.98 -> 0.00 GB, read 5.72 -> 5.31 GB, longest task 38 -> 45 s, peak JVM execution memory of a task 705 -> 470 MB.

@@ -4,7 +4,7 @@ revenue = sum(line_total), units = sum(Quantity) and invoices = distinct
 non-null InvoiceNo. Sums are decimal, so totals do not depend on how the data
 is partitioned. Every grouping is a hash aggregate with a map-side partial
 step, so a hot group (one wholesale customer, one country) is combined before
-the shuffle instead of landing whole in one task. Columns named in ``by``
+its shuffle instead of landing whole in one task. Columns named in ``by``
 split the lines into several marts, such as one per source.
 """
 
@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from salesmart.schema import MART_NAMES
 
 
+def _sums() -> list[Column]:
+    return [F.sum("line_total").alias("revenue"), F.sum("Quantity").cast("bigint").alias("units")]
+
+
 def _measures() -> list[Column]:
-    return [
-        F.sum("line_total").alias("revenue"),
-        F.sum("Quantity").cast("bigint").alias("units"),
-        F.count_distinct("InvoiceNo").alias("invoices"),
-    ]
+    return [*_sums(), F.count_distinct("InvoiceNo").alias("invoices")]
 
 
 def year_month(ts: str = "InvoiceDate") -> Column:
@@ -34,8 +34,18 @@ def mart_sales_monthly(staging: DataFrame, *by: str) -> DataFrame:
 
 
 def mart_product_summary(staging: DataFrame, *by: str) -> DataFrame:
-    """Revenue, units and invoices per (StockCode, Description) as stored."""
-    return staging.groupBy(*by, "StockCode", "Description").agg(*_measures())
+    """Revenue, units and invoices per (StockCode, Description) as stored.
+
+    A product is seldom on an invoice twice, so combining lines by both where they are
+    read would keep nearly all of them in memory. They are dealt out by both instead,
+    and an invoice counts at its first line; only sums per product are combined early.
+    """
+    keys = [*by, "StockCode", "Description"]
+    pair = [*keys, "InvoiceNo"]
+    lines = staging.select(*pair, "Quantity", "line_total").repartition(*pair)
+    place = F.row_number().over(Window.partitionBy(*pair).orderBy("InvoiceNo"))
+    counted = lines.withColumn("counted", F.when(place == 1, F.col("InvoiceNo")))
+    return counted.groupBy(*keys).agg(*_sums(), F.count("counted").alias("invoices"))
 
 
 def mart_country_summary(staging: DataFrame, *by: str) -> DataFrame:

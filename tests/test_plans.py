@@ -39,6 +39,22 @@ def test_marts_combine_map_side(spark, sf0001):
     assert "partial_sum" in plan and "partial_count" in plan
 
 
+def test_product_mart_keeps_no_invoices_in_memory_where_lines_are_read(spark, sf0001):
+    plan = physical_plan(reports.mart_product_summary(spark, sf0001))
+    groups = [line for line in plan.splitlines() if "HashAggregate(keys=" in line]
+    assert groups and not any("InvoiceNo" in line.partition("functions=")[0] for line in groups)
+
+
+def test_product_mart_counts_each_invoice_once(spark):
+    """Made-up lines: repeated products on an invoice, and lines without a product, an invoice or a total."""
+    day, one = dt.datetime(2023, 1, 1), decimal.Decimal(1)
+    codes = [("I1", "A"), ("I1", "A"), ("I2", "A"), (None, "A"), (None, "A"), ("I1", None), ("I2", None), (None, "B")]
+    rows = [(no, code, "D", 2, day, one, n, "UK", one if n else None) for n, (no, code) in enumerate(codes)]
+    got = marts.mart_product_summary(spark.createDataFrame(rows, STAGING_SCHEMA).repartition(5))
+    assert {r["StockCode"]: (r["revenue"], r["units"], r["invoices"]) for r in got.collect()} == {"A": (4, 10, 2), None: (2, 4, 2), "B": (1, 2, 0)}
+    assert marts.mart_product_summary(spark.createDataFrame([], STAGING_SCHEMA)).count() == 0
+
+
 @pytest.fixture(scope="module")
 def hot(spark):
     """Staging where customer 1 holds a third of the lines (made-up rows)."""
