insert_new_lines: sort new lines once for the key check and for writing

Symptom: With little memory, insert_new_lines spills while it looks for staged keys and writes the new lines.
Evidence: Tasks sorted all their lines by natural key for the merge join, then held them a second time to sort them by date: 302 MB in the largest task on 24.4 million landed lines (local, 8 cores, 6 GB heap).
Fix: Compare the invoice date first in the join, so that joined lines come out in date order and the second sort falls away.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1451 -> 1471 s, shuffle 9.07 -> 9.17 GB, spill 0.38 -> 0.00 GB, read 4.91 -> 4.45 GB, longest task 38 -> 51 s, peak JVM execution memory of a task 705 -> 269 MB; at 6 GB of input CPU 8500 -> 7699 s, shuffle 56.99 -> 58.27 GB, spill 12.90 -> 4.77 GB, read 30.30 -> 27.34 GB, longest task 44 -> 45 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 1635 -> 1602 s, shuffle 9.76 -> 10.48 GB, spill 0.98 -> 0.00 GB, read 5.72 -> 5.31 GB, longest task 38 -> 45 s, peak JVM execution memory of a task 705 -> 470 MB.

@@ -124,7 +124,13 @@ def new_lines(
     if date_range is not None:
         lo, hi = date_range
         stored = stored.where((F.col("InvoiceDate") >= ntz_literal(lo)) & (F.col("InvoiceDate") <= ntz_literal(hi)))
-    return cleaned.join(stored, key_match(cleaned, stored), "left_anti")
+    if cutoff is None and date_range is None:
+        return cleaned.join(stored, key_match(cleaned, stored), "left_anti")
+    # Stored dates are known here. Compared first and plainly, they make a merge join sort
+    # its lines by date, so a task that writes them need not hold and sort them once more.
+    same_date = cleaned["InvoiceDate"] == stored["InvoiceDate"]
+    others = [k for k in NATURAL_KEY if k != "InvoiceDate"]
+    return cleaned.join(stored, same_date & _same_keys(cleaned, stored, others), "left_anti")
 
 
 def _date_range(df: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:

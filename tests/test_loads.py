@@ -5,6 +5,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import os
 
 import pytest
@@ -14,8 +15,10 @@ from salesmart.operators.clean import clean_sales
 from salesmart.plans import loads
 from salesmart.plans.tables import raw_lines
 from salesmart.plans.warehouse import Warehouse
+from salesmart.schema import STAGING_SCHEMA
 from salesmart.sources.staging import read_stored_staging
 
+from .plans import physical_plan
 from .rows import raw
 
 
@@ -236,3 +239,20 @@ def test_a_loads_success_event_records_its_cut_off(spark, scratch):
     loads.incremental_load(wh, raw(spark, [("I2", *line), ("I3", "S", "d", "1", "06/01/2020 10:00", "1", "7", "UK")]))
     events = wh.log("run_log").where("event = 'finish'").orderBy("seq").collect()
     assert [(e["cutoff"], e["high_water"].day) for e in events] == [(None, 5), (dt.datetime(2020, 1, 5, 10), 6)]
+
+
+def test_new_lines_are_sorted_only_once_for_their_key_and_for_writing(spark):
+    """Made-up lines, staged ones among them, each of which lacks another part of its key."""
+    day, one = dt.datetime(2023, 1, 1), decimal.Decimal(1)
+    keys = [(None, "A", 1), ("I1", None, 1), ("I1", "A", None), ("I1", "A", 1), ("I2", "A", 1)]
+    lines = spark.createDataFrame([(no, code, "D", 1, day, one, who, "UK", one) for no, code, who in keys], STAGING_SCHEMA)
+    staged = lines.where("InvoiceNo is null or InvoiceNo = 'I1'")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = loads.new_lines(lines, staged, date_range=(day, day)).sortWithinPartitions("InvoiceDate")
+        plan = physical_plan(new)
+        assert [r["InvoiceNo"] for r in new.collect()] == ["I2"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and plan.count(" Sort [") == 2
