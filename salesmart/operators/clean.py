settle_returns: move and sort lines once for cleaning and settling

Symptom: settle_returns shuffles many times what it reads.
Evidence: Lines were dealt out by invoice to find repeated ones, then all of them again by customer and product; the plan had four sorts and, for input that is read by few tasks, three exchanges.
Fix: Deal lines out by customer and product at once. That keeps repeated lines together too, and sorting them by time serves all later steps but the look at later heights.
Effect: at 1 GB of input CPU 1117 -> 976 s, shuffle 6.03 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 37 -> 39 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 5621 -> 5008 s, shuffle 37.01 -> 21.04 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.20 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 1174 -> 872 MB; with hot keys, at 1 GB of input CPU 1111 -> 1033 s, shuffle 6.16 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 39 -> 46 s, peak JVM execution memory of a task 638 -> 470 MB.

@@ -71,14 +71,16 @@ def add_line_total(df: DataFrame) -> DataFrame:
     return df.withColumn("line_total", (F.col("Quantity") * F.col("UnitPrice")).try_cast("decimal(18,4)"))
 
 
-def keep_first(df: DataFrame, key=NATURAL_KEY, order=("src_file", "src_line")) -> DataFrame:
+def keep_first(df: DataFrame, key=NATURAL_KEY, order=("src_file", "src_line"), together=INVOICE_KEY) -> DataFrame:
     """One row per key (nulls equal), the first by ``order``; ``order`` columns are kept.
 
     ``key`` holds the natural key. Rows are dealt out by invoice before they are
     sorted: otherwise each task would first sort all that it reads, however much.
     Lines of one invoice are much alike, so they also take less room together.
+    A later step that needs lines together by other columns of the key, and sorted
+    by the key, is spared moving and sorting them again if ``together`` names those.
     """
-    df = df.repartition(*INVOICE_KEY)
+    df = df.repartition(*together)
     w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 

@@ -10,21 +10,21 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import ntz_literal
 from salesmart.operators.clean import add_line_total, filter_valid_lines, keep_first, parsed_lines
-from salesmart.schema import NATURAL_KEY, STAGING_COLUMNS
+from salesmart.schema import INVOICE_KEY, NATURAL_KEY, STAGING_COLUMNS
 from salesmart.session import ensure_checkpoint_dir
 
 
-def sales_and_returns(raw: DataFrame) -> DataFrame:
+def sales_and_returns(raw: DataFrame, key=NATURAL_KEY, together=INVOICE_KEY) -> DataFrame:
     """Cleaned sales and returns, told apart by ``returned``; quantities and totals of returns are positive too.
 
     A return is a line with a negative quantity that is valid otherwise. Sales
-    and returns are each reduced to the first line per natural key.
+    and returns are each reduced to the first line per natural key (see ``keep_first``).
     """
     quantity = F.col("Quantity")
     signed = parsed_lines(raw).withColumn("returned", F.coalesce(quantity < 0, F.lit(False)))
     # The least bigint has no positive counterpart and becomes null, which is not valid.
     lines = signed.withColumn("Quantity", F.when(F.col("returned"), F.try_subtract(F.lit(0), quantity)).otherwise(quantity))
-    return add_line_total(keep_first(filter_valid_lines(lines), key=(*NATURAL_KEY, "returned")))
+    return add_line_total(keep_first(filter_valid_lines(lines), (*key, "returned"), together=together))
 
 
 def net_product_sales(raw: DataFrame) -> DataFrame:
@@ -55,19 +55,21 @@ def settle_returns(raw: DataFrame) -> DataFrame:
     that still has some, then from the one before; units without a purchase reverse
     nothing. So purchases form a stack: a sale lies between two heights, and it
     keeps the units below the lowest height that the stack falls to afterwards.
-    All of it is computed where a customer's lines of one product lie together, so
-    lines move only once.
+    Lines move only once, to where a customer's lines of one product lie together.
+    There they are sorted by time to find repeated ones, and all that follows but
+    the look at later heights uses that order.
     """
     pair = ["CustomerID", "StockCode"]
-    lines = sales_and_returns(raw).select(*STAGING_COLUMNS, "returned").repartition(*pair)
+    lines = sales_and_returns(raw, (*pair, "InvoiceDate", "InvoiceNo"), pair).select(*STAGING_COLUMNS, "returned")
     at_once = W.partitionBy(*pair, "InvoiceDate")
     # Lines of one time are peers in these two, so each sees them all.
     forward, backward = (W.partitionBy(*pair).orderBy(o) for o in (F.col("InvoiceDate"), F.col("InvoiceDate").desc()))
     sold = F.when(F.col("returned"), 0).otherwise(F.col("Quantity"))
     change = F.when(F.col("returned"), -F.col("Quantity")).otherwise(F.col("Quantity"))
-    balance = lines.withColumns({"balance": F.sum(change).over(forward), "sold": F.sum(sold).over(at_once)}).withColumn(
-        "earlier", F.col("balance") - F.sum(change).over(at_once)
-    )
+    up_to_invoice = at_once.orderBy(F.col("InvoiceNo").asc_nulls_first())
+    balance = lines.withColumns(
+        {"balance": F.sum(change).over(forward), "sold": F.sum(sold).over(at_once), "below": F.sum(sold).over(up_to_invoice) - sold}
+    ).withColumn("earlier", F.col("balance") - F.sum(change).over(at_once))
 
     def height(of: str) -> Column:
         # Returns that find no purchase would take the balance below the empty stack.
@@ -76,9 +78,8 @@ def settle_returns(raw: DataFrame) -> DataFrame:
     heights = balance.withColumns({"height": height("balance"), "base": height("earlier")})
     kept = F.min("height").over(backward) - F.col("base")
     sales = heights.withColumn("kept", kept).where(~F.col("returned"))
-    below = F.sum("Quantity").over(at_once.orderBy(F.col("InvoiceNo").asc_nulls_first())) - F.col("Quantity")
     left = F.greatest(F.lit(0), F.least(F.col("Quantity"), F.col("kept") - F.col("below")))
-    settled = sales.withColumn("below", below).withColumn(
+    settled = sales.withColumn(
         "net_units", F.when(F.col("kept") >= F.col("sold"), F.col("Quantity")).otherwise(left).cast("bigint")
     )
     return settled.select(

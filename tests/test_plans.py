@@ -117,3 +117,8 @@ def test_lines_are_sorted_only_where_their_invoice_lies_together(spark, sf0001):
 def test_settled_returns_move_lines_once_after_cleaning(spark, sf0001):
     plan = physical_plan(reports.settle_returns(spark, sf0001))
     assert plan.count("Exchange hashpartitioning(CustomerID") == 1 and "Join" not in plan
+
+
+def test_settled_returns_share_the_move_and_the_order_of_cleaning(spark, sf0001):
+    plan = physical_plan(reports.settle_returns(spark, sf0001))
+    assert "Exchange hashpartitioning(InvoiceNo" not in plan and plan.count(" Sort [") == 2
