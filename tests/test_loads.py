@@ -256,3 +256,17 @@ def test_new_lines_are_sorted_only_once_for_their_key_and_for_writing(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" in plan and plan.count(" Sort [") == 2
+
+
+def test_only_the_product_mart_reads_the_lines_of_staging(spark, scratch, monkeypatch):
+    read = {}
+
+    def noted(name, build):
+        return lambda df, *by: read.update({name: "/staging/" in "".join(df.inputFiles())}) or build(df, *by)
+
+    monkeypatch.setattr(loads, "MARTS", {name: noted(name, build) for name, build in loads.MARTS.items()})
+    wh = Warehouse(spark, f"{scratch}/wh")
+    loads.full_load(wh, raw(spark, [("I1", "S", "d", "1", "05/01/2020 10:00", "1", "1", "UK")]))
+    assert [name for name, lines in read.items() if lines] == ["mart_product_summary"] and len(read) == 4
+    revenue = {spark.read.parquet(path).schema["revenue"].dataType.simpleString() for path in wh.current_marts().values()}
+    assert revenue == {"decimal(28,4)"}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import inspect
+import itertools
 
 import pandas as pd
 import pytest
@@ -55,6 +56,19 @@ def test_product_mart_counts_each_invoice_once(spark):
     assert marts.mart_product_summary(spark.createDataFrame([], STAGING_SCHEMA)).count() == 0
 
 
+def test_marts_from_lines_summed_per_invoice_are_the_same(spark):
+    """Made-up lines: invoices of two customers, countries and months, and lines without a number, customer or total."""
+    one, times = decimal.Decimal(1), [dt.datetime(2023, month, 1) for month in (1, 1, 2)]
+    rows = [
+        (no, code, "D", n + 1, times[n % 3], one, who, land, None if n % 5 == 0 else one * n)
+        for n, (no, code, who, land) in enumerate(itertools.product(("I1", "I2", None), "AB", (1, 2, None), ("UK", "FR")))
+    ]
+    lines = spark.createDataFrame(rows, STAGING_SCHEMA)
+    for name in ("mart_sales_monthly", "mart_country_summary", "mart_customer_summary"):
+        whole, summed = (marts.MARTS[name](df).collect() for df in (lines, marts.invoice_sums(lines)))
+        assert sorted(map(tuple, summed), key=repr) == sorted(map(tuple, whole), key=repr)
+
+
 @pytest.fixture(scope="module")
 def hot(spark):
     """Staging where customer 1 holds a third of the lines (made-up rows)."""
